@@ -20,14 +20,17 @@ HEADER, SHORT, KEPT, DROPPED = "header", "short", "kept", "dropped"
 LINE_KEY = ("file_name", "line_no")
 
 
-def header_of(lines: DataFrame) -> Column:
-    """The header: the text of line 1 of the first file by name, as a scalar subquery.
-
-    NULL when the first file has no line 1, in which case no line counts as a header.
-    """
+def header_aggregate() -> Column:
+    """Aggregate giving the text of line 1 of the first file by name; NULL when the first
+    file has no line 1, in which case no line counts as a header."""
     first = F.struct(F.col("file_name"), F.col("line_no"))
-    return lines.agg(
-        F.min_by(F.when(F.col("line_no") == 1, F.col("line")), first)).scalar()
+    return F.min_by(F.when(F.col("line_no") == 1, F.col("line")), first)
+
+
+def header_of(lines: DataFrame) -> Column:
+    """The header of ``lines`` as a scalar subquery: one small aggregate, whose single value
+    every task then compares against."""
+    return lines.agg(header_aggregate()).scalar()
 
 
 def drop_header(lines: DataFrame, header: Column | str | None = None) -> DataFrame:

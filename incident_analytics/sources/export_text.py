@@ -26,18 +26,30 @@ def read_export_files(spark: SparkSession, path: str, *, path_glob: str | None =
     return number_lines(reader.load(path))
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
-    """Number the lines of a text-file DataFrame (column ``value``) within each file.
+def tag_lines(raw: DataFrame) -> DataFrame:
+    """Text-file rows (column ``value``) with their file path, base name and block start.
 
-    Works on batch reads and on the batch DataFrames of a file stream alike.
+    Works on batch reads and on file streams alike.
     """
-    tagged = raw.select(
+    return raw.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Number the lines of a text-file read (column ``value``) within each file."""
+    return number_tagged_lines(tag_lines(raw))
+
+
+def number_tagged_lines(tagged: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` from lines tagged by ``tag_lines``.
+
+    Takes a static DataFrame, such as a file stream's micro-batch.
+    """
+    tagged = tagged.withColumn("_row", F.monotonically_increasing_id())
     blocks = tagged.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first_row"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(
