@@ -14,8 +14,17 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_REGEX_META = ".$|()[{^?*+\\"
+
+
 def _quote(sep: str) -> str:
-    """Java regular expression matching ``sep`` literally."""
+    """Java regular expression matching ``sep`` literally.
+
+    A single character is written plainly (escaped when it is a regex metacharacter), which
+    lets the JVM split it without running the regex engine.
+    """
+    if len(sep) == 1:
+        return "\\" + sep if sep in _REGEX_META else sep
     if "\\E" in sep:
         raise ValueError("separator may not contain \\E")
     return "\\Q" + sep + "\\E"
@@ -38,7 +47,10 @@ def split_fields(c: ColumnOrName, sep: str = schema.FIELD_SEPARATOR) -> Column:
     """
     x = _col(c)
     q = _quote(sep)
-    stripped = F.regexp_replace(x, "(?:" + q + ")+\\z", "")
+    if len(sep) == 1:
+        stripped = F.rtrim(x, F.lit(sep))
+    else:
+        stripped = F.regexp_replace(x, "(?:" + q + ")+\\z", "")
     return (F.when(x == F.lit(""), F.array(F.lit("")))
             .when(stripped == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, q, -1)))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -145,7 +146,13 @@ def train_and_test(examples_df: DataFrame, task: Task,
         array_to_vector("features").alias("_vector"),
         split_side(split_keys, train_fraction, seed).alias("split"))
     training = prepared.where(F.col("split") == F.lit(TRAIN)).select("label", "_vector")
-    model = forest(seed).fit(training)
+    # The forest makes several passes (statistics, split candidates, bagging): cache the
+    # compact training rows for the fit only, so the source is read once for training.
+    training = training.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = forest(seed).fit(training)
+    finally:
+        training.unpersist()
     scored = model.transform(prepared).select(*keep, "label", "prediction", "split")
     return ForestResult(model, scored, keep)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,14 +49,19 @@ def fit_kmeans(encoded: DataFrame, features: Sequence[str] = schema.BASE_FEATURE
                order_feature: str = "model_year") -> Clustering:
     """Euclidean k-means over the unscaled ``features`` of every row (repeats count).
 
-    The fit is weighted over distinct vectors; ``tol`` is small so that the iterations run
-    until the centres stop moving or ``max_iter`` is reached.
+    The fit is weighted over distinct vectors, which are cached for the iterations and
+    released afterwards; ``tol`` is small so that the iterations run until the centres stop
+    moving or ``max_iter`` is reached.
     """
     features = tuple(features)
     weighted = distinct_vectors(encoded, features).select(
         feature_vector(features).alias("features"), "weight")
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, weightCol="weight",
-                   featuresCol="features", predictionCol="cluster").fit(weighted)
+    weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, weightCol="weight",
+                       featuresCol="features", predictionCol="cluster").fit(weighted)
+    finally:
+        weighted.unpersist()
     pos = features.index(order_feature)
     centers = sorted((tuple(float(v) for v in c) for c in model.clusterCenters()),
                      key=lambda c: (c[pos], c))

@@ -83,10 +83,15 @@ def split_lines(lines: DataFrame, header: Column | str | None = None,
 def name_fields(fields: Column, names: Sequence[tuple[str, int]] = schema.RECORD_POSITIONS,
                 full_count: int = max(schema.KEPT_FIELD_COUNTS)) -> list[Column]:
     """Record columns taken from a field array: a full-length array first loses its last
-    field (the geolocation), then each name takes the field at its position."""
-    trimmed = F.when(F.size(fields) == F.lit(full_count),
-                     drop_field(fields, full_count - 1)).otherwise(fields)
-    return [field_at(trimmed, pos).alias(name) for name, pos in names]
+    field (the geolocation), then each name takes the field at its position.
+
+    When no name points at the last position the drop cannot change any value, so it is
+    left out of the plan.
+    """
+    if any(pos >= full_count - 1 for _, pos in names):
+        fields = F.when(F.size(fields) == F.lit(full_count),
+                        drop_field(fields, full_count - 1)).otherwise(fields)
+    return [field_at(fields, pos).alias(name) for name, pos in names]
 
 
 def parse_records(lines: DataFrame, header: Column | str | None = None,

@@ -49,14 +49,20 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                     for c in ("rows", "null_rows", "blank_rows", "distinct_values")])
 
 
-def approx_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """``(column, distinct_estimate)``: HyperLogLog++ estimates of the distinct non-NULL
-    values of each column, with relative standard deviation ``rsd``.
-
-    Each task keeps one fixed-size sketch per column and only sketches are shuffled, so the
-    cost does not grow with the number of distinct values.
+def approx_distinct(df: DataFrame, columns: Sequence[str], lg_k: int = 14) -> DataFrame:
+    """``(column, distinct_estimate)``: HyperLogLog estimates of the distinct non-NULL values
+    of each column, with ``2 ** lg_k`` buckets (relative standard error about
+    ``1.04 / 2 ** (lg_k / 2)``, 0.8% by default; small counts are exact).
+
+    Each task keeps one compact sketch per column and only sketches are shuffled, so the cost
+    does not grow with the number of distinct values. Values enter the sketch as 64-bit
+    hashes, so that empty strings count like any other value.
     """
-    estimates = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in columns])
+    def hashed(c: str) -> Column:
+        return F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c)))
+
+    estimates = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(hashed(c), lg_k)).alias(c)
+                         for c in columns])
     return estimates.unpivot([], list(columns), "column", "distinct_estimate") \
         .select("column", F.col("distinct_estimate").cast("bigint"))
 

@@ -191,7 +191,7 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct values of the seven free-text columns (about 1% error)."""
+    """Estimated distinct values of the seven free-text columns (error well under 5%)."""
     return profile.approx_distinct(_stops(spark, folder, *schema.INDEXED_COLUMNS),
                                    schema.INDEXED_COLUMNS)
 
