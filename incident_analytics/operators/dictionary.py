@@ -52,6 +52,20 @@ def frequency_dictionaries(df: DataFrame, columns: Sequence[str] = schema.INDEXE
     return ranked.select(*out)
 
 
+def fit_dictionaries(df: DataFrame, path: str,
+                     columns: Sequence[str] = schema.INDEXED_COLUMNS, null_as: str = "",
+                     with_size: bool = False) -> DataFrame:
+    """Build the frequency dictionaries and write them at ``path`` as a Parquet table
+    partitioned by column; return the written table.
+
+    Jobs that join the dictionaries back several times then read only the partition of the
+    column they need, and the join strategy is chosen from that partition's real size.
+    """
+    built = frequency_dictionaries(df, columns, null_as, with_size)
+    built.write.mode("overwrite").partitionBy("column").parquet(path)
+    return df.sparkSession.read.parquet(path).select(*built.columns)
+
+
 def index_columns(df: DataFrame, dictionaries: DataFrame,
                   columns: Sequence[str] = schema.INDEXED_COLUMNS,
                   keep: Sequence[str] = ("stop_id", "charge"), null_as: str = "") -> DataFrame:

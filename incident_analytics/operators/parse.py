@@ -28,9 +28,15 @@ def header_aggregate() -> Column:
 
 
 def header_of(lines: DataFrame) -> Column:
-    """The header of ``lines`` as a scalar subquery: one small aggregate, whose single value
-    every task then compares against."""
-    return lines.agg(header_aggregate()).scalar()
+    """The header of ``lines`` as a scalar subquery, whose single value every task then
+    compares against.
+
+    The first file name reads only the ``file_name`` column, and the header lookup filters on
+    ``line_no = 1``, which the Parquet scan uses to skip row groups.
+    """
+    first_file = lines.agg(F.min("file_name")).scalar()
+    return (lines.where((F.col("line_no") == F.lit(1)) & (F.col("file_name") == first_file))
+            .agg(F.min("line")).scalar())
 
 
 def drop_header(lines: DataFrame, header: Column | str | None = None) -> DataFrame:
@@ -70,14 +76,25 @@ def classify_lines(lines: DataFrame, header: Column | str | None = None,
             .withColumn("outcome", outcome))
 
 
+def _keep(df: DataFrame, condition: Column, columns: Sequence[Column]) -> DataFrame:
+    """Rows meeting ``condition``, projected to ``columns``.
+
+    A plain filter on a column computed from the split fields would be pushed below that
+    computation and split every line a second time; emitting the projected row through a
+    generator keeps filter and projection in one pass over the computed fields.
+    """
+    row = F.struct(*columns)
+    return df.select(F.inline(F.when(condition, F.array(row))))
+
+
 def split_lines(lines: DataFrame, header: Column | str | None = None,
                 sep: str = schema.FIELD_SEPARATOR,
                 trailer: int = schema.TRAILER_LENGTH) -> DataFrame:
     """``(file_name, line_no, fields, field_count)`` for every line that is neither a header
     copy nor shorter than the trailer."""
     classified = classify_lines(lines, header, sep, trailer)
-    return (classified.where(~F.col("outcome").isin(HEADER, SHORT))
-            .select("file_name", "line_no", "fields", "field_count"))
+    return _keep(classified, ~F.col("outcome").isin(HEADER, SHORT),
+                 [F.col(c) for c in ("file_name", "line_no", "fields", "field_count")])
 
 
 def name_fields(fields: Column, names: Sequence[tuple[str, int]] = schema.RECORD_POSITIONS,
@@ -105,9 +122,9 @@ def parse_records(lines: DataFrame, header: Column | str | None = None,
     stay. All record fields are non-NULL strings, taken exactly as written.
     """
     classified = classify_lines(lines, header, sep, trailer, kept_counts)
-    kept = classified.where(F.col("outcome") == F.lit(KEPT))
-    return kept.select("file_name", "line_no", *name_fields(F.col("fields"), names,
-                                                             max(kept_counts)))
+    return _keep(classified, F.col("outcome") == F.lit(KEPT),
+                 [F.col("file_name"), F.col("line_no"),
+                  *name_fields(F.col("fields"), names, max(kept_counts))])
 
 
 def rejected_lines(lines: DataFrame, header: Column | str | None = None,
@@ -119,8 +136,9 @@ def rejected_lines(lines: DataFrame, header: Column | str | None = None,
     classified = classify_lines(lines, header, sep, trailer, kept_counts)
     reason = F.when(F.col("outcome") == F.lit(DROPPED), F.lit("field_count")).otherwise(
         F.col("outcome"))
-    return (classified.where(F.col("outcome") != F.lit(KEPT))
-            .select("file_name", "line_no", "line", reason.alias("reason"), "field_count"))
+    return _keep(classified, F.col("outcome") != F.lit(KEPT),
+                 [F.col("file_name"), F.col("line_no"), F.col("line"), reason.alias("reason"),
+                  F.col("field_count")])
 
 
 def line_quality(lines: DataFrame, header: Column | str | None = None,

@@ -126,32 +126,37 @@ def index_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
     return dictionary.frequency_dictionaries(_dictionary_input(spark, folder))
 
 
+def _fitted_dictionaries(spark: SparkSession, rows: DataFrame, columns=schema.INDEXED_COLUMNS,
+                         with_size: bool = False) -> DataFrame:
+    return dictionary.fit_dictionaries(rows, work_path(spark, "dictionaries"), columns,
+                                       with_size=with_size)
+
+
 def indexed_stops(spark: SparkSession, folder: str) -> DataFrame:
     """Every stop row with its seven free-text values replaced by their frequency index."""
     rows = _dictionary_input(spark, folder)
-    dicts = dictionary.frequency_dictionaries(rows)
-    return dictionary.index_columns(rows, dicts)
+    return dictionary.index_columns(rows, _fitted_dictionaries(spark, rows))
 
 
 def decode_index(spark: SparkSession, folder: str) -> DataFrame:
     """Every stop row's seven indices mapped back to the values they stand for."""
     rows = _dictionary_input(spark, folder)
-    dicts = dictionary.frequency_dictionaries(rows)
+    dicts = _fitted_dictionaries(spark, rows)
     return dictionary.decode_columns(dictionary.index_columns(rows, dicts), dicts)
 
 
 def one_hot_dl_state(spark: SparkSession, folder: str) -> DataFrame:
     """One-hot list of each row's licence state by its dictionary index, last one dropped."""
     rows = _stops(spark, folder, *KEY, "dl_state")
-    dicts = dictionary.frequency_dictionaries(rows, ["dl_state"], with_size=True)
+    dicts = _fitted_dictionaries(spark, rows, ["dl_state"], with_size=True)
     return dictionary.one_hot(rows, dicts, "dl_state")
 
 
 def stack_indices(spark: SparkSession, folder: str) -> DataFrame:
     """The seven indices of every stop row stacked as rows, one per source column."""
     rows = _dictionary_input(spark, folder)
-    dicts = dictionary.frequency_dictionaries(rows)
-    return features.stack_indices(dictionary.index_columns(rows, dicts))
+    return features.stack_indices(
+        dictionary.index_columns(rows, _fitted_dictionaries(spark, rows)))
 
 
 def union_vectors(spark: SparkSession, folder: str) -> DataFrame:
