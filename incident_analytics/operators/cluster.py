@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from incident_analytics import schema
 from incident_analytics.operators.features import feature_vector
+from incident_analytics.operators.rows import where_computed
 
 
 @dataclass(frozen=True)
@@ -72,24 +73,26 @@ def fit_kmeans(encoded: DataFrame, features: Sequence[str] = schema.BASE_FEATURE
 
 def nearest_center(clustering: Clustering,
                    columns: Sequence[Column] | None = None) -> Column:
-    """Index of the nearest centre by squared Euclidean distance; ties go to the lower index.
+    """Index of the nearest centre by Euclidean distance; ties go to the lower index.
 
-    ``columns`` are the feature expressions, by default the columns named by the clustering.
+    ``|x - c|^2 = |x|^2 + |c|^2 - 2 c.x`` and ``|x|^2`` is the same for every centre, so
+    the nearest centre has the smallest linear score ``|c|^2 - 2 c.x``: each feature enters
+    once per centre. ``columns`` are the feature expressions, by default the columns named
+    by the clustering.
     """
     cols = columns if columns is not None else [F.col(c) for c in clustering.features]
-    dists = []
+    scores = []
     for center in clustering.centers:
-        terms = [(col.cast("double") - F.lit(v)) * (col.cast("double") - F.lit(v))
-                 for col, v in zip(cols, center)]
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        dists.append(total)
+        score = F.lit(sum(v * v for v in center))
+        for col, v in zip(cols, center):
+            if v != 0.0:
+                score = score - F.lit(2.0 * v) * col.cast("double")
+        scores.append(score)
     best = F.lit(0)
-    best_dist = dists[0]
-    for j in range(1, len(dists)):
-        best = F.when(dists[j] < best_dist, F.lit(j)).otherwise(best)
-        best_dist = F.least(best_dist, dists[j])
+    best_score = scores[0]
+    for j in range(1, len(scores)):
+        best = F.when(scores[j] < best_score, F.lit(j)).otherwise(best)
+        best_score = F.least(best_score, scores[j])
     return best.cast("int")
 
 
@@ -119,8 +122,9 @@ def cluster_sizes(assigned: DataFrame, k: int, cluster: str = "cluster") -> Data
 
 def cluster_members(report: DataFrame, cluster_id: int = 1,
                     cluster: str = "cluster") -> DataFrame:
-    """Report rows of one cluster."""
-    return report.where(F.col(cluster) == F.lit(cluster_id))
+    """Report rows of one cluster; the cluster is computed once per row, not again in a
+    pushed-down filter."""
+    return where_computed(report, F.col(cluster) == F.lit(cluster_id))
 
 
 def cluster_profile(report: DataFrame,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from incident_analytics import schema
 from incident_analytics.functions.text import drop_field, field_at, split_fields, trim_suffix
+from incident_analytics.operators.rows import where_computed
 
 HEADER, SHORT, KEPT, DROPPED = "header", "short", "kept", "dropped"
 LINE_KEY = ("file_name", "line_no")
@@ -76,24 +77,13 @@ def classify_lines(lines: DataFrame, header: Column | str | None = None,
             .withColumn("outcome", outcome))
 
 
-def _keep(df: DataFrame, condition: Column, columns: Sequence[Column]) -> DataFrame:
-    """Rows meeting ``condition``, projected to ``columns``.
-
-    A plain filter on a column computed from the split fields would be pushed below that
-    computation and split every line a second time; emitting the projected row through a
-    generator keeps filter and projection in one pass over the computed fields.
-    """
-    row = F.struct(*columns)
-    return df.select(F.inline(F.when(condition, F.array(row))))
-
-
 def split_lines(lines: DataFrame, header: Column | str | None = None,
                 sep: str = schema.FIELD_SEPARATOR,
                 trailer: int = schema.TRAILER_LENGTH) -> DataFrame:
     """``(file_name, line_no, fields, field_count)`` for every line that is neither a header
     copy nor shorter than the trailer."""
     classified = classify_lines(lines, header, sep, trailer)
-    return _keep(classified, ~F.col("outcome").isin(HEADER, SHORT),
+    return where_computed(classified, ~F.col("outcome").isin(HEADER, SHORT),
                  [F.col(c) for c in ("file_name", "line_no", "fields", "field_count")])
 
 
@@ -122,7 +112,7 @@ def parse_records(lines: DataFrame, header: Column | str | None = None,
     stay. All record fields are non-NULL strings, taken exactly as written.
     """
     classified = classify_lines(lines, header, sep, trailer, kept_counts)
-    return _keep(classified, F.col("outcome") == F.lit(KEPT),
+    return where_computed(classified, F.col("outcome") == F.lit(KEPT),
                  [F.col("file_name"), F.col("line_no"),
                   *name_fields(F.col("fields"), names, max(kept_counts))])
 
@@ -136,7 +126,7 @@ def rejected_lines(lines: DataFrame, header: Column | str | None = None,
     classified = classify_lines(lines, header, sep, trailer, kept_counts)
     reason = F.when(F.col("outcome") == F.lit(DROPPED), F.lit("field_count")).otherwise(
         F.col("outcome"))
-    return _keep(classified, F.col("outcome") != F.lit(KEPT),
+    return where_computed(classified, F.col("outcome") != F.lit(KEPT),
                  [F.col("file_name"), F.col("line_no"), F.col("line"), reason.alias("reason"),
                   F.col("field_count")])
 

@@ -36,7 +36,8 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     spark = df.sparkSession
     counted = (_pairs(df, columns).groupBy("column", "value")
                .agg(F.count(F.lit(1)).alias("n")))
-    names = spark.createDataFrame([(c,) for c in columns], "column string")
+    # One row per requested column: its size is fixed by the column list, so it is broadcast.
+    names = F.broadcast(spark.createDataFrame([(c,) for c in columns], "column string"))
     value = F.col("value")
     per_column = counted.groupBy("column").agg(
         F.sum("n").alias("rows"),
