@@ -141,3 +141,20 @@ def gender_label(c: ColumnOrName) -> Column:
 def gender_name(c: ColumnOrName) -> Column:
     """Name of a 0/1 gender value: 1.0 is ``Female``, anything else ``Male``."""
     return F.when(_col(c) == F.lit(1.0), F.lit("Female")).otherwise(F.lit("Male"))
+
+
+def stop_date(c: ColumnOrName) -> Column:
+    """Date of a ``MM/DD/YYYY`` text (two-digit month and day, four-digit year); NULL when the
+    text has another form or is not a calendar date."""
+    x = _col(c)
+    return F.when(x.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(x, "MM/dd/yyyy"))
+
+
+def delay_band(days: Column) -> Column:
+    """Band of a recording delay in days: ``unreadable_date`` (NULL), ``before_stop``,
+    ``under_30_days``, ``30_to_365_days`` or ``over_365_days``."""
+    return (F.when(days.isNull(), F.lit("unreadable_date"))
+            .when(days < 0, F.lit("before_stop"))
+            .when(days < 30, F.lit("under_30_days"))
+            .when(days <= 365, F.lit("30_to_365_days"))
+            .otherwise(F.lit("over_365_days")))

@@ -83,6 +83,22 @@ def frequent_values(df: DataFrame, column: str, min_share: float = 0.01,
     return counts.where(F.col(out) >= F.lit(min_share) * total)
 
 
+def conflicting_groups(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Per column: ``groups`` (distinct ``key`` values) and ``conflicting_groups``, the keys
+    whose rows hold more than one distinct value of the column (NULL counts as a value).
+
+    Distinct ``(column, key, value)`` triples are combined map-side before each shuffle, so
+    a key that holds a large share of the rows costs one row per task and value.
+    """
+    triples = (df.select(F.col(key), *[F.col(c).cast("string").alias(c) for c in columns])
+               .unpivot([key], list(columns), "column", "value")
+               .distinct())
+    per_key = triples.groupBy("column", key).agg(F.count(F.lit(1)).alias("values"))
+    return per_key.groupBy("column").agg(
+        F.count(F.lit(1)).alias("groups"),
+        F.count_if(F.col("values") > 1).alias("conflicting_groups"))
+
+
 def preview(df: DataFrame, order_by: Sequence[str | Column], n: int = 20) -> DataFrame:
     """The first ``n`` rows in the given order; each task keeps only its own top ``n``."""
     return df.orderBy(*order_by).limit(n)

@@ -211,6 +211,32 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     return profile.preview(read_stops(spark, folder), ["stop_id", "charge", "recorded_at"], n)
 
 
+# Stop-level fields: shared by the charge rows of one stop. The charge's own fields
+# (description, charge, article, violation_type) are left out.
+STOP_LEVEL_FIELDS = tuple(c for c in schema.EXPORT_FIELDS
+                          if c not in ("description", "charge", "article", "violation_type"))
+
+
+def late_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Recording delay profile: stop rows and stops per year of the stop date and band of
+    days between the stop date and the day the row entered the export."""
+    rows = _stops(spark, folder, "stop_id", "date_of_stop", "recorded_at")
+    day = codes.stop_date("date_of_stop")
+    delay = F.datediff(F.to_date("recorded_at"), day)
+    banded = rows.select("stop_id", F.year(day).alias("stop_year"),
+                         codes.delay_band(delay).alias("delay_band"))
+    return banded.groupBy("stop_year", "delay_band").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("stop_id").alias("stops"))
+
+
+def stop_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stop-level field: stops, and stops whose charge rows disagree on the field."""
+    rows = _stops(spark, folder, "stop_id", *STOP_LEVEL_FIELDS)
+    return profile.conflicting_groups(rows, "stop_id", STOP_LEVEL_FIELDS).select(
+        F.col("column").alias("field"), F.col("groups").alias("stops"),
+        F.col("conflicting_groups").alias("conflicting_stops"))
+
+
 # --- Clustering ------------------------------------------------------------------------------
 
 def _clustered(spark: SparkSession, folder: str, *extra: str):
@@ -480,3 +506,27 @@ SELECT count(*) AS rows,
                     <> coalesce(accident = 'Yes', false)) / count(*) END AS success_rate
 FROM stops
 """
+
+LATE_RECORDS_SQL = """
+WITH d AS (
+  SELECT stop_id,
+         CASE WHEN regexp_full_match(date_of_stop, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+              THEN CAST(try_strptime(date_of_stop, '%m/%d/%Y') AS DATE) END AS day,
+         CAST(recorded_at AS DATE) AS recorded_day
+  FROM stops
+)
+SELECT CAST(year(day) AS INTEGER) AS stop_year,
+       CASE WHEN day IS NULL THEN 'unreadable_date'
+            WHEN recorded_day - day < 0 THEN 'before_stop'
+            WHEN recorded_day - day < 30 THEN 'under_30_days'
+            WHEN recorded_day - day <= 365 THEN '30_to_365_days'
+            ELSE 'over_365_days' END AS delay_band,
+       count(*) AS rows, count(DISTINCT stop_id) AS stops
+FROM d GROUP BY 1, 2
+"""
+
+STOP_CONFLICTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS field, count(*) AS stops, "
+    f"count(*) FILTER (WHERE n > 1) AS conflicting_stops FROM ("
+    f"SELECT stop_id, count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS n "
+    f"FROM stops GROUP BY stop_id) g" for c in STOP_LEVEL_FIELDS)

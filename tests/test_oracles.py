@@ -44,6 +44,8 @@ CASES = [
     ("gender_examples", stop_jobs.gender_examples, stop_jobs.GENDER_EXAMPLES_SQL),
     ("success_rate", stop_jobs.success_rate, stop_jobs.SUCCESS_RATE_SQL),
     ("preview_rows", stop_jobs.preview_rows, stop_jobs.PREVIEW_ROWS_SQL),
+    ("late_records", stop_jobs.late_records, stop_jobs.LATE_RECORDS_SQL),
+    ("stop_conflicts", stop_jobs.stop_conflicts, stop_jobs.STOP_CONFLICTS_SQL),
 ]
 
 
