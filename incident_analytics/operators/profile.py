@@ -87,16 +87,27 @@ def conflicting_groups(df: DataFrame, key: str, columns: Sequence[str]) -> DataF
     """Per column: ``groups`` (distinct ``key`` values) and ``conflicting_groups``, the keys
     whose rows hold more than one distinct value of the column (NULL counts as a value).
 
-    Distinct ``(column, key, value)`` triples are combined map-side before each shuffle, so
-    a key that holds a large share of the rows costs one row per task and value.
+    One aggregation by key covers every column: the smallest and largest 64-bit hash of the
+    values, and how many rows are NULL. All buffers are fixed-width, so rows of one key are
+    combined map-side and each task shuffles at most one row per key, however hot the key.
+    Two values are taken as equal when their hashes are equal; for two different values of
+    one key to be missed, their 64-bit hashes would have to collide.
     """
-    triples = (df.select(F.col(key), *[F.col(c).cast("string").alias(c) for c in columns])
-               .unpivot([key], list(columns), "column", "value")
-               .distinct())
-    per_key = triples.groupBy("column", key).agg(F.count(F.lit(1)).alias("values"))
-    return per_key.groupBy("column").agg(
-        F.count(F.lit(1)).alias("groups"),
-        F.count_if(F.col("values") > 1).alias("conflicting_groups"))
+    aggs = []
+    for i, c in enumerate(columns):
+        h = F.xxhash64(F.col(c))
+        aggs += [F.min(F.when(F.col(c).isNotNull(), h)).alias(f"_lo{i}"),
+                 F.max(F.when(F.col(c).isNotNull(), h)).alias(f"_hi{i}"),
+                 F.count_if(F.col(c).isNull()).alias(f"_nulls{i}")]
+    per_key = df.groupBy(key).agg(*aggs)
+    flags = []
+    for i, c in enumerate(columns):
+        values = ((F.col(f"_lo{i}") < F.col(f"_hi{i}"))
+                  | (F.col(f"_lo{i}").isNotNull() & (F.col(f"_nulls{i}") > 0)))
+        flags.append(F.count_if(values).alias(c))
+    totals = per_key.agg(F.count(F.lit(1)).alias("_groups"), *flags)
+    return totals.unpivot(["_groups"], list(columns), "column", "conflicting_groups") \
+        .select("column", F.col("_groups").alias("groups"), "conflicting_groups")
 
 
 def preview(df: DataFrame, order_by: Sequence[str | Column], n: int = 20) -> DataFrame:
