@@ -10,8 +10,10 @@ registered under their own names; the tests run them on DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from incident_analytics import schema
+from incident_analytics.functions.text import drop_field, trim_suffix
 from incident_analytics.operators import classify, cluster, dictionary, encode, parse
 from incident_analytics.session import work_path
 from incident_analytics.sources.tables import read_stop_lines, write_table
@@ -29,6 +31,33 @@ def split_fields(spark: SparkSession, folder: str) -> DataFrame:
     return parse.split_lines(read_stop_lines(spark, folder))
 
 
+def trimmed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of at least four characters, with ``rest``: the line without its last four
+    characters, whatever they are."""
+    lines = read_stop_lines(spark, folder)
+    return (lines.where(F.length("line") >= F.lit(schema.TRAILER_LENGTH))
+            .select("file_name", "line_no", trim_suffix("line").alias("rest")))
+
+
+def arity_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines whose field count is 34 or 35, with their fields; other counts are
+    dropped."""
+    split = parse.split_lines(read_stop_lines(spark, folder))
+    return split.where(F.col("field_count").isin(*schema.KEPT_FIELD_COUNTS)).select(
+        "file_name", "line_no", "fields")
+
+
+def record_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Field arrays of the kept lines in the 34-field layout: a 35-field line loses its last
+    field (the geolocation), a 34-field line stays as it is."""
+    split = parse.split_lines(read_stop_lines(spark, folder))
+    full = max(schema.KEPT_FIELD_COUNTS)
+    kept = split.where(F.col("field_count").isin(*schema.KEPT_FIELD_COUNTS))
+    return kept.select("file_name", "line_no",
+                       F.when(F.col("field_count") == full, drop_field("fields", full - 1))
+                       .otherwise(F.col("fields")).alias("fields"))
+
+
 def parsed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Stop records parsed from the export lines (not written anywhere)."""
     return parse.parse_records(read_stop_lines(spark, folder))
@@ -167,3 +196,21 @@ LINE_DICTIONARIES_SQL = (
     "CAST(row_number() OVER (PARTITION BY \"column\" ORDER BY count(*) DESC, value) - 1 "
     "AS DOUBLE) AS \"index\" FROM pairs GROUP BY \"column\", value"
 )
+
+TRIMMED_LINES_SQL = """
+SELECT file_name, line_no, substr(line, 1, length(line) - 4) AS rest
+FROM stop_lines WHERE length(line) >= 4
+"""
+
+ARITY_LINES_SQL = (
+    "SELECT file_name, line_no, fields FROM (" + CLASSIFIED_LINES_SQL + ") c "
+    "WHERE outcome NOT IN ('header', 'short') AND field_count IN (34, 35)"
+)
+
+RECORD_FIELDS_SQL = (
+    "SELECT file_name, line_no, CASE WHEN field_count = 35 THEN fields[1:34] ELSE fields END "
+    "AS fields FROM (" + CLASSIFIED_LINES_SQL + ") c "
+    "WHERE outcome NOT IN ('header', 'short') AND field_count IN (34, 35)"
+)
+
+EXPORT_LINES_SQL = "SELECT file_name, line_no, line FROM stop_lines"

@@ -84,6 +84,11 @@ def out_of_state(spark: SparkSession, folder: str) -> DataFrame:
     return encode.out_of_state_rows(_stops(spark, folder, *KEY, "state"))
 
 
+def valid_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop rows whose state has exactly two characters (spaces count)."""
+    return _stops(spark, folder, *KEY, "state").where(codes.well_formed_state("state"))
+
+
 def code_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per code column and code value, unknown and fill codes included."""
     return encode.code_distribution(_encoded(spark, folder))
@@ -121,6 +126,47 @@ def _dictionary_input(spark: SparkSession, folder: str) -> DataFrame:
     return _stops(spark, folder, *KEY, *schema.INDEXED_COLUMNS)
 
 
+def _column_dictionary(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    rows = _stops(spark, folder, column)
+    return dictionary.frequency_dictionaries(rows, [column]).select(
+        "value", F.col("index").alias(f"{column}_index"))
+
+
+def index_color(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency index of each colour value."""
+    return _column_dictionary(spark, folder, "color")
+
+
+def index_make(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency index of each make value."""
+    return _column_dictionary(spark, folder, "make")
+
+
+def index_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency index of each model value."""
+    return _column_dictionary(spark, folder, "model")
+
+
+def index_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency index of each location value."""
+    return _column_dictionary(spark, folder, "location")
+
+
+def index_driver_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency index of each driver city value."""
+    return _column_dictionary(spark, folder, "driver_city")
+
+
+def index_driver_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency index of each driver state value."""
+    return _column_dictionary(spark, folder, "driver_state")
+
+
+def index_dl_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency index of each licence state value."""
+    return _column_dictionary(spark, folder, "dl_state")
+
+
 def index_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency dictionaries of the seven free-text columns."""
     return dictionary.frequency_dictionaries(_dictionary_input(spark, folder))
@@ -159,6 +205,13 @@ def stack_indices(spark: SparkSession, folder: str) -> DataFrame:
         dictionary.index_columns(rows, _fitted_dictionaries(spark, rows)))
 
 
+def index_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stop row's seven indices, each wrapped as a one-element array."""
+    rows = _dictionary_input(spark, folder)
+    return features.index_vectors(
+        dictionary.index_columns(rows, _fitted_dictionaries(spark, rows)))
+
+
 def union_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Bag union of the BASE feature arrays and the stacked one-element index arrays."""
     stacked = stack_indices(spark, folder)
@@ -530,3 +583,26 @@ STOP_CONFLICTS_SQL = " UNION ALL ".join(
     f"count(*) FILTER (WHERE n > 1) AS conflicting_stops FROM ("
     f"SELECT stop_id, count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS n "
     f"FROM stops GROUP BY stop_id) g" for c in STOP_LEVEL_FIELDS)
+
+
+def _column_dictionary_sql(column: str) -> str:
+    return (f"SELECT coalesce({column}, '') AS value, CAST(row_number() OVER (ORDER BY count(*) "
+            f"DESC, coalesce({column}, '')) - 1 AS DOUBLE) AS {column}_index FROM stops "
+            f"GROUP BY coalesce({column}, '')")
+
+
+INDEX_COLOR_SQL = _column_dictionary_sql("color")
+INDEX_MAKE_SQL = _column_dictionary_sql("make")
+INDEX_MODEL_SQL = _column_dictionary_sql("model")
+INDEX_LOCATION_SQL = _column_dictionary_sql("location")
+INDEX_DRIVER_CITY_SQL = _column_dictionary_sql("driver_city")
+INDEX_DRIVER_STATE_SQL = _column_dictionary_sql("driver_state")
+INDEX_DL_STATE_SQL = _column_dictionary_sql("dl_state")
+
+INDEX_VECTORS_SQL = (
+    "SELECT stop_id, charge, "
+    + ", ".join(f"[{c}_index] AS {c}_vec" for c in schema.DICTIONARY_COLUMNS)
+    + " FROM (" + INDEXED_STOPS_SQL + ") i"
+)
+
+VALID_STATES_SQL = "SELECT stop_id, charge, state FROM stops WHERE length(state) = 2"

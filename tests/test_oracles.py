@@ -46,6 +46,19 @@ CASES = [
     ("preview_rows", stop_jobs.preview_rows, stop_jobs.PREVIEW_ROWS_SQL),
     ("late_records", stop_jobs.late_records, stop_jobs.LATE_RECORDS_SQL),
     ("stop_conflicts", stop_jobs.stop_conflicts, stop_jobs.STOP_CONFLICTS_SQL),
+    ("trimmed_lines", line_jobs.trimmed_lines, line_jobs.TRIMMED_LINES_SQL),
+    ("arity_lines", line_jobs.arity_lines, line_jobs.ARITY_LINES_SQL),
+    ("record_fields", line_jobs.record_fields, line_jobs.RECORD_FIELDS_SQL),
+    ("parsed_records", line_jobs.parsed_records, line_jobs.PARSED_RECORDS_SQL),
+    ("valid_states", stop_jobs.valid_states, stop_jobs.VALID_STATES_SQL),
+    ("index_color", stop_jobs.index_color, stop_jobs.INDEX_COLOR_SQL),
+    ("index_make", stop_jobs.index_make, stop_jobs.INDEX_MAKE_SQL),
+    ("index_model", stop_jobs.index_model, stop_jobs.INDEX_MODEL_SQL),
+    ("index_location", stop_jobs.index_location, stop_jobs.INDEX_LOCATION_SQL),
+    ("index_driver_city", stop_jobs.index_driver_city, stop_jobs.INDEX_DRIVER_CITY_SQL),
+    ("index_driver_state", stop_jobs.index_driver_state, stop_jobs.INDEX_DRIVER_STATE_SQL),
+    ("index_dl_state", stop_jobs.index_dl_state, stop_jobs.INDEX_DL_STATE_SQL),
+    ("index_vectors", stop_jobs.index_vectors, stop_jobs.INDEX_VECTORS_SQL),
 ]
 
 
