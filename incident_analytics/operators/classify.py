@@ -167,13 +167,14 @@ def success_rate(scored: DataFrame) -> DataFrame:
     return counts.select("rows", "mismatches", rate.alias("success_rate"))
 
 
-def tree_nodes(spark: SparkSession, model: RandomForestClassificationModel,
-               path: str) -> DataFrame:
+def tree_nodes(spark: SparkSession, model: RandomForestClassificationModel, path: str,
+               feature_names: Sequence[str] | None = None) -> DataFrame:
     """The trees of a forest as a table: one row per node with its split or leaf prediction.
 
     The model is saved at ``path`` with ``pyspark.ml``'s writer, which stores the nodes as
     Parquet, and that table is read back: ``tree``, ``node``, ``is_leaf``, ``feature``,
-    ``threshold``, ``left``, ``right``, ``prediction``, ``impurity``, ``gain``.
+    ``feature_name`` (from ``feature_names``), ``threshold`` (a row goes left when its value
+    is at most the threshold), ``left``, ``right``, ``prediction``, ``impurity``, ``gain``.
     """
     model.write().overwrite().save(path)
     data = spark.read.parquet(f"{path}/data")
@@ -181,11 +182,16 @@ def tree_nodes(spark: SparkSession, model: RandomForestClassificationModel,
     is_leaf = node["leftChild"] < 0
     threshold = F.when(~is_leaf & (node["split"]["numCategories"] < 0),
                        F.get(node["split"]["leftCategoriesOrThreshold"], 0))
+    feature = F.when(~is_leaf, node["split"]["featureIndex"]).cast("int")
+    names = F.array(*[F.lit(n) for n in (feature_names or [])])
+    name = F.when(feature.isNotNull() & (feature < F.size(names)),
+                  F.element_at(names, feature + 1)).cast("string")
     return data.select(
         F.col("treeID").cast("int").alias("tree"),
         node["id"].cast("int").alias("node"),
         is_leaf.alias("is_leaf"),
-        F.when(~is_leaf, node["split"]["featureIndex"]).cast("int").alias("feature"),
+        feature.alias("feature"),
+        name.alias("feature_name"),
         threshold.cast("double").alias("threshold"),
         F.when(~is_leaf, node["leftChild"]).cast("int").alias("left"),
         F.when(~is_leaf, node["rightChild"]).cast("int").alias("right"),

@@ -46,7 +46,7 @@ def distinct_vectors(encoded: DataFrame, features: Sequence[str] = schema.BASE_F
 
 def fit_kmeans(encoded: DataFrame, features: Sequence[str] = schema.BASE_FEATURES,
                k: int = schema.KMEANS_K, max_iter: int = schema.KMEANS_MAX_ITER,
-               seed: int = schema.FOREST_SEED, tol: float = 1e-9,
+               seed: int = schema.KMEANS_SEED, tol: float = 1e-9,
                order_feature: str = "model_year") -> Clustering:
     """Euclidean k-means over the unscaled ``features`` of every row (repeats count).
 

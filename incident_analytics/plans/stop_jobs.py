@@ -369,7 +369,8 @@ def forest_trees(spark: SparkSession, folder: str) -> DataFrame:
     tables = []
     for task in (classify.INJURY, classify.GENDER):
         result = _forest(spark, folder, task)
-        nodes = classify.tree_nodes(spark, result.model, work_path(spark, f"{task.name}_forest"))
+        nodes = classify.tree_nodes(spark, result.model, work_path(spark, f"{task.name}_forest"),
+                                    task.features)
         tables.append(nodes.select(F.lit(task.name).alias("model"), "*"))
     return tables[0].unionByName(tables[1])
 

@@ -78,7 +78,7 @@ NIGHT_CODE, MORNING_CODE, AFTERNOON_CODE, EVENING_CODE = 0, 1, 2, 2
 HOME_STATE = "MD"
 
 # Feature sets, in vector order. BASE leaves out personal_injury, so it can predict injury;
-# GENDER_SET leaves out gender_code, so it can predict gender. Both contain race and gender
+# GENDER_FEATURES leaves out gender_code, so it can predict gender. Both contain race and gender
 # or violation codes: callers who must not use such attributes pass their own list.
 BASE_FEATURES: tuple[str, ...] = (
     "day_part", "vehicle_code", "model_year", "race_code", "gender_code", "violation_code",
@@ -111,6 +111,7 @@ REPORT_COLUMNS: tuple[str, ...] = ("race", "gender", "vehicle_type", "make", "mo
 # Clustering and forest settings.
 KMEANS_K = 2
 KMEANS_MAX_ITER = 20
+KMEANS_SEED = 12345
 FOREST_TREES = 3
 FOREST_MAX_DEPTH = 10
 FOREST_MAX_BINS = 32
