@@ -157,6 +157,16 @@ def train_and_test(examples_df: DataFrame, task: Task,
     return ForestResult(model, scored, keep)
 
 
+def feature_importances(spark: SparkSession, model: RandomForestClassificationModel,
+                        feature_names: Sequence[str]) -> DataFrame:
+    """``(position, feature, importance)``: the forest's impurity-based importance of each
+    feature (they add up to 1), from the trained model's one value per feature."""
+    values = model.featureImportances.toArray()
+    rows = [(i, name, float(values[i]) if i < len(values) else 0.0)
+            for i, name in enumerate(feature_names)]
+    return spark.createDataFrame(rows, "position int, feature string, importance double")
+
+
 def success_rate(scored: DataFrame) -> DataFrame:
     """One row: ``rows``, ``mismatches`` (label differs from prediction) and
     ``success_rate`` = 100 - 100 x mismatches / rows, NULL when there are no rows."""

@@ -110,6 +110,17 @@ def conflicting_groups(df: DataFrame, key: str, columns: Sequence[str]) -> DataF
         .select("column", F.col("_groups").alias("groups"), "conflicting_groups")
 
 
+def repeat_histogram(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``(copies, keys, rows)``: how many keys occur exactly ``copies`` times, and their rows.
+
+    Meant for a key whose equal rows are exact copies, so ``copies - 1`` rows of each key are
+    repeats. Counts per key are combined map-side before the shuffle.
+    """
+    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"))
+    return per_key.groupBy("copies").agg(F.count(F.lit(1)).alias("keys"),
+                                         F.sum("copies").alias("rows"))
+
+
 def preview(df: DataFrame, order_by: Sequence[str | Column], n: int = 20) -> DataFrame:
     """The first ``n`` rows in the given order; each task keeps only its own top ``n``."""
     return df.orderBy(*order_by).limit(n)

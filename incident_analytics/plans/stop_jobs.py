@@ -282,6 +282,13 @@ def late_records(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_distinct("stop_id").alias("stops"))
 
 
+def repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """How many (stop_id, charge) keys occur once, twice, ...: rows equal in that key are
+    exact copies, so this counts the repeated rows of the export."""
+    return profile.repeat_histogram(_stops(spark, folder, *KEY), KEY).select(
+        F.col("copies").cast("int"), "keys", "rows")
+
+
 def stop_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per stop-level field: stops, and stops whose charge rows disagree on the field."""
     rows = _stops(spark, folder, "stop_id", *STOP_LEVEL_FIELDS)
@@ -375,6 +382,16 @@ def forest_trees(spark: SparkSession, folder: str) -> DataFrame:
     return tables[0].unionByName(tables[1])
 
 
+def forest_importances(spark: SparkSession, folder: str) -> DataFrame:
+    """Impurity-based importance of each code in the trained injury and gender forests."""
+    tables = []
+    for task in (classify.INJURY, classify.GENDER):
+        model = _forest(spark, folder, task).model
+        tables.append(classify.feature_importances(spark, model, task.features)
+                      .select(F.lit(task.name).alias("model"), "*"))
+    return tables[0].unionByName(tables[1])
+
+
 def success_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy of the stand-in rule "injury when accident is Yes" over all stop rows."""
     rows = _stops(spark, folder, "accident", "personal_injury")
@@ -607,3 +624,9 @@ INDEX_VECTORS_SQL = (
 )
 
 VALID_STATES_SQL = "SELECT stop_id, charge, state FROM stops WHERE length(state) = 2"
+
+REPEATED_ROWS_SQL = """
+SELECT CAST(copies AS INTEGER) AS copies, count(*) AS keys, sum(copies) AS rows
+FROM (SELECT stop_id, charge, count(*) AS copies FROM stops GROUP BY stop_id, charge) k
+GROUP BY copies
+"""

@@ -52,7 +52,7 @@ def test_kmeans_is_a_valid_clustering(fitted):
     check_valid_clustering(pairs, fit.centers)
 
 
-def test_weighted_fit_equals_row_means(fitted):
+def test_fit_stays_within_the_iteration_limit(fitted):
     enc, fit = fitted
     assert fit.k == 2 and fit.iterations <= schema.KMEANS_MAX_ITER
 
@@ -157,3 +157,11 @@ def test_success_rate(spark, sf001):
     row = stop_jobs.success_rate(spark, sf001).first()
     assert row["rows"] == read_stops(spark, sf001).count()
     assert 0 <= row["success_rate"] <= 100
+
+
+def test_forest_importances(spark, sf001):
+    rows = stop_jobs.forest_importances(spark, sf001).collect()
+    for model in ("injury", "gender"):
+        values = [r["importance"] for r in rows if r["model"] == model]
+        assert len(values) == 16 and abs(sum(values) - 1.0) < 1e-6
+        assert min(values) >= 0.0

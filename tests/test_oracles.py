@@ -59,6 +59,7 @@ CASES = [
     ("index_driver_state", stop_jobs.index_driver_state, stop_jobs.INDEX_DRIVER_STATE_SQL),
     ("index_dl_state", stop_jobs.index_dl_state, stop_jobs.INDEX_DL_STATE_SQL),
     ("index_vectors", stop_jobs.index_vectors, stop_jobs.INDEX_VECTORS_SQL),
+    ("repeated_rows", stop_jobs.repeated_rows, stop_jobs.REPEATED_ROWS_SQL),
 ]
 
 
