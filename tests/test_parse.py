@@ -174,3 +174,14 @@ def test_strict_errors_are_not_raised_by_default(spark):
     df = spark.createDataFrame([("7:05",)], "t string")
     from incident_analytics.functions.codes import day_part
     assert df.select(day_part(F.col("t"))).first()[0] == -1
+
+
+def test_ingest_rerun_leaves_each_line_once(spark, sf0001, scratch):
+    from incident_analytics.plans import line_jobs
+    path = os.path.join(scratch, "records")
+    first = line_jobs.ingest_stop_lines(spark, sf0001, path).count()
+    again = line_jobs.ingest_stop_lines(spark, sf0001, path)
+    assert again.count() == first == line_jobs.parsed_records(spark, sf0001).count()
+    assert again.groupBy("file_name", "line_no").count().where("count > 1").count() == \
+        line_jobs.parsed_records(spark, sf0001).groupBy("file_name", "line_no").count() \
+        .where("count > 1").count()
