@@ -165,3 +165,37 @@ def test_forest_importances(spark, sf001):
         values = [r["importance"] for r in rows if r["model"] == model]
         assert len(values) == 16 and abs(sum(values) - 1.0) < 1e-6
         assert min(values) >= 0.0
+
+
+def _brute_nearest(vec, centers):
+    best, best_d = 0, None
+    for j, c in enumerate(centers):
+        d = sum((x - y) ** 2 for x, y in zip(vec, c))
+        if best_d is None or d < best_d:
+            best, best_d = j, d
+    return best
+
+
+def test_nearest_center_matches_brute_force(spark):
+    import random
+    rnd = random.Random(3)
+    names = ("a", "b", "c")
+    centers = ((0.0, 1.0, 2000.0), (0.5, -1.0, 2010.0), (3.0, 0.0, 2005.0))
+    fit = cluster.Clustering(names, centers, "c", 0, 0.0)
+    rows = [tuple(float(rnd.choice([-1, 0, 1, 2, 3])) for _ in range(2))
+            + (float(rnd.randrange(1990, 2020)),) for _ in range(400)]
+    rows.append((0.25, 0.0, 2005.0))
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    got = [r["k"] for r in df.select(cluster.nearest_center(fit).alias("k")).collect()]
+    want = [_brute_nearest(r, centers) for r in rows]
+    mismatched = [(r, g, w) for r, g, w in zip(rows, got, want) if g != w]
+    for r, g, w in mismatched:
+        dg = sum((x - y) ** 2 for x, y in zip(r, centers[g]))
+        dw = sum((x - y) ** 2 for x, y in zip(r, centers[w]))
+        assert abs(dg - dw) <= 1e-6 * max(1.0, dw)
+
+
+def test_equidistant_rows_go_to_the_lower_cluster(spark):
+    fit = cluster.Clustering(("a",), ((0.0,), (2.0,)), "a", 0, 0.0)
+    df = spark.createDataFrame([(1.0,), (0.9,), (1.1,)], "a double")
+    assert [r[0] for r in df.select(cluster.nearest_center(fit)).collect()] == [0, 0, 1]
