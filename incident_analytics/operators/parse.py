@@ -55,17 +55,23 @@ def _header_column(lines: DataFrame, header: Column | str | None) -> Column:
 def classify_lines(lines: DataFrame, header: Column | str | None = None,
                    sep: str = schema.FIELD_SEPARATOR,
                    trailer: int = schema.TRAILER_LENGTH,
-                   kept_counts: Sequence[int] = schema.KEPT_FIELD_COUNTS) -> DataFrame:
+                   kept_counts: Sequence[int] = schema.KEPT_FIELD_COUNTS,
+                   strict: bool = False) -> DataFrame:
     """Add ``fields``, ``field_count`` and ``outcome`` to every line.
 
     ``outcome`` is ``header`` for a copy of the header, ``short`` for a line under ``trailer``
     characters (``field_count`` 0), ``kept`` when the field count is one of ``kept_counts``
     and ``dropped`` otherwise. ``fields`` are the ``sep``-separated fields of the line without
-    its trailer, trailing empty fields discarded.
+    its trailer, trailing empty fields discarded. With ``strict``, a short line that is not
+    the header fails the query instead, since it has no trailer to cut.
     """
     h = _header_column(lines, header)
     is_header = F.col("line").eqNullSafe(h)
     short = F.length("line") < F.lit(trailer)
+    if strict:
+        message = F.concat(F.lit("line too short to hold a trailer: "), F.col("file_name"),
+                           F.lit(":"), F.col("line_no").cast("string"))
+        short = F.when(short & ~is_header, F.raise_error(message)).otherwise(short)
     fields = split_fields(trim_suffix(F.col("line"), trailer), sep)
     with_fields = lines.withColumn("fields", F.when(~short, fields))
     count = F.coalesce(F.size("fields"), F.lit(0)).cast("int")
@@ -105,13 +111,15 @@ def parse_records(lines: DataFrame, header: Column | str | None = None,
                   sep: str = schema.FIELD_SEPARATOR,
                   trailer: int = schema.TRAILER_LENGTH,
                   kept_counts: Sequence[int] = schema.KEPT_FIELD_COUNTS,
-                  names: Sequence[tuple[str, int]] = schema.RECORD_POSITIONS) -> DataFrame:
+                  names: Sequence[tuple[str, int]] = schema.RECORD_POSITIONS,
+                  strict: bool = False) -> DataFrame:
     """Stop records from export lines: ``file_name``, ``line_no`` and the named fields.
 
     Header copies, short lines and lines of another field count are dropped; repeated lines
-    stay. All record fields are non-NULL strings, taken exactly as written.
+    stay. All record fields are non-NULL strings, taken exactly as written. With ``strict``,
+    a short line fails the query (see ``classify_lines``).
     """
-    classified = classify_lines(lines, header, sep, trailer, kept_counts)
+    classified = classify_lines(lines, header, sep, trailer, kept_counts, strict)
     return where_computed(classified, F.col("outcome") == F.lit(KEPT),
                  [F.col("file_name"), F.col("line_no"),
                   *name_fields(F.col("fields"), names, max(kept_counts))])

@@ -185,3 +185,12 @@ def test_ingest_rerun_leaves_each_line_once(spark, sf0001, scratch):
     assert again.groupBy("file_name", "line_no").count().where("count > 1").count() == \
         line_jobs.parsed_records(spark, sf0001).groupBy("file_name", "line_no").count() \
         .where("count > 1").count()
+
+
+def test_strict_parse_fails_on_a_short_line(spark, edge_lines):
+    from pyspark.errors import PySparkException
+    with pytest.raises(PySparkException):
+        parse.parse_records(edge_lines, strict=True).collect()
+    clean = edge_lines.where("length(line) >= 4")
+    assert parse.parse_records(clean, strict=True).count() == \
+        parse.parse_records(clean).count()

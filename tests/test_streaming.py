@@ -38,13 +38,23 @@ def test_ingest_stream_lands_every_line_once_across_restart(spark, scratch):
         "export_b.txt": [HEADER, _data_line(4), _data_line(4), HEADER],
         "export_c.txt": [HEADER, _data_line(5, 36), _data_line(6)],
     }
+    quarantine = os.path.join(scratch, "quarantine")
     _write_export(landing, "export_a.txt", files["export_a.txt"])
-    ingest.start_export_ingest(spark, landing, records, checkpoint).awaitTermination()
+    ingest.start_export_ingest(spark, landing, records, checkpoint,
+                               quarantine_path=quarantine).awaitTermination()
     # Restart on the same checkpoint with nothing new: nothing is added.
-    ingest.start_export_ingest(spark, landing, records, checkpoint).awaitTermination()
+    ingest.start_export_ingest(spark, landing, records, checkpoint,
+                               quarantine_path=quarantine).awaitTermination()
     for name in ("export_b.txt", "export_c.txt"):
         _write_export(landing, name, files[name])
-    ingest.start_export_ingest(spark, landing, records, checkpoint).awaitTermination()
+    ingest.start_export_ingest(spark, landing, records, checkpoint,
+                               quarantine_path=quarantine).awaitTermination()
+    rejected = sorted((r["file_name"], r["line_no"], r["reason"])
+                      for r in ingest.read_ingested(spark, quarantine).collect())
+    assert rejected == [("export_a.txt", 1, "header"), ("export_a.txt", 4, "short"),
+                        ("export_a.txt", 5, "field_count"), ("export_b.txt", 1, "header"),
+                        ("export_b.txt", 4, "header"), ("export_c.txt", 1, "header"),
+                        ("export_c.txt", 2, "field_count")]
     got = sorted((r["file_name"], r["line_no"])
                  for r in ingest.read_ingested(spark, records).collect())
     batch = parse.parse_records(read_export_files(spark, landing))
