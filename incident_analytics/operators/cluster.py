@@ -138,3 +138,22 @@ def cluster_profile(report: DataFrame,
         .unpivot([cluster], list(attributes), "attribute", "value")
     return (pairs.groupBy(cluster, "attribute", "value")
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def flag_rates(assigned: DataFrame, flags: Sequence[str] = schema.FLAG_COLUMNS,
+               cluster: str = "cluster") -> DataFrame:
+    """Per cluster and flag code column: ``rows``, ``yes_rows`` (code 1), ``unknown_rows``
+    (code -1) and ``yes_share`` = yes_rows / rows. One aggregation, combined map-side."""
+    aggs = []
+    for f in flags:
+        aggs += [F.count_if(F.col(f) == 1).alias(f"{f}__yes"),
+                 F.count_if(F.col(f) == -1).alias(f"{f}__unknown")]
+    per_cluster = assigned.groupBy(cluster).agg(F.count(F.lit(1)).alias("rows"), *aggs)
+    stacked = per_cluster.select(
+        cluster, "rows",
+        F.explode(F.array(*[F.struct(F.lit(f).alias("flag"),
+                                     F.col(f"{f}__yes").alias("yes_rows"),
+                                     F.col(f"{f}__unknown").alias("unknown_rows"))
+                            for f in flags])).alias("f"))
+    return stacked.select(cluster, "f.flag", "rows", "f.yes_rows", "f.unknown_rows",
+                          (F.col("f.yes_rows") / F.col("rows")).alias("yes_share"))

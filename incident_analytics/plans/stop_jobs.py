@@ -340,6 +340,15 @@ def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
     return cluster.cluster_profile(cluster_report(spark, folder))
 
 
+def cluster_flag_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cluster and Yes/No flag: rows, rows flagged Yes, unknown rows and the Yes share,
+    to compare clusters on outcomes such as injury, accident or alcohol."""
+    encoded, fitted = _clustered(spark, folder)
+    assigned = encoded.select(*schema.FLAG_COLUMNS,
+                              cluster.nearest_center(fitted).alias("cluster"))
+    return cluster.flag_rates(assigned)
+
+
 # --- Classification --------------------------------------------------------------------------
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,12 +15,14 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and partition counts at
 # run time, splits skewed join partitions and broadcasts a join side only once its measured
-# size is under the broadcast threshold.
+# size is under the broadcast threshold. Checkpoint files of DataFrames that are no longer
+# referenced are deleted, so long-running sessions do not fill the shared folder.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

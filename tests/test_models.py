@@ -199,3 +199,17 @@ def test_equidistant_rows_go_to_the_lower_cluster(spark):
     fit = cluster.Clustering(("a",), ((0.0,), (2.0,)), "a", 0, 0.0)
     df = spark.createDataFrame([(1.0,), (0.9,), (1.1,)], "a double")
     assert [r[0] for r in df.select(cluster.nearest_center(fit)).collect()] == [0, 0, 1]
+
+
+def test_cluster_flag_rates_add_up(spark, sf001):
+    sizes = {r["cluster"]: r["rows"] for r in stop_jobs.cluster_sizes(spark, sf001).collect()}
+    rates = stop_jobs.cluster_flag_rates(spark, sf001).collect()
+    assert len(rates) == 2 * len(schema.FLAG_COLUMNS)
+    for r in rates:
+        assert r["rows"] == sizes[r["cluster"]]
+        assert r["yes_rows"] + r["unknown_rows"] <= r["rows"]
+        assert abs(r["yes_share"] - r["yes_rows"] / r["rows"]) < 1e-12
+    flags = read_stops(spark, sf001).select(*[F.count_if(F.col(f) == "Yes").alias(f)
+                                              for f in schema.FLAG_COLUMNS]).first()
+    for f in schema.FLAG_COLUMNS:
+        assert sum(r["yes_rows"] for r in rates if r["flag"] == f) == flags[f]
