@@ -128,3 +128,20 @@ def test_dictionary_laws_on_table(spark, sf001):
         assert [int(i) for i, _ in rows] == list(range(len(rows)))
         counts = [n for _, n in rows]
         assert counts == sorted(counts, reverse=True)
+
+
+def test_empty_inputs(spark):
+    empty = spark.createDataFrame([], "stop_id long, charge string, state string, x string")
+    assert dictionary.frequency_dictionaries(empty, ["x"]).count() == 0
+    assert dictionary.sorted_codes(empty, "state").count() == 0
+    probes = _probes(spark, ["MD", None])
+    got = [r["position"] for r in dictionary.sorted_lookup(empty, probes).orderBy("probe_id")
+           .collect()]
+    assert got == [-1, -1]
+    out = exclusive_prefix_sum(empty, [F.col("x").asc()], out="off")
+    assert out.count() == 0 and "off" in out.columns
+
+
+def test_all_null_states_have_no_codes(spark):
+    rows = _values(spark, [None, None], "state")
+    assert dictionary.sorted_codes(rows, "state").count() == 0
