@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from incident_analytics.operators import parse
@@ -52,14 +53,17 @@ def ingest_batch(batch: DataFrame, batch_id: int, records_path: str, header_path
     if header is None:
         found = lines.agg(parse.header_aggregate().alias("header")).take(1)
         header = found[0]["header"] if found else None
-        if header is None:
-            return
-        spark.createDataFrame([(header,)], "header string").write.mode("overwrite") \
-            .parquet(header_path)
+        if header is not None:
+            spark.createDataFrame([(header,)], "header string").write.mode("overwrite") \
+                .parquet(header_path)
+    # Without a header yet (a batch with no first line), no line counts as a header; the
+    # batch's lines are still parsed and written.
+    header_value = F.lit(header) if header is not None else F.lit(None).cast("string")
     folder = f"{BATCH_COLUMN}={batch_id}"
-    write_table(parse.parse_records(lines, header=header), f"{records_path}/{folder}")
+    write_table(parse.parse_records(lines, header=header_value), f"{records_path}/{folder}")
     if quarantine_path:
-        write_table(parse.rejected_lines(lines, header=header), f"{quarantine_path}/{folder}")
+        write_table(parse.rejected_lines(lines, header=header_value),
+                    f"{quarantine_path}/{folder}")
 
 
 def start_export_ingest(spark: SparkSession, landing: str, records_path: str,

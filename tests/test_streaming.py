@@ -126,3 +126,36 @@ def test_stream_scoring_matches_batch_assignment(spark, scratch):
     batch = cluster.assign(encode.encode(every), fitted)
     want = sorted((r["stop_id"], r["charge"], r["cluster"]) for r in batch.collect())
     assert got == want and len(got) == 90
+
+
+def test_ingest_survives_a_crash_after_writing_a_batch(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    records = os.path.join(scratch, "records")
+    header = records + "_header"
+    checkpoint = os.path.join(scratch, "checkpoint")
+    _write_export(landing, "export_a.txt", [HEADER, _data_line(1), _data_line(2)])
+    _write_export(landing, "export_b.txt", [HEADER, _data_line(3), _data_line(4, 34)])
+    crashed = []
+
+    def flaky(batch, batch_id):
+        ingest.ingest_batch(batch, batch_id, records, header)
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("made-up failure after the batch was written")
+
+    def run():
+        return (ingest.export_line_stream(spark, landing).writeStream.foreachBatch(flaky)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+    query = run()
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert crashed == [1]
+    run().awaitTermination()
+    got = sorted((r["file_name"], r["line_no"])
+                 for r in ingest.read_ingested(spark, records).collect())
+    assert got == [("export_a.txt", 2), ("export_a.txt", 3), ("export_b.txt", 2),
+                   ("export_b.txt", 3)]
