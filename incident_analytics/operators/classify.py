@@ -132,6 +132,41 @@ class ForestResult:
         return counts.select(*cols)
 
 
+def _prepare(examples_df: DataFrame, keep: Sequence[str], split_keys: Sequence[str],
+             train_fraction: float, seed: int) -> DataFrame:
+    return examples_df.select(
+        *keep, F.col("label").alias("label", metadata=_BINARY_LABEL),
+        array_to_vector("features").alias("_vector"),
+        split_side(split_keys, train_fraction, seed).alias("split"))
+
+
+def _keep_columns(examples_df: DataFrame, keep: Sequence[str] | None) -> tuple[str, ...]:
+    return tuple(keep) if keep is not None else tuple(
+        c for c in examples_df.columns if c not in ("label", "features"))
+
+
+def forest_report(examples_df: DataFrame, task: Task,
+                  split_keys: Sequence[str] = ("stop_id",), with_nodes: bool = True,
+                  train_fraction: float = schema.TRAIN_FRACTION,
+                  seed: int = schema.FOREST_SEED) -> DataFrame:
+    """Train on the training side and report on the test side, reading the examples once.
+
+    The compact prepared examples (label, vector, side) are cached for the forest's passes
+    and the scoring pass, the one-row report is computed, and the cache is released.
+    """
+    prepared = _prepare(examples_df, (), split_keys, train_fraction, seed) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        training = prepared.where(F.col("split") == F.lit(TRAIN)).select("label", "_vector")
+        model = forest(seed).fit(training)
+        scored = model.transform(prepared).select("label", "prediction", "split")
+        report = ForestResult(model, scored, ()).summary(with_nodes)
+        row = report.first()
+    finally:
+        prepared.unpersist()
+    return examples_df.sparkSession.createDataFrame([tuple(row)], report.schema)
+
+
 def train_and_test(examples_df: DataFrame, task: Task,
                    split_keys: Sequence[str] = ("stop_id",),
                    keep: Sequence[str] | None = None,
@@ -139,12 +174,8 @@ def train_and_test(examples_df: DataFrame, task: Task,
                    seed: int = schema.FOREST_SEED) -> ForestResult:
     """Split ``examples_df`` by key hash, train the forest on the training side and score
     every row."""
-    keep = tuple(keep) if keep is not None else tuple(
-        c for c in examples_df.columns if c not in ("label", "features"))
-    prepared = examples_df.select(
-        *keep, F.col("label").alias("label", metadata=_BINARY_LABEL),
-        array_to_vector("features").alias("_vector"),
-        split_side(split_keys, train_fraction, seed).alias("split"))
+    keep = _keep_columns(examples_df, keep)
+    prepared = _prepare(examples_df, keep, split_keys, train_fraction, seed)
     training = prepared.where(F.col("split") == F.lit(TRAIN)).select("label", "_vector")
     # The forest makes several passes (statistics, split candidates, bagging): cache the
     # compact training rows for the fit only, so the source is read once for training.

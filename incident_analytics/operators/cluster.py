@@ -44,6 +44,27 @@ def distinct_vectors(encoded: DataFrame, features: Sequence[str] = schema.BASE_F
             .agg(F.count(F.lit(1)).cast("double").alias(weight)))
 
 
+def fit_weighted(weighted: DataFrame, features: Sequence[str] = schema.BASE_FEATURES,
+                 k: int = schema.KMEANS_K, max_iter: int = schema.KMEANS_MAX_ITER,
+                 seed: int = schema.KMEANS_SEED, tol: float = 1e-9,
+                 order_feature: str = "model_year", weight: str = "weight") -> Clustering:
+    """Euclidean k-means over a table of distinct ``features`` with row-count ``weight``.
+
+    ``tol`` is small so that the iterations run until the centres stop moving or
+    ``max_iter`` is reached. The caller caches ``weighted`` for the iterations.
+    """
+    features = tuple(features)
+    vectors = weighted.select(feature_vector(features).alias("features"), weight)
+    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, weightCol=weight,
+                   featuresCol="features", predictionCol="cluster").fit(vectors)
+    pos = features.index(order_feature)
+    centers = sorted((tuple(float(v) for v in c) for c in model.clusterCenters()),
+                     key=lambda c: (c[pos], c))
+    summary = model.summary
+    return Clustering(features, tuple(centers), order_feature,
+                      int(summary.numIter), float(summary.trainingCost))
+
+
 def fit_kmeans(encoded: DataFrame, features: Sequence[str] = schema.BASE_FEATURES,
                k: int = schema.KMEANS_K, max_iter: int = schema.KMEANS_MAX_ITER,
                seed: int = schema.KMEANS_SEED, tol: float = 1e-9,
@@ -51,24 +72,33 @@ def fit_kmeans(encoded: DataFrame, features: Sequence[str] = schema.BASE_FEATURE
     """Euclidean k-means over the unscaled ``features`` of every row (repeats count).
 
     The fit is weighted over distinct vectors, which are cached for the iterations and
-    released afterwards; ``tol`` is small so that the iterations run until the centres stop
-    moving or ``max_iter`` is reached.
+    released afterwards.
     """
-    features = tuple(features)
-    weighted = distinct_vectors(encoded, features).select(
-        feature_vector(features).alias("features"), "weight")
-    weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
+    weighted = distinct_vectors(encoded, features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, weightCol="weight",
-                       featuresCol="features", predictionCol="cluster").fit(weighted)
+        return fit_weighted(weighted, features, k, max_iter, seed, tol, order_feature)
     finally:
         weighted.unpersist()
-    pos = features.index(order_feature)
-    centers = sorted((tuple(float(v) for v in c) for c in model.clusterCenters()),
-                     key=lambda c: (c[pos], c))
-    summary = model.summary
-    return Clustering(features, tuple(centers), order_feature,
-                      int(summary.numIter), float(summary.trainingCost))
+
+
+def fit_and_size(encoded: DataFrame, features: Sequence[str] = schema.BASE_FEATURES,
+                 k: int = schema.KMEANS_K) -> tuple[Clustering, DataFrame]:
+    """Fit k-means and count the rows of each cluster in one read of ``encoded``.
+
+    Every row of a distinct vector falls in the same cluster, so the sizes are weight sums
+    over the cached distinct vectors. Returns the clustering and ``(cluster, rows)`` for
+    clusters 0..k-1, 0 for a cluster without members.
+    """
+    weighted = distinct_vectors(encoded, features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = fit_weighted(weighted, features, k)
+        totals = {r["cluster"]: int(r["rows"]) for r in
+                  weighted.groupBy(nearest_center(fitted).alias("cluster"))
+                  .agg(F.sum("weight").alias("rows")).collect()}
+    finally:
+        weighted.unpersist()
+    rows = [(c, totals.get(c, 0)) for c in range(fitted.k)]
+    return fitted, encoded.sparkSession.createDataFrame(rows, "cluster int, rows bigint")
 
 
 def nearest_center(clustering: Clustering,

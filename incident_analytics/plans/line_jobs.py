@@ -105,8 +105,7 @@ def stop_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def _line_model(spark: SparkSession, folder: str, task: classify.Task) -> DataFrame:
     records = parsed_records(spark, folder)
     examples = classify.examples(records, task, keep=RECORD_KEY)
-    result = classify.train_and_test(examples, task, split_keys=RECORD_KEY)
-    return result.summary(with_nodes=False)
+    return classify.forest_report(examples, task, split_keys=RECORD_KEY, with_nodes=False)
 
 
 def injury_model(spark: SparkSession, folder: str) -> DataFrame:

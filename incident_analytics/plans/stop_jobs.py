@@ -330,9 +330,10 @@ def cluster_members(spark: SparkSession, folder: str, cluster_id: int = 1) -> Da
 
 
 def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop rows in each cluster; an empty cluster reports 0."""
-    encoded, fitted = _clustered(spark, folder)
-    return cluster.cluster_sizes(cluster.assign(encoded, fitted), fitted.k)
+    """Stop rows in each cluster; an empty cluster reports 0. The sizes come from the same
+    distinct-vector table as the fit, so the stop table is read once."""
+    rows = _stops(spark, folder, *KEY, *schema.RECORD_FIELDS)
+    return cluster.fit_and_size(encode.encode(rows))[1]
 
 
 def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,12 +363,12 @@ def _forest(spark: SparkSession, folder: str, task: classify.Task) -> classify.F
 
 def injury_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Train the injury forest on the training stops; model size and held-out accuracy."""
-    return _forest(spark, folder, classify.INJURY).summary()
+    return classify.forest_report(_examples(spark, folder, classify.INJURY), classify.INJURY)
 
 
 def gender_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Train the gender forest on the training stops; model size and held-out accuracy."""
-    return _forest(spark, folder, classify.GENDER).summary()
+    return classify.forest_report(_examples(spark, folder, classify.GENDER), classify.GENDER)
 
 
 def injury_predictions(spark: SparkSession, folder: str) -> DataFrame:
