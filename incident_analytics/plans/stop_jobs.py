@@ -478,11 +478,12 @@ BASE_FEATURES_SQL = (f"SELECT stop_id, charge, {_feature_sql(schema.BASE_FEATURE
 ALT_FEATURES_SQL = (f"SELECT stop_id, charge, {_feature_sql(schema.ALT_FEATURES)} "
                     "AS features FROM stops")
 INJURY_EXAMPLES_SQL = (
-    "SELECT stop_id, charge, CASE WHEN personal_injury = 'Yes' THEN 1.0 ELSE 0.0 END AS label, "
+    "SELECT stop_id, charge, "
+    "CAST(CASE WHEN personal_injury = 'Yes' THEN 1.0 ELSE 0.0 END AS DOUBLE) AS label, "
     f"{_feature_sql(schema.BASE_FEATURES)} AS features FROM stops"
 )
 GENDER_EXAMPLES_SQL = (
-    "SELECT stop_id, charge, CASE WHEN gender = 'F' THEN 1.0 ELSE 0.0 END AS label, "
+    "SELECT stop_id, charge, CAST(CASE WHEN gender = 'F' THEN 1.0 ELSE 0.0 END AS DOUBLE) AS label, "
     f"{_feature_sql(schema.GENDER_FEATURES)} AS features FROM stops"
 )
 
@@ -636,7 +637,7 @@ INDEX_VECTORS_SQL = (
 VALID_STATES_SQL = "SELECT stop_id, charge, state FROM stops WHERE length(state) = 2"
 
 REPEATED_ROWS_SQL = """
-SELECT CAST(copies AS INTEGER) AS copies, count(*) AS keys, sum(copies) AS rows
+SELECT CAST(copies AS INTEGER) AS copies, count(*) AS keys, CAST(sum(copies) AS BIGINT) AS rows
 FROM (SELECT stop_id, charge, count(*) AS copies FROM stops GROUP BY stop_id, charge) k
 GROUP BY copies
 """
