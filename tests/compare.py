@@ -38,6 +38,21 @@ def bag(rows) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
+# DuckDB result types and the Spark types that hold the same values.
+SPARK_TYPE = {"INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string",
+              "DOUBLE[]": "array<double>", "VARCHAR[]": "array<string>",
+              "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean"}
+
+
+def duckdb_types(folder: str, sql: str) -> list[str]:
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return [SPARK_TYPE.get(str(t), str(t)) for t in con.sql(sql).types]
+
+
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -54,6 +69,8 @@ def assert_same_bag(spark_df, folder: str, sql: str) -> None:
     cols, expected = duckdb_rows(folder, sql)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], \
         (spark_df.columns, cols)
+    spark_types = [f.dataType.simpleString() for f in spark_df.schema.fields]
+    assert spark_types == duckdb_types(folder, sql), (spark_types, duckdb_types(folder, sql))
     got = bag(spark_df.collect())
     want = bag(expected)
     if got != want:
