@@ -66,17 +66,34 @@ def fit_dictionaries(df: DataFrame, path: str,
     return df.sparkSession.read.parquet(path).select(*built.columns)
 
 
+UNSEEN_MODES = ("null", "skip", "error")
+
+
 def index_columns(df: DataFrame, dictionaries: DataFrame,
                   columns: Sequence[str] = schema.INDEXED_COLUMNS,
-                  keep: Sequence[str] = ("stop_id", "charge"), null_as: str = "") -> DataFrame:
+                  keep: Sequence[str] = ("stop_id", "charge"), null_as: str = "",
+                  unseen: str = "null") -> DataFrame:
     """``keep`` columns and ``<column>_index`` for each column: the index of the row's value
-    (NULL as ``null_as``) in that column's dictionary."""
+    (NULL as ``null_as``) in that column's dictionary.
+
+    Dictionaries built on the same table know every value. For dictionaries applied to other
+    data, ``unseen`` says what a value missing from its dictionary gets: ``null`` (a NULL
+    index), ``skip`` (the row is dropped) or ``error`` (the query fails).
+    """
+    if unseen not in UNSEEN_MODES:
+        raise ValueError(f"unseen must be one of {UNSEEN_MODES}")
     out = df.select(*keep, *[_as_text(c, null_as).alias(c) for c in columns])
     for c in columns:
         entries = dictionaries.where(F.col("column") == F.lit(c)).select(
             F.col("value").alias(c), F.col("index").alias(f"{c}_index"))
-        out = out.join(entries, c, "left")
-    return out.select(*keep, *[f"{c}_index" for c in columns])
+        out = out.join(entries, c, "inner" if unseen == "skip" else "left")
+    indices = [F.col(f"{c}_index") for c in columns]
+    if unseen == "error":
+        indices = [F.when(F.col(f"{c}_index").isNull(),
+                          F.raise_error(F.concat(F.lit(f"value not in the {c} dictionary: "),
+                                                 F.col(c))))
+                   .otherwise(F.col(f"{c}_index")).alias(f"{c}_index") for c in columns]
+    return out.select(*keep, *indices)
 
 
 def decode_columns(indexed: DataFrame, dictionaries: DataFrame,

@@ -145,3 +145,19 @@ def test_empty_inputs(spark):
 def test_all_null_states_have_no_codes(spark):
     rows = _values(spark, [None, None], "state")
     assert dictionary.sorted_codes(rows, "state").count() == 0
+
+
+def test_unseen_values(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    fitted = dictionary.frequency_dictionaries(_values(spark, ["a", "a", "b"]), ["x"])
+    new = _values(spark, ["a", "z", None])
+    as_null = {r["stop_id"]: r["x_index"]
+               for r in dictionary.index_columns(new, fitted, ["x"]).collect()}
+    assert as_null == {0: 0.0, 1: None, 2: None}
+    skipped = dictionary.index_columns(new, fitted, ["x"], unseen="skip")
+    assert [r["stop_id"] for r in skipped.collect()] == [0]
+    with pytest.raises(PySparkException):
+        dictionary.index_columns(new, fitted, ["x"], unseen="error").collect()
+    with pytest.raises(ValueError):
+        dictionary.index_columns(new, fitted, ["x"], unseen="other")
