@@ -4,7 +4,7 @@
     python -m incident_analytics JOB FOLDER OUTPUT
 
 JOB is the name of a job in ``incident_analytics.plans.stop_jobs`` or
-``incident_analytics.plans.line_jobs``; FOLDER holds the tables; OUTPUT is overwritten.
+``incident_analytics.plans.line_jobs``; FOLDER holds the tables; OUTPUT must not exist yet.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"incident-analytics-{args.job}").getOrCreate()
-    known[args.job](spark, args.folder).write.mode("overwrite").parquet(args.output)
+    known[args.job](spark, args.folder).write.parquet(args.output)
 
 
 if __name__ == "__main__":

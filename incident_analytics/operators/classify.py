@@ -217,7 +217,7 @@ def tree_nodes(spark: SparkSession, model: RandomForestClassificationModel, path
     ``feature_name`` (from ``feature_names``), ``threshold`` (a row goes left when its value
     is at most the threshold), ``left``, ``right``, ``prediction``, ``impurity``, ``gain``.
     """
-    model.write().overwrite().save(path)
+    model.write().save(path)
     data = spark.read.parquet(f"{path}/data")
     node = F.col("nodeData")
     is_leaf = node["leftChild"] < 0

@@ -62,7 +62,7 @@ def fit_dictionaries(df: DataFrame, path: str,
     column they need, and the join strategy is chosen from that partition's real size.
     """
     built = frequency_dictionaries(df, columns, null_as, with_size)
-    built.write.mode("overwrite").partitionBy("column").parquet(path)
+    built.write.partitionBy("column").parquet(path)
     return df.sparkSession.read.parquet(path).select(*built.columns)
 
 

@@ -67,8 +67,10 @@ def ingest_stop_lines(spark: SparkSession, folder: str,
                       records_path: str | None = None) -> DataFrame:
     """Parse the export lines into the records table and return the written table.
 
-    The table is overwritten as a whole, so a rerun, or a run restarted after a failure,
-    leaves every kept line exactly once.
+    A run writes a new table and never replaces one (the default path is new for every run),
+    so each run's table holds every kept line exactly once, and a run restarted after a
+    failure writes a complete new table: the file commit protocol publishes nothing from the
+    stopped run.
     """
     path = records_path or work_path(spark, "records")
     return write_table(parsed_records(spark, folder), path)

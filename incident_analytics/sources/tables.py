@@ -44,14 +44,14 @@ def read_state_probes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, STATE_PROBES, ["probe_id", "probe"])
 
 
-def write_table(df: DataFrame, path: str, *, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, *, mode: str = "errorifexists",
                 partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table at ``path`` and return the table read back.
 
-    With the default ``overwrite`` mode a rerun replaces the table, so every row is written
-    exactly once however often the job runs. The file commit protocol publishes a job's
-    files only when all its tasks have succeeded, so tasks retried after a lost executor add
-    nothing twice.
+    By default the write fails if ``path`` exists, so nothing already there is replaced;
+    jobs write each run to a new path. The file commit protocol publishes a job's files only
+    when all its tasks have succeeded, so tasks retried after a lost executor add nothing
+    twice, and a run stopped halfway publishes nothing.
     """
     writer = df.write.mode(mode)
     if partition_by:

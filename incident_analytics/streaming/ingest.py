@@ -2,11 +2,12 @@
 
 A file stream picks up new export files (``max_files`` per micro-batch; a file is never split
 across micro-batches). Each micro-batch is handled as a static DataFrame: lines are numbered
-within their file, parsed by the batch rules and written to a folder named after the batch id,
-replacing whatever an interrupted earlier attempt of the same batch left there. The stream's
-checkpoint records which files each batch holds, so a restart replays an unfinished batch with
-the same files into the same folder and picks up the remaining files after it: no line is lost
-or written twice, and each file is processed once.
+within their file, parsed by the batch rules and written as a new attempt in a folder named
+after the batch id (see ``sources.attempts``). The stream's checkpoint records which files each
+batch holds, so a restart replays an unfinished batch with the same files, which writes another
+attempt holding the same rows, and then picks up the remaining files. Readers take one
+committed attempt per batch: no line is lost or read twice, each file is processed once, and
+nothing is deleted.
 
 The header is the first line of the first file by name in the first micro-batch; it is stored
 next to the records so that later batches and restarts use the same header.
@@ -14,14 +15,14 @@ next to the records so that later batches and restarts use the same header.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from incident_analytics import schema
 from incident_analytics.operators import parse
+from incident_analytics.sources.attempts import read_committed, write_attempt
 from incident_analytics.sources.export_text import number_tagged_lines, tag_lines
-from incident_analytics.sources.tables import write_table
 
 BATCH_COLUMN = "batch_id"
 
@@ -37,10 +38,8 @@ def export_line_stream(spark: SparkSession, landing: str, max_files: int = 1,
 
 
 def _stored_header(spark: SparkSession, header_path: str) -> str | None:
-    try:
-        rows = spark.read.parquet(header_path).take(1)
-    except AnalysisException:
-        return None
+    stored = read_committed(spark, header_path)
+    rows = stored.take(1) if stored is not None else []
     return rows[0]["header"] if rows else None
 
 
@@ -54,16 +53,15 @@ def ingest_batch(batch: DataFrame, batch_id: int, records_path: str, header_path
         found = lines.agg(parse.header_aggregate().alias("header")).take(1)
         header = found[0]["header"] if found else None
         if header is not None:
-            spark.createDataFrame([(header,)], "header string").write.mode("overwrite") \
-                .parquet(header_path)
+            write_attempt(spark.createDataFrame([(header,)], "header string"), header_path)
     # Without a header yet (a batch with no first line), no line counts as a header; the
     # batch's lines are still parsed and written.
     header_value = F.lit(header) if header is not None else F.lit(None).cast("string")
     folder = f"{BATCH_COLUMN}={batch_id}"
-    write_table(parse.parse_records(lines, header=header_value), f"{records_path}/{folder}")
+    write_attempt(parse.parse_records(lines, header=header_value), f"{records_path}/{folder}")
     if quarantine_path:
-        write_table(parse.rejected_lines(lines, header=header_value),
-                    f"{quarantine_path}/{folder}")
+        write_attempt(parse.rejected_lines(lines, header=header_value),
+                      f"{quarantine_path}/{folder}")
 
 
 def start_export_ingest(spark: SparkSession, landing: str, records_path: str,
@@ -84,6 +82,13 @@ def start_export_ingest(spark: SparkSession, landing: str, records_path: str,
     return writer.start()
 
 
-def read_ingested(spark: SparkSession, records_path: str) -> DataFrame:
-    """The records written by the ingest stream so far, without the batch folder column."""
-    return spark.read.parquet(records_path).drop(BATCH_COLUMN)
+RECORD_SCHEMA = ("file_name string, line_no bigint, "
+                 + ", ".join(f"{name} string" for name in schema.RECORD_FIELDS))
+
+
+def read_ingested(spark: SparkSession, records_path: str,
+                  empty_schema: str = RECORD_SCHEMA) -> DataFrame:
+    """The rows written by the ingest stream so far (records, or rejected lines when given
+    the quarantine folder): one committed attempt per micro-batch."""
+    committed = read_committed(spark, f"{records_path}/{BATCH_COLUMN}=*")
+    return committed if committed is not None else spark.createDataFrame([], empty_schema)

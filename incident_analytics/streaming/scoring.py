@@ -1,15 +1,14 @@
 """Live cluster assignment: stop rows arriving as a stream get the nearer of centres fitted
 beforehand on the stop table.
 
-The centres are fitted once, stored as a small table and reloaded on every start, so a restart
-scores with the same centres. Scoring is a stateless projection with the centres as literals;
+The centres are fitted once, stored as a small table (an append-only attempt, see
+``sources.attempts``) and reloaded on every start, so a restart scores with the same centres. Scoring is a stateless projection with the centres as literals;
 the Parquet file sink commits each micro-batch's files through its own log, so a restarted
 stream neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from incident_analytics import schema
 from incident_analytics.operators import cluster, encode
+from incident_analytics.sources.attempts import read_committed, write_attempt
 from incident_analytics.streaming.counts import stop_row_stream
 
 
@@ -25,17 +25,15 @@ def save_centers(spark: SparkSession, fitted: cluster.Clustering, path: str) ->
     rows = [(i, p, name, value, fitted.order_feature)
             for i, center in enumerate(fitted.centers)
             for p, (name, value) in enumerate(zip(fitted.features, center))]
-    spark.createDataFrame(
-        rows, "cluster int, position int, feature string, value double, order_feature string"
-    ).write.mode("overwrite").parquet(path)
+    write_attempt(spark.createDataFrame(
+        rows, "cluster int, position int, feature string, value double, order_feature string"),
+        path)
 
 
 def load_centers(spark: SparkSession, path: str) -> cluster.Clustering | None:
     """Centres stored by ``save_centers``, or None when there are none yet."""
-    try:
-        rows = spark.read.parquet(path).orderBy("cluster", "position").collect()
-    except AnalysisException:
-        return None
+    stored = read_committed(spark, path)
+    rows = stored.orderBy("cluster", "position").collect() if stored is not None else []
     if not rows:
         return None
     k = max(r["cluster"] for r in rows) + 1

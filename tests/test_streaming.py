@@ -22,6 +22,7 @@ def _data_line(i, n=35):
 
 
 def _write_export(folder, name, lines):
+    # Made-up export lines; the file appears in the folder whole, by a rename.
     tmp = os.path.join(folder, "." + name + ".tmp")
     with open(tmp, "w", encoding="utf-8") as out:
         out.write("\n".join(lines) + "\n")
@@ -75,6 +76,7 @@ def test_replayed_batch_is_not_written_twice(spark, scratch):
 
 
 def _stop_rows(spark, n, start):
+    # Made-up stop rows with a spread of hours, violation types and model years.
     rows = [(start + i, f"c{i % 3}", f"{(start + i) % 24:02d}:10:00",
              ["Citation", "Warning", "Other"][i % 3], str(1960 + (i * 7) % 58),
              "02 - Car", "WHITE", "M")
@@ -100,7 +102,7 @@ def test_running_counts_survive_restart(spark, scratch):
     second.write.parquet(os.path.join(source, "part-2"))
     counts.start_day_part_counts(spark, source, first.schema, result,
                                  checkpoint).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(result).collect())
+    got = sorted(tuple(r) for r in counts.read_counts(spark, result).collect())
     want = sorted(tuple(r) for r in counts.day_part_counts(first.unionByName(second)).collect())
     assert got == want
     assert sum(r[2] for r in got) == 65
