@@ -58,13 +58,14 @@ def record_fields(spark: SparkSession, folder: str) -> DataFrame:
                        .otherwise(F.col("fields")).alias("fields"))
 
 
-def parsed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop records parsed from the export lines (not written anywhere)."""
-    return parse.parse_records(read_stop_lines(spark, folder))
+def parsed_records(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Stop records parsed from the export lines (not written anywhere); with ``strict``, a
+    line too short to hold its trailer fails the job instead of being dropped."""
+    return parse.parse_records(read_stop_lines(spark, folder), strict=strict)
 
 
 def ingest_stop_lines(spark: SparkSession, folder: str,
-                      records_path: str | None = None) -> DataFrame:
+                      records_path: str | None = None, strict: bool = False) -> DataFrame:
     """Parse the export lines into the records table and return the written table.
 
     A run writes a new table and never replaces one (the default path is new for every run),
@@ -73,7 +74,7 @@ def ingest_stop_lines(spark: SparkSession, folder: str,
     stopped run.
     """
     path = records_path or work_path(spark, "records")
-    return write_table(parsed_records(spark, folder), path)
+    return write_table(parsed_records(spark, folder, strict), path)
 
 
 def rejected_lines(spark: SparkSession, folder: str,

@@ -196,3 +196,13 @@ def test_strict_parse_fails_on_a_short_line(spark, edge_lines):
     clean = edge_lines.where("length(line) >= 4")
     assert parse.parse_records(clean, strict=True).count() == \
         parse.parse_records(clean).count()
+
+
+def test_strict_ingest_fails_on_the_short_lines_of_the_table(spark, sf0001):
+    from pyspark.errors import PySparkException
+    from incident_analytics.plans import line_jobs
+    short = line_jobs.line_quality_report(spark, sf0001).where("outcome = 'short'").count()
+    if short:
+        with pytest.raises(PySparkException):
+            line_jobs.parsed_records(spark, sf0001, strict=True).collect()
+    assert line_jobs.parsed_records(spark, sf0001).count() > 0
