@@ -15,6 +15,7 @@ next to the records so that later batches and restarts use the same header.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,23 +46,32 @@ def _stored_header(spark: SparkSession, header_path: str) -> str | None:
 
 def ingest_batch(batch: DataFrame, batch_id: int, records_path: str, header_path: str,
                  quarantine_path: str | None = None) -> None:
-    """Parse one micro-batch of tagged lines and write its records (and rejected lines)."""
+    """Parse one micro-batch of tagged lines and write its records (and rejected lines).
+
+    The numbered lines feed the header lookup and one or two outputs, so they are cached for
+    the batch (a micro-batch holds at most ``max_files`` files) and released at the end.
+    """
     spark = batch.sparkSession
-    lines = number_tagged_lines(batch)
-    header = _stored_header(spark, header_path)
-    if header is None:
-        found = lines.agg(parse.header_aggregate().alias("header")).take(1)
-        header = found[0]["header"] if found else None
-        if header is not None:
-            write_attempt(spark.createDataFrame([(header,)], "header string"), header_path)
-    # Without a header yet (a batch with no first line), no line counts as a header; the
-    # batch's lines are still parsed and written.
-    header_value = F.lit(header) if header is not None else F.lit(None).cast("string")
-    folder = f"{BATCH_COLUMN}={batch_id}"
-    write_attempt(parse.parse_records(lines, header=header_value), f"{records_path}/{folder}")
-    if quarantine_path:
-        write_attempt(parse.rejected_lines(lines, header=header_value),
-                      f"{quarantine_path}/{folder}")
+    lines = number_tagged_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        header = _stored_header(spark, header_path)
+        if header is None:
+            found = lines.agg(parse.header_aggregate().alias("header")).take(1)
+            header = found[0]["header"] if found else None
+            if header is not None:
+                write_attempt(spark.createDataFrame([(header,)], "header string"),
+                              header_path)
+        # Without a header yet (a batch with no first line), no line counts as a header;
+        # the batch's lines are still parsed and written.
+        header_value = F.lit(header) if header is not None else F.lit(None).cast("string")
+        folder = f"{BATCH_COLUMN}={batch_id}"
+        write_attempt(parse.parse_records(lines, header=header_value),
+                      f"{records_path}/{folder}")
+        if quarantine_path:
+            write_attempt(parse.rejected_lines(lines, header=header_value),
+                          f"{quarantine_path}/{folder}")
+    finally:
+        lines.unpersist()
 
 
 def start_export_ingest(spark: SparkSession, landing: str, records_path: str,
