@@ -145,7 +145,7 @@ def _keep_columns(examples_df: DataFrame, keep: Sequence[str] | None) -> tuple[s
         c for c in examples_df.columns if c not in ("label", "features"))
 
 
-def forest_report(examples_df: DataFrame, task: Task,
+def forest_report(examples_df: DataFrame,
                   split_keys: Sequence[str] = ("stop_id",), with_nodes: bool = True,
                   train_fraction: float = schema.TRAIN_FRACTION,
                   seed: int = schema.FOREST_SEED) -> DataFrame:
@@ -167,7 +167,7 @@ def forest_report(examples_df: DataFrame, task: Task,
     return examples_df.sparkSession.createDataFrame([tuple(row)], report.schema)
 
 
-def train_and_test(examples_df: DataFrame, task: Task,
+def train_and_test(examples_df: DataFrame,
                    split_keys: Sequence[str] = ("stop_id",),
                    keep: Sequence[str] | None = None,
                    train_fraction: float = schema.TRAIN_FRACTION,

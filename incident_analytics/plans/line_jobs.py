@@ -108,7 +108,7 @@ def stop_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def _line_model(spark: SparkSession, folder: str, task: classify.Task) -> DataFrame:
     records = parsed_records(spark, folder)
     examples = classify.examples(records, task, keep=RECORD_KEY)
-    return classify.forest_report(examples, task, split_keys=RECORD_KEY, with_nodes=False)
+    return classify.forest_report(examples, split_keys=RECORD_KEY, with_nodes=False)
 
 
 def injury_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +127,7 @@ def gender_model_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Test records of the raw-line gender model, with label and prediction as names."""
     records = parsed_records(spark, folder)
     examples = classify.examples(records, classify.GENDER, keep=RECORD_KEY)
-    result = classify.train_and_test(examples, classify.GENDER, split_keys=RECORD_KEY)
+    result = classify.train_and_test(examples, split_keys=RECORD_KEY)
     return result.named_predictions()
 
 

@@ -358,17 +358,17 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _forest(spark: SparkSession, folder: str, task: classify.Task) -> classify.ForestResult:
-    return classify.train_and_test(_examples(spark, folder, task), task, ("stop_id",), KEY)
+    return classify.train_and_test(_examples(spark, folder, task), ("stop_id",), KEY)
 
 
 def injury_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Train the injury forest on the training stops; model size and held-out accuracy."""
-    return classify.forest_report(_examples(spark, folder, classify.INJURY), classify.INJURY)
+    return classify.forest_report(_examples(spark, folder, classify.INJURY))
 
 
 def gender_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Train the gender forest on the training stops; model size and held-out accuracy."""
-    return classify.forest_report(_examples(spark, folder, classify.GENDER), classify.GENDER)
+    return classify.forest_report(_examples(spark, folder, classify.GENDER))
 
 
 def injury_predictions(spark: SparkSession, folder: str) -> DataFrame:
