@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -82,3 +84,47 @@ def test_strict_mode_raises_where_the_rule_cannot_read(spark, fn, value):
 def test_strict_mode_keeps_readable_values(spark, fn, value, expected):
     df = spark.createDataFrame([(value,)], "x string")
     assert df.select(fn(F.col("x"), strict=True)).first()[0] == expected
+
+
+def _hour(text):
+    head = text[:2]
+    if len(head) == 2 and (head[0].isascii() and (head[0].isdigit() or head[0] in "+-")) \
+            and head[1].isascii() and head[1].isdigit():
+        return int(head)
+    return None
+
+
+def day_part_rule(text):
+    h = _hour(text) if text is not None else None
+    if h is None:
+        return -1
+    return 0 if 0 <= h <= 5 else 1 if 6 <= h <= 11 else 2 if 12 <= h <= 23 else -1
+
+
+def vehicle_rule(text):
+    if text is None or len(text) < 2:
+        return -1
+    a, b = text[0], text[1]
+    return int(text[:2]) if a in "012" and b.isascii() and b.isdigit() else -1
+
+
+def year_rule(text):
+    if text is not None and len(text) == 4 and all(c in "0123456789" for c in text):
+        return int(text) if 1940 <= int(text) <= 2017 else 2001
+    return 2001
+
+
+_DIRT = st.one_of(st.none(), st.text(alphabet="0123456789+- :X٣\t", max_size=8),
+                  st.sampled_from(["1940", "2017", "2018", " 2008", "19X5", "+200", "-1:00",
+                                   "24:00:00", "07:05:00", "29 - Bus", "30 - Car"]))
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(_DIRT, min_size=1, max_size=25))
+def test_parsing_encoders_match_their_rules(spark, values):
+    got_day = _apply(spark, values, codes.day_part)
+    got_vehicle = _apply(spark, values, codes.vehicle_code)
+    got_year = _apply(spark, values, codes.model_year)
+    assert got_day == [day_part_rule(v) for v in values]
+    assert got_vehicle == [vehicle_rule(v) for v in values]
+    assert got_year == [year_rule(v) for v in values]
