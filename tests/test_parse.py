@@ -206,3 +206,27 @@ def test_strict_ingest_fails_on_the_short_lines_of_the_table(spark, sf0001):
         with pytest.raises(PySparkException):
             line_jobs.parsed_records(spark, sf0001, strict=True).collect()
     assert line_jobs.parsed_records(spark, sf0001).count() > 0
+
+
+def test_parsing_inverts_rendering(spark, sf001):
+    from incident_analytics.sources import read_stops
+    stops = read_stops(spark, sf001)
+    kept = dict(schema.RECORD_POSITIONS)
+    # Dropped positions get a made-up non-empty filler, so no rendered line ends in empty
+    # fields; rows whose kept fields hold the separator cannot round-trip and are left out.
+    fields = [F.coalesce(F.col(name), F.lit("")) if name in kept else F.lit("x")
+              for name in schema.EXPORT_FIELDS]
+    clean = stops.where(~F.concat_ws("", *[F.coalesce(F.col(n), F.lit("")) for n in kept])
+                        .contains(";"))
+    rendered = clean.select(
+        F.lit("r.txt").alias("file_name"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.concat(F.concat_ws(";", *fields), F.lit(",,,,")).alias("line"),
+        *[F.coalesce(F.col(n), F.lit("")).alias(f"want_{n}") for n in kept])
+    rendered = rendered.persist()
+    parsed = parse.parse_records(rendered.select("file_name", "line_no", "line"), header="")
+    joined = parsed.join(rendered, ["file_name", "line_no"])
+    mismatches = joined.where(" OR ".join(f"{n} <> want_{n}" for n in kept)).count()
+    assert parsed.count() == rendered.count() == clean.count() > 0
+    assert mismatches == 0
+    rendered.unpersist()
