@@ -40,3 +40,13 @@ def test_cluster_members_computes_cluster_once(spark, sf0001):
     plan = _plan(stop_jobs.cluster_members(spark, sf0001))
     assert "Generate inline" in plan
     assert "Filter" not in plan.split("Generate inline")[1].split("FileScan")[0]
+
+
+@pytest.mark.parametrize("job", [stop_jobs.index_dictionaries, stop_jobs.sorted_codes,
+                                 stop_jobs.sorted_lookup])
+def test_single_partition_steps_only_see_per_slice_totals(spark, sf0001, job):
+    lines = [line for line in _plan(job(spark, sf0001)).splitlines() if line.strip()]
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            below = lines[i + 1]
+            assert "HashAggregate" in below and "_slice" in below, below
