@@ -123,6 +123,13 @@ def gender_model(spark: SparkSession, folder: str) -> DataFrame:
     return _line_model(spark, folder, classify.GENDER)
 
 
+def injury_model_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Test records of the raw-line injury model, with label and prediction (0.0 or 1.0)."""
+    records = parsed_records(spark, folder)
+    examples = classify.examples(records, classify.INJURY, keep=RECORD_KEY)
+    return classify.train_and_test(examples, split_keys=RECORD_KEY).predictions()
+
+
 def gender_model_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Test records of the raw-line gender model, with label and prediction as names."""
     records = parsed_records(spark, folder)

@@ -213,3 +213,11 @@ def test_cluster_flag_rates_add_up(spark, sf001):
                                               for f in schema.FLAG_COLUMNS]).first()
     for f in schema.FLAG_COLUMNS:
         assert sum(r["yes_rows"] for r in rates if r["flag"] == f) == flags[f]
+
+
+def test_line_model_predictions_match_the_report(spark, sf001):
+    report = line_jobs.injury_model(spark, sf001).first()
+    preds = line_jobs.injury_model_predictions(spark, sf001)
+    assert preds.count() == report["test_rows"]
+    hits = preds.where("label = prediction").count()
+    assert abs(100.0 * hits / report["test_rows"] - report["accuracy"]) < 1e-9
