@@ -12,6 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from incident_analytics.operators.rows import where_computed
+
 WINDOW_WORDS = 8
 SPACES = r"\x20\x09-\x0D"
 
@@ -94,7 +96,7 @@ def passes(policy: str = "strict") -> Column:
 
 def good_documents(docs: DataFrame, policy: str = "strict", text: str = "text") -> DataFrame:
     """The documents that pass a policy, with their own columns."""
-    return rule_ledger(docs, text).where(passes(policy)).select("record.*")
+    return where_computed(rule_ledger(docs, text), passes(policy)).select("record.*")
 
 
 def rule_ablation(ledger: DataFrame, policy: str = "strict") -> DataFrame:
