@@ -6,8 +6,8 @@ order puts shingles that many documents hold last, so shared passages don't make
 
 Texts with equal sets are one node, and nodes with the same prefix and size are one group.
 Only shingles that two groups share, or a group of several nodes holds, go on. Instead of all
-pairs behind a shingle, each round compares its nodes with one pivot: nodes that are already in
-one component need no further comparison. What stays apart after these rounds is compared in
+pairs behind a shingle, each round compares its nodes with a few pivots: nodes that are already
+in one component need no further comparison. What stays apart after these rounds is compared in
 full, so no link between components is lost.
 """
 
@@ -30,9 +30,12 @@ from incident_analytics.sources import write_table
 SHINGLE_WORDS = 5
 THRESHOLD = 75  # per cent
 PIVOT_ROUNDS = 2
+#: Nodes of a shingle that each round compares with all others.
+PIVOTS = 16
 #: Shingles that the order puts last at most; which ones are chosen never changes the result.
 COMMON_SHINGLES = 1_000_000
-COMMON_IN_BATCH = 4
+#: Documents that hold a shingle from which it counts as common.
+COMMON_FROM = 4
 #: Bits of the filter that drops shingles and texts without a partner early.
 FILTER_BITS = 26
 
@@ -67,21 +70,18 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def _common_shingles(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that many documents of a batch hold, sorted, and their counts."""
+    """Shingles that many documents hold among their first ones by hash, and their counts."""
     frame = docs.select(docs[f"`{text}`"].alias("text"))
+    none = np.zeros(0, np.int64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(x) for x in column_bytes(batch.column(0))]
-            found, counts = np.unique(np.concatenate(sets or [np.zeros(0, np.int64)]),
-                                      return_counts=True)
-            often = counts >= COMMON_IN_BATCH
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found[often]), pa.array(counts[often].astype(np.int64))],
-                ["shingle", "count"])
+            found = [_prefix(shingle_set(x), none, none) for x in column_bytes(batch.column(0))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([none, *found]))],
+                                             ["shingle"])
 
-    rows = (frame.mapInArrow(count, "shingle bigint, count bigint").groupBy("shingle")
-            .agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "shingle")
+    rows = (frame.mapInArrow(prefixes, "shingle bigint").groupBy("shingle").count()
+            .where(F.col("count") >= COMMON_FROM).orderBy(F.desc("count"), "shingle")
             .limit(COMMON_SHINGLES).toArrow())
     shingles, counts = (rows.column(i).to_numpy() for i in (0, 1))
     order = np.argsort(shingles)
@@ -119,12 +119,13 @@ def _in_filter(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _shared_prefixes(nodes: DataFrame) -> DataFrame:
-    """Rows (``shingle``, ``node``, ``size``, ``place``) of shingles that can link two nodes."""
+    """Rows (``shingle``, ``node``, ``size``, ``place``) of shingles that can link two nodes.
+
+    Shingles of one document alone are dropped by a bit filter; a few may slip through it.
+    """
     spark = nodes.sparkSession
-    rows = nodes.select("node", "size", "kin", F.explode("prefix").alias("shingle"))
-    shared = write_table(
-        rows.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-        .where("low != high").select("shingle"), work_path(spark, "shared"))
+    shared = (nodes.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count()
+              .where("count > 1").select("shingle"))
     words = spark.sparkContext.broadcast(_filter_words(shared, "shingle"))
     frame = nodes.select("node", "size", "prefix")
 
@@ -142,29 +143,32 @@ def _shared_prefixes(nodes: DataFrame) -> DataFrame:
                  batch.column("size").take(rows), pa.array(place[found].astype(np.int64))],
                 ["shingle", "node", "size", "place"])
 
-    likely = frame.mapInArrow(keep, "shingle bigint, node bigint, size bigint, place bigint")
-    return write_table(likely.join(shared, "shingle").distinct(), work_path(spark, "prefixes"))
+    return write_table(
+        frame.mapInArrow(keep, "shingle bigint, node bigint, size bigint, place bigint"),
+        work_path(spark, "prefixes"))
 
 
-def _node_sets(docs: DataFrame, text: str, nodes: DataFrame) -> DataFrame:
-    """The whole shingle sets of the nodes, as ``node`` and ``shingles`` (sorted)."""
+def _node_sets(docs: DataFrame, text: str, pairs: DataFrame) -> DataFrame:
+    """The whole shingle sets of the nodes in ``pairs``, as ``node`` and ``shingles``."""
     spark = docs.sparkSession
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
     words = spark.sparkContext.broadcast(_filter_words(nodes, "node"))
     frame = docs.select(docs[f"`{text}`"].alias("text"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(x) for x in column_bytes(batch.column(0))]
-            names = np.array([set_id(x) for x in sets], np.int64)
-            found = {int(names[i]): sets[i].tobytes()
-                     for i in np.flatnonzero(_in_filter(words.value, names))}
+            found = {}
+            for value in column_bytes(batch.column(0)):
+                shingles = shingle_set(value)
+                name = set_id(shingles)
+                if _in_filter(words.value, np.int64(name)):
+                    found[name] = shingles.tobytes()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())],
                 ["node", "shingles"])
 
-    found = frame.mapInArrow(collect, "node bigint, shingles binary").join(nodes, "node")
-    return write_table(found.groupBy("node").agg(F.first("shingles").alias("shingles")),
-                       work_path(spark, "sets"))
+    return (frame.mapInArrow(collect, "node bigint, shingles binary")
+            .dropDuplicates(["node"]))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -209,7 +213,7 @@ def _can_link(one: str, two: str):
             >= {THRESHOLD} * ({one}.size + {two}.size)""")
 
 
-def _links(prefixes: DataFrame, sets: DataFrame) -> DataFrame | None:
+def _links(prefixes: DataFrame, docs: DataFrame, text: str) -> DataFrame | None:
     """Links that connect all nodes which any chain of links connects."""
     spark, links, tried = prefixes.sparkSession, None, None
     for turn in range(PIVOT_ROUNDS + 1):
@@ -217,10 +221,10 @@ def _links(prefixes: DataFrame, sets: DataFrame) -> DataFrame | None:
         if rows.isEmpty():
             break
         if turn < PIVOT_ROUNDS:
-            other = rows.groupBy("shingle").agg(F.min_by(
-                F.struct("node", "component", "size", "place"),
-                F.struct(F.xxhash64("component", F.lit(turn)), "node")).alias("p")).select(
-                "shingle", "p.*")
+            chance = F.xxhash64("node", F.lit(turn))
+            other = rows.groupBy("shingle", F.pmod(chance, F.lit(PIVOTS)).alias("slot")).agg(
+                F.min_by(F.struct("node", "component", "size", "place"), chance).alias("p")
+            ).select("shingle", "p.*")
         else:
             other = rows
         pairs = (rows.alias("x").join(other.alias("y"), "shingle")
@@ -232,6 +236,7 @@ def _links(prefixes: DataFrame, sets: DataFrame) -> DataFrame | None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = write_table(pairs, work_path(spark, "pairs"))
         tried = pairs if tried is None else tried.unionByName(pairs)
+        sets = write_table(_node_sets(docs, text, pairs), work_path(spark, "sets"))
         found = _linked(pairs, sets)
         links = found if links is None else links.unionByName(found)
     return links
@@ -256,18 +261,16 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         return struct_array(
             size=pa.array([len(x) for x in sets], pa.int64()),
             node=pa.array([set_id(x) for x in sets], pa.int64()),
-            kin=pa.array([set_id(np.append(x, len(s))) for x, s in zip(prefixes, sets)],
-                         pa.int64()),
             prefix=pa.array(prefixes, pa.list_(pa.int64())))
 
     named = write_table(
         annotate(docs, text, compute,
-                 "struct<size:bigint,node:bigint,kin:bigint,prefix:array<bigint>>",
+                 "struct<size:bigint,node:bigint,prefix:array<bigint>>",
                  [key] if keep is None else keep)
         .select("record", "result.*"), work_path(spark, "shingles"))
     full = named.where("size > 0")
     prefixes = _shared_prefixes(full)
-    links = _links(prefixes, _node_sets(docs, text, prefixes.select("node").distinct()))
+    links = _links(prefixes, docs, text)
     rows = named.select("record", "size", "node", F.col(f"record.`{key}`").alias("_key"))
     if links is None:
         rows = rows.withColumn("component", F.col("node"))
