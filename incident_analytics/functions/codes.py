@@ -43,6 +43,12 @@ def _leading_int(x: Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(x, pattern, 0), F.lit("")).try_cast("int")
 
 
+def _hour_texts(low: int, high: int) -> list[str]:
+    """The two-character texts that read as an hour from ``low`` to ``high``."""
+    return ([f"{hour:02d}" for hour in range(low, high + 1)]
+            + [f"+{hour}" for hour in range(low, min(high, 9) + 1)] + ["-0"] * (low == 0))
+
+
 def day_part(c: ColumnOrName, evening_code: int = schema.EVENING_CODE,
              strict: bool = False) -> Column:
     """Part of day from a ``HH:MM:SS`` time: hours 0-5 give 0, 6-11 give 1, 12-17 give 2,
@@ -52,14 +58,14 @@ def day_part(c: ColumnOrName, evening_code: int = schema.EVENING_CODE,
     hour -1, hence -1). ``7:05:00``, ``' 7:05'``, ``''`` and NULL give -1.
     """
     x = _col(c)
-    hour = _leading_int(x, r"^[0-9+-][0-9]")
-    code = (F.when(hour.between(0, 5), F.lit(schema.NIGHT_CODE))
-            .when(hour.between(6, 11), F.lit(schema.MORNING_CODE))
-            .when(hour.between(12, 17), F.lit(schema.AFTERNOON_CODE))
-            .when(hour.between(18, 23), F.lit(evening_code))
+    start = F.substring(x, 1, 2)
+    code = (F.when(start.isin(_hour_texts(0, 5)), F.lit(schema.NIGHT_CODE))
+            .when(start.isin(_hour_texts(6, 11)), F.lit(schema.MORNING_CODE))
+            .when(start.isin(_hour_texts(12, 17)), F.lit(schema.AFTERNOON_CODE))
+            .when(start.isin(_hour_texts(18, 23)), F.lit(evening_code))
             .otherwise(F.lit(schema.UNKNOWN_CODE)))
     if strict:
-        return F.when(x.isNotNull() & hour.isNull(),
+        return F.when(x.isNotNull() & ~x.rlike(r"^[0-9+-][0-9]"),
                       F.raise_error(F.concat(F.lit("unreadable stop time: "), x))
                       ).otherwise(code)
     return code

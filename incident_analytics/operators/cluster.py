@@ -22,6 +22,11 @@ from incident_analytics.operators.features import feature_vector
 from incident_analytics.operators.rows import where_computed
 
 
+#: Seeded starts of a fit, and partitions of the distinct vectors that it runs on.
+STARTS = 4
+SLICES = 16
+
+
 @dataclass(frozen=True)
 class Clustering:
     """Fitted centres, numbered by ascending value of ``order_feature``."""
@@ -39,9 +44,14 @@ class Clustering:
 
 def distinct_vectors(encoded: DataFrame, features: Sequence[str] = schema.BASE_FEATURES,
                      weight: str = "weight") -> DataFrame:
-    """Each distinct combination of ``features`` with its row count as a double weight."""
+    """Each distinct combination of ``features`` with its row count as a double weight.
+
+    Rows are dealt by their vector into ``SLICES`` partitions and sorted there, so the layout is
+    the same for any number of input files and shuffle partitions.
+    """
     return (encoded.groupBy(*features)
-            .agg(F.count(F.lit(1)).cast("double").alias(weight)))
+            .agg(F.count(F.lit(1)).cast("double").alias(weight))
+            .repartition(SLICES, *features).sortWithinPartitions(*features))
 
 
 def fit_weighted(weighted: DataFrame, features: Sequence[str] = schema.BASE_FEATURES,
@@ -52,12 +62,23 @@ def fit_weighted(weighted: DataFrame, features: Sequence[str] = schema.BASE_FEAT
 
     ``tol`` is small so that the iterations run until the centres stop moving or
     ``max_iter`` is reached. The caller caches ``weighted`` for the iterations.
+
+    The best of ``STARTS`` seeded starts is kept. Starts sample rows by partition and place,
+    so ``weighted`` should come from ``distinct_vectors``, whose layout depends on nothing but
+    the vectors. With no more than ``k`` distinct vectors, they are the centres themselves.
     """
     features = tuple(features)
-    vectors = weighted.select(feature_vector(features).alias("features"), weight)
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, weightCol=weight,
-                   featuresCol="features", predictionCol="cluster").fit(vectors)
     pos = features.index(order_feature)
+    few = weighted.select(*features).limit(k + 1).collect()
+    if len(few) <= k:
+        centers = sorted((tuple(float(v) for v in row) for row in few),
+                         key=lambda c: (c[pos], c))
+        return Clustering(features, tuple(centers), order_feature, 0, 0.0)
+    vectors = weighted.select(feature_vector(features).alias("features"), weight)
+    models = [KMeans(k=k, maxIter=max_iter, seed=seed + start, tol=tol, weightCol=weight,
+                     featuresCol="features", predictionCol="cluster").fit(vectors)
+              for start in range(STARTS)]
+    model = min(models, key=lambda m: m.summary.trainingCost)
     centers = sorted((tuple(float(v) for v in c) for c in model.clusterCenters()),
                      key=lambda c: (c[pos], c))
     summary = model.summary
@@ -97,7 +118,7 @@ def fit_and_size(encoded: DataFrame, features: Sequence[str] = schema.BASE_FEATU
                   .agg(F.sum("weight").alias("rows")).collect()}
     finally:
         weighted.unpersist()
-    rows = [(c, totals.get(c, 0)) for c in range(fitted.k)]
+    rows = [(c, totals.get(c, 0)) for c in range(k)]
     return fitted, encoded.sparkSession.createDataFrame(rows, "cluster int, rows bigint")
 
 

@@ -30,20 +30,22 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: ``rows``, ``null_rows``, ``blank_rows`` (empty or only spaces) and
     ``distinct_values`` (distinct non-NULL values, compared exactly).
 
-    Values are first counted per ``(column, value)``; the per-column figures are sums over
+    Values are first counted per column and SHA-256 digest, so no text is shuffled; the per-column figures are sums over
     those counts. Every column gets a row, even for an empty table.
     """
     spark = df.sparkSession
-    counted = (_pairs(df, columns).groupBy("column", "value")
-               .agg(F.count(F.lit(1)).alias("n")))
+    counted = (_pairs(df, columns)
+               .select("column", F.sha2("value", 256).alias("digest"),
+                       (F.trim("value") == F.lit("")).alias("blank"))
+               .groupBy("column", "digest", "blank").agg(F.count(F.lit(1)).alias("n")))
     # One row per requested column: its size is fixed by the column list, so it is broadcast.
     names = F.broadcast(spark.createDataFrame([(c,) for c in columns], "column string"))
-    value = F.col("value")
+    digest = F.col("digest")
     per_column = counted.groupBy("column").agg(
         F.sum("n").alias("rows"),
-        F.sum(F.when(value.isNull(), F.col("n"))).alias("null_rows"),
-        F.sum(F.when(F.trim(value) == F.lit(""), F.col("n"))).alias("blank_rows"),
-        F.count(value).alias("distinct_values"))
+        F.sum(F.when(digest.isNull(), F.col("n"))).alias("null_rows"),
+        F.sum(F.when(F.col("blank"), F.col("n"))).alias("blank_rows"),
+        F.count(digest).alias("distinct_values"))
     zero = F.lit(0).cast("bigint")
     return names.join(per_column, "column", "left").select(
         "column", *[F.coalesce(F.col(c), zero).cast("bigint").alias(c)

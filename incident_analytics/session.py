@@ -29,13 +29,12 @@ RECOMMENDED_CONF: dict[str, str] = {
 def scale_conf(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Settings sized for an input of ``input_bytes`` on ``cores`` executor cores.
 
-    Shuffles start with one partition per ``partition_bytes`` of input, at least two and at
-    most four per core (a shuffle's block count grows with map tasks times partitions), and
-    adaptive execution merges small ones at run time; scans split files at the same size.
+    Shuffles start with one partition per ``partition_bytes`` of input, at least two
+    per core, and adaptive execution merges small ones at run time; scans split files at the same size.
     Dictionary ranking uses the shuffle partition count for its range slices, so its
     per-slice table grows with this number, not with the data.
     """
-    partitions = max(2 * cores, min(-(-input_bytes // partition_bytes), 4 * cores))
+    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
     return {
         **RECOMMENDED_CONF,
         "spark.sql.shuffle.partitions": str(partitions),

@@ -6,18 +6,16 @@ is tagged with its block's start offset and a row id that is consecutive within
 small table of per-block line counts gives each block's first line number.
 
 That table has one row per input split, so its size is the input size over the split size.
-It is checkpointed and counted; it is broadcast to the line scan only when the count is
-under a bound derived from the broadcast threshold, and joined by a shuffle otherwise.
+It is written as a table and read back, so Spark knows its size when it chooses the join.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from incident_analytics.session import checkpoint_dir
+from incident_analytics.session import work_path
+from incident_analytics.sources.tables import write_table
 
 
 def read_export_files(spark: SparkSession, path: str, *, path_glob: str | None = None,
@@ -33,28 +31,6 @@ def read_export_files(spark: SparkSession, path: str, *, path_glob: str | None =
     return number_lines(reader.load(path))
 
 
-# Bytes assumed per row of the block table: a file path and three longs.
-_BLOCK_ROW_BYTES = 512
-
-
-_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
-          "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
-
-
-def _size_in_bytes(text: str) -> int:
-    """A Spark size setting such as ``10485760b`` or ``10MB`` in bytes; -1 when disabled."""
-    match = re.fullmatch(r"(-?\d+)\s*([a-z]*)", text.strip().lower())
-    if not match or match.group(2) not in _UNITS:
-        return -1
-    return int(match.group(1)) * _UNITS[match.group(2)]
-
-
-def _broadcast_rows(spark: SparkSession) -> int:
-    """Most block-table rows that fit under the session's broadcast threshold."""
-    threshold = _size_in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB"))
-    return max(0, threshold) // _BLOCK_ROW_BYTES
-
-
 def tag_lines(raw: DataFrame) -> DataFrame:
     """Text-file rows (column ``value``) with their file path, base name and block start.
 
@@ -86,10 +62,7 @@ def number_tagged_lines(tagged: DataFrame) -> DataFrame:
     blocks = blocks.withColumn(
         "_first_line", F.coalesce(F.sum("_lines").over(before), F.lit(0)) + F.lit(1))
     blocks = blocks.select("_path", "_block", "_first_row", "_first_line")
-    checkpoint_dir(tagged.sparkSession)
-    blocks = blocks.checkpoint()
-    if blocks.count() <= _broadcast_rows(tagged.sparkSession):
-        blocks = F.broadcast(blocks)
+    blocks = write_table(blocks, work_path(tagged.sparkSession, "line-blocks"))
     return (tagged.join(blocks, ["_path", "_block"])
             .select("file_name",
                     (F.col("_first_line") + F.col("_row") - F.col("_first_row"))

@@ -1,6 +1,6 @@
 """Ingest export text files as they arrive, into the records table, exactly once.
 
-A file stream picks up new export files (``max_files`` per micro-batch; a file is never split
+A file stream picks up new export files (all that wait, or ``max_files`` per micro-batch; a file is never split
 across micro-batches). Each micro-batch is handled as a static DataFrame: lines are numbered
 within their file, parsed by the batch rules and written as a new attempt in a folder named
 after the batch id (see ``sources.attempts``). The stream's checkpoint records which files each
@@ -28,11 +28,13 @@ from incident_analytics.sources.export_text import number_tagged_lines, tag_line
 BATCH_COLUMN = "batch_id"
 
 
-def export_line_stream(spark: SparkSession, landing: str, max_files: int = 1,
+def export_line_stream(spark: SparkSession, landing: str, max_files: int | None = None,
                        path_glob: str | None = None) -> DataFrame:
     """Streaming DataFrame of the lines of text files arriving in ``landing``, tagged with
     their file and block."""
-    reader = (spark.readStream.format("text").option("maxFilesPerTrigger", max_files))
+    reader = spark.readStream.format("text")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     return tag_lines(reader.load(landing))
@@ -49,7 +51,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, records_path: str, header_path
     """Parse one micro-batch of tagged lines and write its records (and rejected lines).
 
     The numbered lines feed the header lookup and one or two outputs, so they are cached for
-    the batch (a micro-batch holds at most ``max_files`` files) and released at the end.
+    the batch (all files that wait, unless ``max_files`` is set) and released at the end.
     """
     spark = batch.sparkSession
     lines = number_tagged_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -76,7 +78,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, records_path: str, header_path
 
 def start_export_ingest(spark: SparkSession, landing: str, records_path: str,
                         checkpoint: str, header_path: str | None = None,
-                        quarantine_path: str | None = None, max_files: int = 1,
+                        quarantine_path: str | None = None, max_files: int | None = None,
                         available_now: bool = True,
                         processing_time: str | None = None) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it processes the files present and

@@ -62,7 +62,7 @@ def score_rows(rows: DataFrame, fitted: cluster.Clustering,
 
 def start_cluster_scoring(spark: SparkSession, source: str, row_schema: StructType | str,
                           fitted: cluster.Clustering, output_path: str, checkpoint: str,
-                          max_files: int = 1, available_now: bool = True,
+                          max_files: int | None = None, available_now: bool = True,
                           processing_time: str | None = None) -> StreamingQuery:
     """Start scoring stop rows arriving under ``source`` into the Parquet table at
     ``output_path``."""

@@ -9,9 +9,9 @@ from incident_analytics.__main__ import jobs, main
 from incident_analytics.plans import line_jobs, stop_jobs
 
 
-def test_scale_conf_bounds_the_partition_count():
+def test_scale_conf_sizes_the_partition_count():
     big = session.scale_conf(100 * 2 ** 40, cores=8000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 4 * 8000
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2 ** 40 // (256 << 20)
     small = session.scale_conf(10 ** 6, cores=8)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert big["spark.sql.adaptive.enabled"] == "true"

@@ -147,7 +147,8 @@ def test_ingest_survives_a_crash_after_writing_a_batch(spark, scratch):
             raise RuntimeError("made-up failure after the batch was written")
 
     def run():
-        return (ingest.export_line_stream(spark, landing).writeStream.foreachBatch(flaky)
+        return (ingest.export_line_stream(spark, landing, max_files=1)
+                .writeStream.foreachBatch(flaky)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
     query = run()
