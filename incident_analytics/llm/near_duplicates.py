@@ -36,6 +36,9 @@ PIVOTS = 16
 COMMON_SHINGLES = 1_000_000
 #: Documents that hold a shingle from which it counts as common.
 COMMON_FROM = 4
+#: Times that shingles are counted before their order is fixed, and prefixes' lengths counted.
+COUNT_PASSES = 2
+COUNT_REACH = 2
 #: Bits of the filter that drops shingles and texts without a partner early.
 FILTER_BITS = 26
 
@@ -70,28 +73,49 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def _common_shingles(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that many documents hold among their first ones by hash, and their counts."""
-    frame = docs.select(docs[f"`{text}`"].alias("text"))
-    none = np.zeros(0, np.int64)
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_prefix(shingle_set(x), none, none) for x in column_bytes(batch.column(0))]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([none, *found]))],
-                                             ["shingle"])
-
-    rows = (frame.mapInArrow(prefixes, "shingle bigint").groupBy("shingle").count()
-            .where(F.col("count") >= COMMON_FROM).orderBy(F.desc("count"), "shingle")
-            .limit(COMMON_SHINGLES).toArrow())
-    shingles, counts = (rows.column(i).to_numpy() for i in (0, 1))
-    order = np.argsort(shingles)
-    return shingles[order], counts[order]
+    """Shingles that many documents hold near the front of their order, and their counts.
 
-
-def _prefix(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The first shingles in the common order: rare ones by hash, then common ones by count."""
+    Common shingles leave the prefixes to others, which can be common too. So twice a prefix is
+    counted, and again in the order that the first counts give.
+    """
+    frame = docs.select(docs[f"`{text}`"].alias("text"))
+    common = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for _ in range(COUNT_PASSES):
+        known = docs.sparkSession.sparkContext.broadcast(common)
+
+        def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [_prefix(shingle_set(x), *known.value, COUNT_REACH)
+                         for x in column_bytes(batch.column(0))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([known.value[0][:0], *found]))], ["shingle"])
+
+        rows = (frame.mapInArrow(prefixes, "shingle bigint").groupBy("shingle").count()
+                .where(F.col("count") >= COMMON_FROM).orderBy(F.desc("count"), "shingle")
+                .limit(COMMON_SHINGLES).toArrow())
+        common = _most_counted(*(np.concatenate([old, rows.column(i).to_numpy()])
+                                 for i, old in enumerate(common)))
+    return common
+
+
+def _most_counted(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each shingle with its highest count, in order; at most ``COMMON_SHINGLES`` of them."""
+    order = np.lexsort((-counts, shingles))
+    shingles, counts = shingles[order], counts[order]
+    first = np.append(True, shingles[1:] != shingles[:-1])[:len(shingles)]
+    shingles, counts = shingles[first], counts[first]
+    kept = np.sort(np.lexsort((shingles, -counts))[:COMMON_SHINGLES])
+    return shingles[kept], counts[kept]
+
+
+def _prefix(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray,
+            reach: int = 1) -> np.ndarray:
+    """The first shingles in the common order: rare ones by hash, then common ones by count.
+
+    They are as many as linked sets need, ``reach`` times.
+    """
     n = len(shingles)
-    length = n - -(-THRESHOLD * n // 100) + 1 if n else 0
+    length = reach * (n - -(-THRESHOLD * n // 100) + 1) if n else 0
     if not len(common) or not n:
         return shingles[:length]
     at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
