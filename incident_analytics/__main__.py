@@ -15,6 +15,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from incident_analytics.plans import line_jobs, stop_jobs
+from incident_analytics.sources.export_text import import_export_files
 
 
 def jobs() -> dict[str, object]:
@@ -34,9 +35,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(known))
     parser.add_argument("folder")
     parser.add_argument("output")
+    parser.add_argument("--text", action="store_true",
+                        help="FOLDER holds raw export text files; for jobs over export lines")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"incident-analytics-{args.job}").getOrCreate()
-    known[args.job](spark, args.folder).write.parquet(args.output)
+    folder = import_export_files(spark, args.folder) if args.text else args.folder
+    known[args.job](spark, folder).write.parquet(args.output)
 
 
 if __name__ == "__main__":

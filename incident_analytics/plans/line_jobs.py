@@ -16,6 +16,7 @@ from incident_analytics import schema
 from incident_analytics.functions.text import drop_field, trim_suffix
 from incident_analytics.operators import classify, cluster, dictionary, encode, parse
 from incident_analytics.session import work_path
+from incident_analytics.sources.attempts import read_committed, write_attempt
 from incident_analytics.sources.tables import read_stop_lines, write_table
 
 RECORD_KEY = ("file_name", "line_no")
@@ -68,13 +69,17 @@ def ingest_stop_lines(spark: SparkSession, folder: str,
                       records_path: str | None = None, strict: bool = False) -> DataFrame:
     """Parse the export lines into the records table and return the written table.
 
-    A run writes a new table and never replaces one (the default path is new for every run),
-    so each run's table holds every kept line exactly once, and a run restarted after a
-    failure writes a complete new table: the file commit protocol publishes nothing from the
-    stopped run.
+    ``records_path`` (new for every run by default) holds the records of one export, to be
+    read with ``read_committed``. A run restarted there after a stop ignores what the stopped
+    run left and writes all records; once they are complete, a further run returns them as
+    they are. So the table holds every kept line exactly once, and nothing is replaced.
     """
     path = records_path or work_path(spark, "records")
-    return write_table(parsed_records(spark, folder, strict), path)
+    written = read_committed(spark, path)
+    if written is None:
+        write_attempt(parsed_records(spark, folder, strict), path)
+        written = read_committed(spark, path)
+    return written
 
 
 def rejected_lines(spark: SparkSession, folder: str,
@@ -105,22 +110,28 @@ def stop_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return cluster.centers_table(encoded, fitted)
 
 
-def _line_model(spark: SparkSession, folder: str, task: classify.Task) -> DataFrame:
-    records = parsed_records(spark, folder)
-    examples = classify.examples(records, task, keep=RECORD_KEY)
-    return classify.forest_report(examples, split_keys=RECORD_KEY, with_nodes=False)
-
-
 def injury_model(spark: SparkSession, folder: str) -> DataFrame:
     """From raw lines: train a 3-tree forest predicting personal injury on about 70% of the
     records and report its accuracy on the other 30%."""
-    return _line_model(spark, folder, classify.INJURY)
+    examples = classify.examples(parsed_records(spark, folder), classify.INJURY, keep=RECORD_KEY)
+    return classify.forest_report(examples, split_keys=RECORD_KEY, with_nodes=False)
 
 
-def gender_model(spark: SparkSession, folder: str) -> DataFrame:
+def gender_model(spark: SparkSession, folder: str,
+                 predictions_path: str | None = None) -> DataFrame:
     """From raw lines: train a 3-tree forest predicting the driver's gender on about 70% of
-    the records and report its accuracy on the other 30%."""
-    return _line_model(spark, folder, classify.GENDER)
+    the records and report its accuracy on the other 30%.
+
+    The same forest's test records, with label and prediction as names, are written to
+    ``predictions_path`` (new for every run by default).
+    """
+    examples = classify.examples(parsed_records(spark, folder), classify.GENDER, keep=RECORD_KEY)
+    result = classify.train_and_test(examples, split_keys=RECORD_KEY)
+    # Scored once: the listing and the report both read the written scores.
+    result.scored = write_table(result.scored, work_path(spark, "gender_scores"))
+    write_table(result.named_predictions(),
+                predictions_path or work_path(spark, "gender_predictions"))
+    return result.summary(with_nodes=False)
 
 
 def injury_model_predictions(spark: SparkSession, folder: str) -> DataFrame:

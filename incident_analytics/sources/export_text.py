@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incident_analytics.session import work_path
-from incident_analytics.sources.tables import write_table
+from incident_analytics.sources.tables import STOP_LINES, table_path, write_table
 
 
 def read_export_files(spark: SparkSession, path: str, *, path_glob: str | None = None,
@@ -31,6 +31,18 @@ def read_export_files(spark: SparkSession, path: str, *, path_glob: str | None =
     return number_lines(reader.load(path))
 
 
+def import_export_files(spark: SparkSession, path: str, *, path_glob: str | None = None,
+                        encoding: str = "UTF-8") -> str:
+    """Store the text files under ``path`` as the table of export lines in a new folder.
+
+    Returns that folder. Every job over export lines takes it like any other table folder.
+    """
+    folder = work_path(spark, "export")
+    write_table(read_export_files(spark, path, path_glob=path_glob, encoding=encoding),
+                table_path(folder, STOP_LINES))
+    return folder
+
+
 def tag_lines(raw: DataFrame) -> DataFrame:
     """Text-file rows (column ``value``) with their file path, base name and block start.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,6 +129,22 @@ def test_gender_predictions_are_names(spark, sf001):
     assert names <= {"Female", "Male"}
 
 
+def test_gender_listing_comes_from_the_reported_forest(spark, sf001, scratch):
+    path = os.path.join(scratch, "listing")
+    report = line_jobs.gender_model(spark, sf001, path).first()
+    listing = spark.read.parquet(path)
+    records = line_jobs.parsed_records(spark, sf001)
+    side = classify.split_side(line_jobs.RECORD_KEY)
+    label = F.when(F.col("gender") == "F", "Female").otherwise("Male")
+    tested = records.where(side == "test").select(*line_jobs.RECORD_KEY, label.alias("label"))
+    assert sorted(map(tuple, listing.drop("prediction").collect())) == \
+        sorted(map(tuple, tested.collect()))
+    assert {r[0] for r in listing.select("prediction").distinct().collect()} <= {"Female", "Male"}
+    hits = listing.where("label = prediction").count()
+    assert listing.count() == report["test_rows"]
+    assert abs(100.0 * hits / report["test_rows"] - report["accuracy"]) < 1e-9
+
+
 def test_labels_are_not_features():
     assert "personal_injury" not in classify.INJURY.features
     assert "gender_code" not in classify.GENDER.features

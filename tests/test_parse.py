@@ -176,17 +176,40 @@ def test_strict_errors_are_not_raised_by_default(spark):
     assert df.select(day_part(F.col("t"))).first()[0] == -1
 
 
-def test_ingest_rerun_leaves_each_line_once(spark, sf0001, scratch):
-    from pyspark.errors import PySparkException
+def test_ingest_restarted_at_its_path_leaves_each_line_once(spark, sf0001, scratch):
     from incident_analytics.plans import line_jobs
     path = os.path.join(scratch, "records")
-    first = sorted(map(tuple, line_jobs.ingest_stop_lines(spark, sf0001, path).collect()))
-    # A rerun never replaces an existing table; it writes a new one with the same rows.
-    with pytest.raises(PySparkException):
-        line_jobs.ingest_stop_lines(spark, sf0001, path)
-    again = line_jobs.ingest_stop_lines(spark, sf0001, os.path.join(scratch, "records_2"))
-    assert sorted(map(tuple, again.collect())) == first
-    assert len(first) == line_jobs.parsed_records(spark, sf0001).count()
+    want = sorted(map(tuple, line_jobs.parsed_records(spark, sf0001).collect()))
+    # What a run stopped halfway leaves: some files of an attempt without its success marker.
+    (line_jobs.parsed_records(spark, sf0001).limit(50)
+     .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .parquet(os.path.join(path, "attempt=0")))
+    restarted = line_jobs.ingest_stop_lines(spark, sf0001, path)
+    assert sorted(map(tuple, restarted.collect())) == want
+    # A further run changes nothing, and another path gets the same rows.
+    again = line_jobs.ingest_stop_lines(spark, sf0001, path)
+    assert again.inputFiles() == restarted.inputFiles()
+    other = line_jobs.ingest_stop_lines(spark, sf0001, os.path.join(scratch, "records_2"))
+    assert sorted(map(tuple, other.collect())) == want
+
+
+def test_text_folder_gives_the_same_records_as_the_table(spark, sf0001, scratch):
+    from incident_analytics.__main__ import main
+    from incident_analytics.plans import line_jobs
+    from incident_analytics.sources import import_export_files, read_stop_lines
+    folder, out = os.path.join(scratch, "text"), os.path.join(scratch, "out")
+    os.mkdir(folder)
+    files = {}
+    for row in read_stop_lines(spark, sf0001).orderBy("file_name", "line_no").collect():
+        files.setdefault(row["file_name"], []).append(row["line"])
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as file:
+            file.write("".join(line + "\n" for line in lines))
+    want = sorted(map(tuple, line_jobs.parsed_records(spark, sf0001).collect()))
+    found = line_jobs.parsed_records(spark, import_export_files(spark, folder))
+    assert sorted(map(tuple, found.collect())) == want
+    main(["parsed_records", folder, out, "--text"])
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == want
 
 
 def test_strict_parse_fails_on_a_short_line(spark, edge_lines):
