@@ -159,8 +159,12 @@ def stop_date(c: ColumnOrName) -> Column:
 def delay_band(days: Column) -> Column:
     """Band of a recording delay in days: ``unreadable_date`` (NULL), ``before_stop``,
     ``under_30_days``, ``30_to_365_days`` or ``over_365_days``."""
-    return (F.when(days.isNull(), F.lit("unreadable_date"))
-            .when(days < 0, F.lit("before_stop"))
-            .when(days < 30, F.lit("under_30_days"))
-            .when(days <= 365, F.lit("30_to_365_days"))
-            .otherwise(F.lit("over_365_days")))
+    def band(n: Column) -> Column:
+        return (F.when(n.isNull(), F.lit("unreadable_date"))
+                .when(n < 0, F.lit("before_stop"))
+                .when(n < 30, F.lit("under_30_days"))
+                .when(n <= 365, F.lit("30_to_365_days"))
+                .otherwise(F.lit("over_365_days")))
+
+    # The one-element array holds the delay, so its dates are read once and not per band.
+    return F.get(F.transform(F.array(days), band), F.lit(0))

@@ -30,8 +30,9 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: ``rows``, ``null_rows``, ``blank_rows`` (empty or only spaces) and
     ``distinct_values`` (distinct non-NULL values, compared exactly).
 
-    Values are first counted per column and SHA-256 digest, so no text is shuffled; the per-column figures are sums over
-    those counts. Every column gets a row, even for an empty table.
+    Values are first counted per column and SHA-256 digest, so no text is shuffled; the
+    per-column figures are sums over those counts. Every column gets a row, even for an empty
+    table.
     """
     spark = df.sparkSession
     counted = (_pairs(df, columns)
