@@ -1,7 +1,7 @@
 """Ingest export text files as they arrive, into the records table, exactly once.
 
-A file stream picks up new export files (all that wait, or ``max_files`` per micro-batch; a file is never split
-across micro-batches). Each micro-batch is handled as a static DataFrame: lines are numbered
+A file stream picks up new export files (all that wait, or ``max_files`` per micro-batch; a file
+is never split across micro-batches). Each micro-batch is handled as a static DataFrame: lines are numbered
 within their file, parsed by the batch rules and written as a new attempt in a folder named
 after the batch id (see ``sources.attempts``). The stream's checkpoint records which files each
 batch holds, so a restart replays an unfinished batch with the same files, which writes another
