@@ -36,6 +36,7 @@ class _Model:
         self.by_guess = np.tile(flat, (width * 4, 1))
         self.targets = (steps + (steps > np.arange(self.events)[:, None])
                         * (TOTAL - self.events)).astype(np.int16)
+        self.row = np.dtype((np.void, flat.nbytes))  # moves a row of a table as one value
         self.after = [np.full(width << HASH_BITS, -1, np.int32) for _ in range(2)]
         self.previous = [np.zeros(width, np.int64) for _ in range(2)]
         self.event = np.zeros(width, np.int64)
@@ -49,13 +50,21 @@ class _Model:
         second, first = self.after[0][self.slots[0]], self.after[1][self.slots[1]]
         self.rows = (lanes * self.events + self.event[:n],
                      lanes * 4 + (second >= 0) + 2 * (second == first))
-        self.tables = self.by_event[self.rows[0]], self.by_guess[self.rows[1]]
+        self.tables = (self.by_event.take(self.rows[0], axis=0),
+                       self.by_guess.take(self.rows[1], axis=0))
         return second, first, (self.tables[0] + self.tables[1]) >> 1
 
+    def interval(self, table: np.ndarray, event: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of each block's event in its cumulative frequencies."""
+        at = self.lanes[:len(event)] * (self.events + 1) + event
+        start = table.take(at).astype(np.int64)
+        return start, table.take(at + 1) - start
+
     def update(self, n: int, event: np.ndarray, rank: np.ndarray) -> None:
-        target = self.targets[event]
+        target = self.targets.take(event, axis=0)
         for table, rows, old in zip((self.by_event, self.by_guess), self.rows, self.tables):
-            table[rows] = old + ((target - old) >> RATE)
+            new = old + ((target - old) >> RATE)
+            table.view(self.row)[rows, 0] = new.view(self.row)[:, 0]
         for after, slot in zip(self.after, self.slots):
             after[slot] = rank
         self.previous[1][:n] = self.previous[0][:n]
@@ -133,8 +142,7 @@ def encode(ids: np.ndarray, block: int) -> CodedGroup:
         second, first, table = model.predict(n)
         bits = lengths[rank]
         event = np.where(rank == second, 0, np.where(rank == first, 1, bits + 2))
-        start = table[model.lanes[:n], event].astype(np.int64)
-        writer.put(slice(0, n), start, table[model.lanes[:n], event + 1] - start, TOTAL_BITS)
+        writer.put(slice(0, n), *model.interval(table, event), TOTAL_BITS)
         literal = np.flatnonzero(event > 2)
         rest, bits = (rank + 1)[literal], bits[literal]
         rest -= 1 << bits
@@ -185,9 +193,8 @@ def decode(group: CodedGroup) -> np.ndarray:
         n = width if step < group.count - (width - 1) * block else width - 1
         second, first, table = model.predict(n)
         at = reader.position(slice(0, n), TOTAL_BITS)
-        event = (table[:, 1:] <= at.astype(np.int16)[:, None]).sum(axis=1)
-        start = table[model.lanes[:n], event].astype(np.int64)
-        reader.take(slice(0, n), start, table[model.lanes[:n], event + 1] - start)
+        event = (np.ascontiguousarray(table.T)[1:] <= at.astype(np.int16)).sum(axis=0)
+        reader.take(slice(0, n), *model.interval(table, event))
         rank = np.where(event == 0, second, first).astype(np.int64)
         rank[event == 2] = 0
         literal = np.flatnonzero(event > 2)

@@ -19,7 +19,7 @@ from incident_analytics.llm.tokens import TokenEncoder
 from incident_analytics.session import shuffle_partitions
 
 #: Ids of one row at least, unless the shard ends; a document is never split over rows.
-ROW_IDS = 1 << 20
+ROW_IDS = 1 << 21
 BLOCK_IDS = 1024
 
 CODED = ("count bigint, block int, ranked binary, sizes binary, checksums binary, "
@@ -34,7 +34,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     documents, ordered by a hash of their text; null keys come first.
     """
     ordered = (docs.select(docs[f"`{key}`"].alias("key"), docs[f"`{text}`"].alias("text"))
-               .repartitionByRange(shuffle_partitions(docs.sparkSession), "key")
+               .repartitionByRange(shuffle_partitions(docs.sparkSession), "key", F.xxhash64("text"))
                .sortWithinPartitions("key", F.xxhash64("text")))
     kind = ordered.schema["key"].dataType.simpleString()
 

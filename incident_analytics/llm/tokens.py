@@ -2,7 +2,8 @@
 
 A byte-level BPE tokenizer always splits a text before a single space that has a character
 other than white space on one side. So a text equals the sequence of its pieces between
-spaces, each encoded with its space, and a piece that repeats needs encoding only once. Texts
+spaces, each encoded with its space, and a piece that repeats needs encoding only once. A word
+and the punctuation after it are encoded apart as well, so both are shared by pieces. Texts
 with white space on both sides of a space, or with a special token's string, are encoded as
 they are.
 """
@@ -10,16 +11,23 @@ they are.
 from __future__ import annotations
 
 import os
+import re
+import string
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces remembered by a task; the memory of older pieces is dropped beyond it.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 #: Texts split at a time.
 GROUP = 256
 
+_LETTERS = string.ascii_letters + "".join(
+    char for char in map(chr, range(0xC0, 0x100)) if char.isalpha())
+_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(string.punctuation)}]*)")
+
 
 class TokenEncoder:
     """Encodes texts to ids with a tokenizer file."""
@@ -33,6 +41,9 @@ class TokenEncoder:
         self.special = [str(token.content) for token in added]
         self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.known: dict[str, bytes | None] = {}
+        self.endings: dict[str, bytes] = {"": b""}
+        self.symbols = {ord(char): self.tokenizer.pre_tokenizer.pre_tokenize_str(char)[0][0]
+                        for char in " " + _LETTERS}
 
     @classmethod
     def load(cls, path: str) -> "TokenEncoder":
@@ -45,11 +56,30 @@ class TokenEncoder:
         found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found[0].ids, dtype="<u4")
 
+    def _word(self, word: str) -> bytes:
+        """The ids of a space and a word of Latin letters, which the model merges as one."""
+        found = self.tokenizer.model.tokenize((" " + word).translate(self.symbols))
+        return struct.pack(f"<{len(found)}I", *[token.id for token in found])
+
     def _learn(self, pieces: list[str]) -> None:
         """Remember the ids of pieces; None for those that start with white space or are empty.
 
-        Pieces without white space are encoded many at a time, with line feeds between them.
+        Other pieces than words with their punctuation are encoded many at a time, with line
+        feeds between them, if they hold no white space.
         """
+        others = []
+        for piece in pieces:
+            parts = _WORD.fullmatch(piece)
+            if not parts:
+                others.append(piece)
+                continue
+            word, ending = parts.groups()
+            if word not in self.known:
+                self.known[word] = self._word(word)
+            if ending not in self.endings:
+                self.endings[ending] = self._encode(ending).tobytes()
+            self.known[piece] = self.known[word] + self.endings[ending]
+        pieces = others
         plain = [piece for piece in pieces if piece.split() == [piece]]
         for piece in set(pieces).difference(plain):
             blank = not piece or piece[0].isspace()
@@ -68,6 +98,7 @@ class TokenEncoder:
             pieces = [text.split(" ") for text in group]
             if len(self.known) > REMEMBERED:
                 self.known.clear()
+                self.endings = {"": b""}
             seen = set().union(*(x[1:] for x in pieces))
             self._learn([piece for piece in seen if piece not in self.known])
             for text, (first, *rest) in zip(group, pieces):
