@@ -16,7 +16,8 @@ from tokenizers import Tokenizer
 
 from incident_analytics.llm import (components, decontamination, extraction, fm_index, jobs,
                                     licenses, near_duplicates, packing, quality_model,
-                                    quality_rules, range_coder, token_files, toxicity, url_filter)
+                                    quality_rules, range_coder, token_files, tokens, toxicity,
+                                    url_filter)
 from incident_analytics.llm.suffix_automaton import SuffixAutomaton
 
 WORDS = [f"{a}{b}" for a in "bcdfghklmn" for b in ("an", "or", "ti", "el", "us", "ake")]
@@ -181,6 +182,17 @@ def tokenizer():
     return Tokenizer.from_file(jobs.tokenizer_path())
 
 
+def test_token_encoder_equals_the_tokenizer():
+    parts = ["don't", "we'll", "'s", "été", "naïve×2", "a²", "Straße", "x_", "_y", ",", "...", "12",
+             "中文", "e\u0301", "word", "word,", "word.\")", "\n", "\t", "", " ", "\u00a0"]
+    chosen = random.Random(5)
+    texts = ["".join(chosen.choice(parts) + chosen.choice(["", " "]) for _ in range(30))
+             for _ in range(600)]
+    found = tokens.TokenEncoder(jobs.tokenizer_path()).encode(texts)
+    expected = tokenizer().encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in found] == [x.ids for x in expected]
+
+
 def test_token_files_round_trip(spark, scratch):
     texts = ODD + ["a  b", " x\n y \n z", "it's <|endoftext|> 12", " ".join(passage(3, 50))]
     path = os.path.join(scratch, "tokens")
