@@ -1,16 +1,18 @@
 """Toxicity by nearest labelled examples under exact TF-IDF cosine.
 
-The examples are a bounded sample of labelled documents of each class. Terms are words and the
-beginnings of words; those that mark toxic examples form the vocabulary, weighted by TF-IDF.
-The examples lie in an inverted index in blocks that know each term's largest weight. A search
-visits blocks by their upper bound and stops when no other block can hold a nearer example, so
-the neighbours are exact. Their votes, weighted by similarity, are balanced against a prior.
+The examples are a bounded sample of labelled documents of each class. Every word of the sample
+is a term, weighted by TF-IDF and by how much more frequent it is in toxic examples, so that
+neighbours share insults rather than subjects. All examples stand in the index: words that many
+of them have as dense columns, the others as postings. A search scores every example, so the
+neighbours are exact. Their votes, weighted by similarity and by how thinly their class was
+sampled, are balanced against the share of toxic labels.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -18,91 +20,111 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incident_analytics.llm.texts import annotate, plain_words, struct_array
-from incident_analytics.session import work_path
-from incident_analytics.sources import write_table
 
 #: Labelled documents of each class that a model learns from at most.
 SAMPLE = 10_000
-VOCABULARY = 20_000
 NEIGHBOURS = 15
-BLOCK = 64
-#: Letters of the word beginnings that are terms as well.
-PREFIXES = (4, 5, 6)
+#: Share of the examples from which a word that they have gets a dense column.
+COMMON = 0.02
+#: Texts that are compared with the dense columns at once.
+BATCH = 64
+#: Rounding error that single-precision scores stay below.
+ROUNDING = 1e-5
 #: Weight of the prior among the votes.
 PRIOR_VOTES = 0.1
-CACHE = 500_000
-
-
-def terms(word: bytes) -> list[bytes]:
-    """The terms of a word: itself and its beginnings."""
-    return [word] + [word[:n] + b"*" for n in PREFIXES if len(word) >= n]
 
 
 class ExampleIndex:
-    """Labelled TF-IDF vectors in blocks, with the largest weight of each term in each block."""
+    """Labelled unit vectors; ``class_weights`` are the votes of a clean and a toxic example.
+
+    Only the vectors are sent to tasks. Each process arranges them at its first search.
+    """
 
-    def __init__(self, vocabulary: dict[bytes, float], vectors: list[dict[int, float]],
-                 labels: list[int], keys: list, prior: float):
-        self.idf = np.array(list(vocabulary.values()))
+    def __init__(self, vocabulary: dict[bytes, float], vectors: Iterable[dict[int, float]],
+                 labels: list[int], keys: list, prior: float,
+                 class_weights: tuple[float, float] = (1.0, 1.0)):
+        self.weights = np.array(list(vocabulary.values()))
         self.ids = {term: i for i, term in enumerate(vocabulary)}
         self.prior = prior
-        order = sorted(range(len(vectors)), key=lambda i: sorted(vectors[i])[:4])
-        self.labels = np.array([labels[i] for i in order], np.int64)
-        self.keys = [keys[i] for i in order]
-        self.postings: dict[int, list[tuple[int, float]]] = {}
-        for at, i in enumerate(order):
-            for term, weight in vectors[i].items():
-                self.postings.setdefault(term, []).append((at, weight))
-        self.blocks = -(-len(order) // BLOCK)
-        self.lists = {}
-        for term, rows in self.postings.items():
-            at = np.array([r[0] for r in rows])
-            weight = np.array([r[1] for r in rows])
-            ends = np.searchsorted(at, np.arange(self.blocks + 1) * BLOCK)
-            most = np.zeros(self.blocks)
-            np.maximum.at(most, at // BLOCK, weight)
-            self.lists[term] = at, weight, ends, most
-        self.postings = {}
-        self.cache: dict[bytes, tuple[int, ...]] = {}
+        self.labels, self.keys = list(labels), list(keys)
+        self.class_weights = class_weights
+        parts = [(np.fromiter(v, np.int32, len(v)), np.fromiter(v.values(), np.float32, len(v)))
+                 for v in vectors]
+        self.ends = np.cumsum([0] + [len(t) for t, _ in parts])
+        self.terms = np.concatenate([t for t, _ in parts] or [np.zeros(0, np.int32)])
+        self.values = np.concatenate([v for _, v in parts] or [np.zeros(0, np.float32)])
+        self.arranged = False
+
+    def _arrange(self) -> None:
+        """Dense columns of common terms, postings of the others."""
+        size = len(self.labels)
+        owner = np.repeat(np.arange(size, dtype=np.int32), np.diff(self.ends))
+        count = np.bincount(self.terms, minlength=len(self.ids))
+        common = np.flatnonzero(count > COMMON * size)
+        self.column = np.full(len(self.ids), -1, np.int32)
+        self.column[common] = np.arange(len(common))
+        dense = self.column[self.terms] >= 0
+        self.dense = np.zeros((len(common), size), np.float32)
+        self.dense[self.column[self.terms[dense]], owner[dense]] = self.values[dense]
+        order = np.flatnonzero(~dense)
+        order = order[np.argsort(self.terms[order], kind="stable")]
+        self.owner, self.posted = owner[order], self.values[order]
+        self.starts = np.append(0, np.cumsum(np.where(self.column < 0, count, 0)))
+        self.own = np.zeros(len(self.ids))  # the vector being compared; zero between searches
+        self.arranged = True
 
     def vector(self, text: bytes) -> dict[int, float]:
-        """The unit TF-IDF vector of a text over the vocabulary; empty without its terms."""
-        found: Counter[int] = Counter()
-        if len(self.cache) > CACHE:
-            self.cache.clear()
-        for word, count in Counter(plain_words(text)).items():
-            own = self.cache.get(word)
-            if own is None:
-                own = self.cache[word] = tuple(
-                    self.ids[t] for t in terms(word) if t in self.ids)
-            for term in own:
-                found[term] += count
-        return unit({t: (1 + np.log(n)) * self.idf[t] for t, n in found.items()})
+        """The unit vector of a text over the vocabulary; empty without its terms."""
+        found = [(self.ids[word], count) for word, count in Counter(plain_words(text)).items()
+                 if word in self.ids]
+        terms = np.array([t for t, _ in found], np.int64)
+        weights = (1 + np.log([n for _, n in found])) * self.weights[terms]
+        norm = float(np.sqrt(weights @ weights))
+        return dict(zip(terms.tolist(), (weights / norm).tolist())) if norm else {}
 
     def nearest(self, vector: dict[int, float], k: int) -> list[tuple[float, int]]:
         """The ``k`` most similar examples with any similarity, as (cosine, example)."""
-        bound = np.zeros(self.blocks)
-        own = [(weight, self.lists[term]) for term, weight in vector.items() if term in self.lists]
-        for weight, (_, _, _, most) in own:
-            bound += weight * most
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bound, kind="stable").tolist():
-            if bound[block] <= 0 or len(best) == k and bound[block] < best[-1][0]:
-                break
-            scores = np.zeros(BLOCK)
-            for weight, (at, weights, ends, _) in own:
-                part = slice(ends[block], ends[block + 1])
-                scores[at[part] - block * BLOCK] += weight * weights[part]
-            near = [(s, block * BLOCK + i) for i, s in enumerate(scores.tolist()) if s > 0]
-            best = sorted(best + near, key=lambda x: (-x[0], x[1]))[:k]
-        return best
-
-    def score(self, vector: dict[int, float], k: int = NEIGHBOURS) -> tuple[float, list]:
-        """The share of toxic votes, and the keys of the examples that voted."""
-        near = self.nearest(vector, k) if vector else []
-        votes = sum(s for s, _ in near)
-        toxic = sum(s * self.labels[i] for s, i in near)
-        return ((toxic + PRIOR_VOTES * self.prior) / (votes + PRIOR_VOTES),
+        return self.search([vector], k)[0]
+
+    def search(self, vectors: list[dict[int, float]], k: int) -> list[list[tuple[float, int]]]:
+        """The nearest examples of each vector."""
+        if not self.arranged:
+            self._arrange()
+        out = []
+        for at in range(0, len(vectors), BATCH):
+            batch = [(np.fromiter(v, np.int64, len(v)), np.fromiter(v.values(), float, len(v)))
+                     for v in vectors[at:at + BATCH]]
+            wanted = np.zeros((len(batch), len(self.dense)), np.float32)
+            for row, (terms, weights) in zip(wanted, batch):
+                column = self.column[terms]
+                row[column[column >= 0]] = weights[column >= 0]
+            out += [self._best(scores, terms, weights, k)
+                    for scores, (terms, weights) in zip(wanted @ self.dense, batch)]
+        return out
+
+    def _best(self, scores: np.ndarray, terms: np.ndarray, weights: np.ndarray,
+              k: int) -> list[tuple[float, int]]:
+        """Add the postings to the dense scores; the best examples by their exact cosines."""
+        first, size = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+        place = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+        scores = scores + np.bincount(self.owner[place], self.posted[place] * np.repeat(
+            weights, size), minlength=len(scores))
+        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+        near = np.flatnonzero((scores > 0) & (scores >= least - ROUNDING))
+        self.own[terms] = weights
+        exact = []
+        for i in near.tolist():
+            part = slice(self.ends[i], self.ends[i + 1])
+            exact.append((round(float(self.own[self.terms[part]] @ self.values[part]), 12), i))
+        self.own[terms] = 0
+        return sorted(exact, key=lambda x: (-x[0], x[1]))[:k]
+
+    def score(self, near: list[tuple[float, int]]) -> tuple[float, list]:
+        """The share of toxic votes among neighbours, and the keys of the examples that voted."""
+        votes = [0.0, 0.0]
+        for similarity, i in near:
+            votes[self.labels[i]] += similarity * self.class_weights[self.labels[i]]
+        return ((votes[1] + PRIOR_VOTES * self.prior) / (sum(votes) + PRIOR_VOTES),
                 [self.keys[i] for _, i in near])
 
 
@@ -112,68 +134,70 @@ def unit(vector: dict[int, float]) -> dict[int, float]:
     return {t: float(w) / norm for t, w in vector.items()} if norm else {}
 
 
-def _sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str) -> DataFrame:
-    """At most ``SAMPLE`` labelled documents of each class, chosen by a hash of their key."""
-    known = labels.select(labels[f"`{key}`"].alias("key"), labels[f"`{label}`"].alias("label"))
-    known = known.where("key is not null and label in (0, 1)").distinct()
-    parts = [known.where(F.col("label") == k).orderBy(F.xxhash64("key"), "key").limit(SAMPLE)
-             for k in (0, 1)]
-    chosen = F.broadcast(parts[0].unionByName(parts[1]))
-    rows = docs.select(docs[f"`{key}`"].alias("key"), docs[f"`{text}`"].alias("text"))
-    return rows.join(chosen, "key").select("key", "label", "text")
-
-
 def _origin(words: list[bytes]) -> int:
     """A number that near copies of a text mostly share: the smallest hash of its word pairs."""
     return min((zlib.crc32(b" ".join(p)) for p in zip(words, words[1:])), default=0)
 
 
+def _term_weights(terms: np.ndarray, owner: np.ndarray, labels: np.ndarray, origins: np.ndarray,
+                  size: int) -> np.ndarray:
+    """IDF times relevance frequency of each term, where near copies of an example count once."""
+    first = np.zeros(len(labels), bool)
+    first[np.unique(np.stack([labels, origins]), axis=1, return_index=True)[1]] = True
+    counted = first[owner]
+    clean, toxic = (np.bincount(terms[counted & (labels[owner] == k)], minlength=size)
+                    for k in (0, 1))
+    n0, n1 = (max(1, int((first & (labels == k)).sum())) for k in (0, 1))
+    idf = np.log((n0 + n1 + 1) / np.maximum(1, clean + toxic))
+    return idf * np.log2(2 + toxic / np.maximum(1, clean) * n0 / n1)
+
+
 def fit_examples(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                  label: str = "toxic") -> ExampleIndex:
-    """Choose the vocabulary and index the examples.
+    """Weight the words of the examples and index them all.
 
-    ``labels`` has ``key`` and ``label``, 1 for toxic. A term enters the vocabulary if it is at
-    least 20 times as frequent among toxic examples as among others and stands in five
-    different ones. Near copies of an example count once, so that a text which was copied
-    often doesn't pass its chance words off as marks.
+    ``labels`` has ``key`` and ``label``, 1 for toxic. At most ``SAMPLE`` documents of each
+    class, chosen by a hash of their key, are examples.
     """
-    sample = _sample(docs, labels, key, text, label)
+    known = labels.select(labels[f"`{key}`"].alias("key"),
+                          labels[f"`{label}`"].cast("int").alias("label"))
+    known = known.where("key is not null and label in (0, 1)").distinct()
+    sizes = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
+    totals = [sizes.get(k, 0) for k in (0, 1)]
+    taken = [min(n, SAMPLE) for n in totals]
+    parts = [known.where(F.col("label") == k).orderBy(F.xxhash64("key"), "key").limit(SAMPLE)
+             for k in (0, 1)]
+    rows = docs.select(docs[f"`{key}`"].alias("key"), docs[f"`{text}`"].alias("text"))
+    sample = rows.join(F.broadcast(parts[0].unionByName(parts[1])), "key")
 
     def words(texts: list[bytes]) -> pa.StructArray:
         split = [plain_words(x) for x in texts]
+        counts = [Counter(x) for x in split]
         return struct_array(
             origin=pa.array([_origin(x) for x in split], pa.int64()),
-            terms=pa.array([list({t for w in set(x) for t in terms(w)}) for x in split],
-                           pa.list_(pa.binary())))
-
-    found = annotate(sample, "text", words, "struct<origin:bigint,terms:array<binary>>",
-                     ["label"]).select("record.label", "result.*")
-    found = write_table(found.dropDuplicates(["label", "origin"]),
-                        work_path(docs.sparkSession, "examples"))
-    sizes = {row["label"]: row["count"] for row in found.groupBy("label").count().collect()}
-    n1, n0 = sizes.get(1, 0), sizes.get(0, 0)
-    prior = (n1 + 1) / (n1 + n0 + 2)
-    counts = (found.select("label", F.explode("terms").alias("term"))
-              .groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("all")))
-    marks = counts.where(
-        (F.col("toxic") >= 5) & (F.col("toxic") * (n0 + 1) >= 20 * max(1, n1)
-                                 * (F.col("all") - F.col("toxic") + 1)))
-    chosen = marks.orderBy(F.desc("toxic"), "term").limit(VOCABULARY).collect()
-    vocabulary = {bytes(r["term"]): float(np.log((n1 + n0 + 1) / r["all"])) for r in chosen}
-    index = ExampleIndex(vocabulary, [], [], [], prior)
-
-    def vectors(texts: list[bytes]) -> pa.StructArray:
-        made = [index.vector(x) for x in texts]
-        return struct_array(terms=pa.array([list(v) for v in made], pa.list_(pa.int64())),
-                            weights=pa.array([list(v.values()) for v in made],
-                                             pa.list_(pa.float64())))
-
-    rows = annotate(sample, "text", vectors,
-                    "struct<terms:array<bigint>,weights:array<double>>", ["key", "label"])
-    rows = (rows.where(F.size("result.terms") > 0)
-            .select("record.*", "result.*").orderBy("key").collect())
-    return ExampleIndex(vocabulary, [dict(zip(r["terms"], r["weights"])) for r in rows],
-                        [r["label"] for r in rows], [str(r["key"]) for r in rows], prior)
+            terms=pa.array([list(c) for c in counts], pa.list_(pa.binary())),
+            counts=pa.array([list(c.values()) for c in counts], pa.list_(pa.int32())))
+
+    found = annotate(sample, "text", words,
+                     "struct<origin:bigint,terms:array<binary>,counts:array<int>>",
+                     ["key", "label"]).select(F.col("record.key").cast("string").alias("name"),
+                                              "record.*", "result.*").toArrow()
+    found = found.sort_by([("key", "ascending"), ("label", "ascending")]).combine_chunks()
+    encoded = pa.concat_arrays([x.flatten() for x in found["terms"].chunks] or [
+        pa.array([], pa.binary())]).dictionary_encode()
+    terms = encoded.indices.to_numpy()
+    counts = np.concatenate([x.flatten().to_numpy() for x in found["counts"].chunks] or [
+        np.zeros(0, np.int32)])
+    lengths = np.array([len(x) for x in found["terms"]], np.int64)
+    classes = found["label"].to_numpy().astype(np.int64)
+    weights = _term_weights(terms, np.repeat(np.arange(len(lengths)), lengths), classes,
+                            found["origin"].to_numpy(), len(encoded.dictionary))
+    values, ends = (1 + np.log(counts)) * weights[terms], np.append(0, np.cumsum(lengths))
+    vectors = (unit(dict(zip(terms[a:b].tolist(), values[a:b].tolist())))
+               for a, b in zip(ends, ends[1:]))
+    return ExampleIndex(dict(zip(encoded.dictionary.to_pylist(), weights.tolist())), vectors,
+                        classes.tolist(), found["name"].to_pylist(),
+                        (taken[1] + 1) / (sum(taken) + 2))
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text",
@@ -182,14 +206,15 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text",
 
     Returns ``record`` (the ``keep`` columns) and ``result`` with ``score``, the calibrated
     share of toxic votes from 0 to 1, and ``evidence``, the keys of the examples that voted.
-    Texts without any term of the vocabulary, null and empty ones too, get a low score from
-    the prior alone.
+    Texts without any word of the examples, null and empty ones too, score the prior, the share
+    of toxic labels.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def compute(texts: list[bytes]) -> pa.StructArray:
         examples = shared.value
-        found = [examples.score(examples.vector(x)) for x in texts]
+        near = examples.search([examples.vector(x) for x in texts], NEIGHBOURS)
+        found = [examples.score(x) for x in near]
         return struct_array(score=pa.array([f[0] for f in found], pa.float64()),
                             evidence=pa.array([f[1] for f in found], pa.list_(pa.string())))
 

@@ -242,6 +242,21 @@ def test_quality_and_toxicity_scores(spark):
     assert len(scores) == 180 + len(ODD) and all(0 <= s <= 1 for s in scores.values())
 
 
+def test_toxicity_with_more_labels_than_examples(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE", 20)
+    # Words like "slur7x3" stand for insults; each toxic text has its own.
+    clean = [" ".join(passage(i, 40)) for i in range(100)]
+    toxic = [" ".join(f"slur{i}x{n}" for n in range(10)) for i in range(20)]
+    docs = table(spark, clean + toxic + ["", toxic[3], clean[5] + " slur3x1"])
+    labels = spark.createDataFrame([(i, int(i >= 100)) for i in range(120)],
+                                   "doc_id bigint, toxic int")
+    index = toxicity.fit_examples(docs, labels)
+    found = {r[0]: r[1] for r in toxicity.score_toxicity(docs, index).select(
+        "record.doc_id", "result").collect()}
+    assert found[121]["score"] >= 0.5 and found[121]["evidence"] == ["103"]
+    assert found[122]["score"] < 0.5 and len(index.labels) == 40
+
+
 def test_nearest_examples_are_exact():
     rng = random.Random(1)
     vectors = [toxicity.unit({rng.randrange(30): rng.random() for _ in range(4)})
