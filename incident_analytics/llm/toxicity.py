@@ -157,7 +157,9 @@ def fit_examples(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     """Weight the words of the examples and index them all.
 
     ``labels`` has ``key`` and ``label``, 1 for toxic. At most ``SAMPLE`` documents of each
-    class, chosen by a hash of their key, are examples.
+    class, chosen by a hash of their key, are examples. The prior comes from all labels, and a
+    class of which fewer documents were taken has heavier votes, so that scores don't depend on
+    the sample's sizes.
     """
     known = labels.select(labels[f"`{key}`"].alias("key"),
                           labels[f"`{label}`"].cast("int").alias("label"))
@@ -165,6 +167,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     sizes = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     totals = [sizes.get(k, 0) for k in (0, 1)]
     taken = [min(n, SAMPLE) for n in totals]
+    scale = sum(taken) / max(1, sum(totals))
     parts = [known.where(F.col("label") == k).orderBy(F.xxhash64("key"), "key").limit(SAMPLE)
              for k in (0, 1)]
     rows = docs.select(docs[f"`{key}`"].alias("key"), docs[f"`{text}`"].alias("text"))
@@ -197,7 +200,8 @@ def fit_examples(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
                for a, b in zip(ends, ends[1:]))
     return ExampleIndex(dict(zip(encoded.dictionary.to_pylist(), weights.tolist())), vectors,
                         classes.tolist(), found["name"].to_pylist(),
-                        (taken[1] + 1) / (sum(taken) + 2))
+                        (totals[1] + 1) / (sum(totals) + 2),
+                        tuple(n / max(1, m) * scale for n, m in zip(totals, taken)))
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text",

@@ -253,8 +253,9 @@ def test_toxicity_with_more_labels_than_examples(spark, monkeypatch):
     index = toxicity.fit_examples(docs, labels)
     found = {r[0]: r[1] for r in toxicity.score_toxicity(docs, index).select(
         "record.doc_id", "result").collect()}
+    assert found[120]["score"] == pytest.approx(21 / 122)
     assert found[121]["score"] >= 0.5 and found[121]["evidence"] == ["103"]
-    assert found[122]["score"] < 0.5 and len(index.labels) == 40
+    assert found[122]["score"] < 0.3 and len(index.labels) == 40
 
 
 def test_nearest_examples_are_exact():
