@@ -8,6 +8,7 @@ whose Mahalanobis distances use Cholesky factors computed once.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,14 +45,13 @@ def statistics(text: bytes) -> list[float]:
         return [0.0] * len(STATISTICS)
     size, count = len(text), len(words)
     lines = [line for line in text.split(b"\n") if line.strip()]
-    distinct = len(set(words))
+    counts = Counter(words)
     symbols = len(text.translate(None, _LETTERS + _DIGITS + _SPACE + _SENTENCE))
-    most = max(map(words.count, set(words[:200])), default=0) if count <= 200 else 0
-    return [np.log1p(count), np.log(size / count), np.log(distinct) / np.log(count + 1),
+    return [np.log1p(count), np.log(size / count), np.log(len(counts)) / np.log(count + 1),
             len(set(lines)) / len(lines), np.sqrt(_share(text, _UPPER, size)),
             np.sqrt(_share(text, _DIGITS, size)), np.sqrt(symbols / size),
             np.sqrt(text.count(b"!") / count), np.sqrt(text.count(b".") / count),
-            np.log1p(count / len(lines)), most / count]
+            np.log1p(count / len(lines)), max(counts.values()) / count]
 
 
 @dataclass

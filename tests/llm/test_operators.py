@@ -242,6 +242,13 @@ def test_quality_and_toxicity_scores(spark):
     assert len(scores) == 180 + len(ODD) and all(0 <= s <= 1 for s in scores.values())
 
 
+def test_common_word_counts_in_texts_of_any_length():
+    place = quality_model.STATISTICS.index("common_word")
+    for size in (10, 200, 201, 5000):
+        text = " ".join(["again"] * (size // 2) + [f"w{i}" for i in range(size - size // 2)])
+        assert quality_model.statistics(text.encode())[place] == 0.5 * (size // 2 * 2) / size
+
+
 def test_toxicity_with_more_labels_than_examples(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "SAMPLE", 20)
     # Words like "slur7x3" stand for insults; each toxic text has its own.
