@@ -4,8 +4,9 @@ A page's markup is read once. Text inside ``article`` or ``main`` is its body; m
 footers, sidebars, notices, adverts, forms and comments are not, wherever they stand. Pages
 without such an element keep the blocks that are their own: the words outside bodies of all
 pages of a host form token streams, a suffix array per batch finds runs of ``RUN_WORDS`` words
-that recur, and their sightings are merged over all batches. Blocks mostly covered by runs that
-stand on two different pages of the host are boilerplate.
+that recur, and their sightings are merged over all batches. Runs pass over the ends of blocks, so
+that a menu of short entries is found as a whole. Blocks mostly covered by runs that stand on two
+different pages of the host are boilerplate.
 """
 
 from __future__ import annotations
@@ -135,25 +136,32 @@ def _own_blocks(parsed: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for host, row, blocks in zip(*(c.to_pylist() for c in batch.columns)):
-                for n, block in enumerate(blocks):
-                    words = block.encode().split()
-                    runs = _windows(words).tolist() or [None]
-                    rows += [(host, row, n, len(words), i, run) for i, run in enumerate(runs)]
+                parts = [block.encode().split() for block in blocks]
+                runs = _windows([word for words in parts for word in words]).tolist()
+                first = 0
+                for n, words in enumerate(parts):
+                    last = first + len(words)
+                    rows += [(host, row, n, len(words), max(i, first) - first,
+                              min(i + RUN_WORDS, last) - first, runs[i])
+                             for i in range(max(0, first - RUN_WORDS + 1), min(last, len(runs)))]
+                    first = last
             yield pa.RecordBatch.from_pylist(
-                [dict(zip(("host", "row", "block", "words", "place", "run"), r)) for r in rows],
+                [dict(zip(("host", "row", "block", "words", "start", "stop", "run"), r))
+                 for r in rows],
                 pa.schema([("host", pa.string())] + [(c, pa.int64()) for c in (
-                    "row", "block", "words", "place", "run")]))
+                    "row", "block", "words", "start", "stop", "run")]))
 
     bare = parsed.where(~F.col("has_body"))
     runs = bare.select("host", "row", "open").mapInArrow(
-        split, "host string, row bigint, block bigint, words bigint, place bigint, run bigint")
+        split, "host string, row bigint, block bigint, words bigint, start bigint, stop bigint, "
+        "run bigint")
     hits = (runs.join(_repeated_runs(parsed), ["host", "run"])
             .groupBy("row", "block", "words")
-            .agg(F.array_sort(F.collect_set("place")).alias("places")))
+            .agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("places")))
     zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("stop"))
     covered = F.aggregate("places", zero, lambda acc, x: F.struct(
-        (acc["n"] + RUN_WORDS - F.greatest(F.lit(0), acc["stop"] - x)).alias("n"),
-        (x + RUN_WORDS).alias("stop")))["n"]
+        (acc["n"] + F.greatest(F.lit(0), x["stop"] - F.greatest(acc["stop"], x["start"])))
+        .alias("n"), F.greatest(acc["stop"], x["stop"]).alias("stop")))["n"]
     boilerplate = (hits.where(covered >= COVERED * F.col("words")).groupBy("row")
                    .agg(F.collect_set("block").alias("drop")))
     kept = F.filter("open", lambda _, i: F.col("drop").isNull() | ~F.array_contains(

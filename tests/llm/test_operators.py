@@ -303,6 +303,15 @@ def test_extraction(spark):
                      4: "Other text", 5: "Other text"}
 
 
+def test_extraction_drops_repeated_short_blocks(spark):
+    menu = "<ul><li>Start page<li>All news<li>Weather today<li>Contact us here<li>Imprint</ul>"
+    html = [f"{menu}<p>Rain is near", f"<div>Now</div>{menu}<p>Sun all day", "<p>All news"]
+    pages = spark.createDataFrame([(i, "http://h.org/", h) for i, h in enumerate(html)],
+                                  "page_id int, url string, html string")
+    found = {r["record"]["page_id"]: r["text"] for r in extraction.extract_text(pages).collect()}
+    assert found == {0: "Rain is near", 1: "Now\n\nSun all day", 2: "All news"}
+
+
 def test_empty_tables(spark):
     docs = table(spark, [None]).limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
