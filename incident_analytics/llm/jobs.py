@@ -89,19 +89,30 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by its URL: by the longest rule, else by its host's name."""
+    """Allow or block every page by its URL: by the longest rule, else by its host's name.
+
+    Where no rule fits, a host on the list is blocked with or without a path in the URL.
+    """
     pages = read_table(spark, folder, "pages", ["page_id", "url"])
     host = url_filter.url_host(F.col("url"))
     spam = pages.where(host.rlike("|".join(SPAM_NAMES))).select(
         F.concat(host, F.lit("/")).alias("key")).distinct()
     lists = {verdict: spark.createDataFrame([(k,) for k, v in URL_RULES if v == verdict],
                                             "key string") for verdict in ("allow", "block")}
-    found = url_filter.match_lists(pages, {**lists, "spam": spam}, keep=["page_id"])
-    allow, block = (F.col("matches")[v] for v in ("allow", "block"))
+    ruled = url_filter.match_lists(pages, lists, keep=["page_id", "url"]).select(
+        "record.*", F.col("host").alias("url_host"), F.col("path").alias("url_path"),
+        F.col("matches").alias("rules"))
+    bare = (F.col("url_host") != "") & (F.col("url_path") == "")
+    ruled = ruled.withColumn("url", F.when(bare, F.concat(
+        F.lit("http://"), "url_host", F.lit("/"))).otherwise(F.col("url")))
+    found = url_filter.match_lists(ruled, {"spam": spam}, keep=[
+        "page_id", "url_host", "url_path", "rules"])
+    allow, block = (F.col("record.rules")[v] for v in ("allow", "block"))
     rule = F.when(F.length(allow) > F.coalesce(F.length(block), F.lit(0)), allow).otherwise(block)
     blocked = F.when(rule.isNull(), F.col("matches")["spam"].isNotNull()).otherwise(
         F.coalesce(rule == block, F.lit(False)))
-    return found.select("record.page_id", "host", "path", rule.alias("rule"),
+    return found.select("record.page_id", F.col("record.url_host").alias("host"),
+                        F.col("record.url_path").alias("path"), rule.alias("rule"),
                         F.when(blocked, "block").otherwise("allow").alias("verdict"))
 
 

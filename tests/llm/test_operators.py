@@ -289,6 +289,17 @@ def test_url_lists(spark):
                      6: ("b.net", "/fr", None), 7: ("b.net", "/fr/", "net/fr/")}
 
 
+def test_blocked_hosts_without_a_path(spark, scratch):
+    urls = ["http://casino.example", "http://casino.example?x=1", "http://casino.example/a",
+            "http://plain.example", "http://casino.com", None]
+    spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id int, url string").write \
+        .parquet(os.path.join(scratch, "pages.parquet"))
+    found = {r["page_id"]: (r["path"], r["verdict"])
+             for r in jobs.url_verdicts(spark, scratch).collect()}
+    assert found == {0: ("", "block"), 1: ("", "block"), 2: ("/a", "block"), 3: ("", "allow"),
+                     4: ("", "block"), 5: ("", "allow")}
+
+
 def test_extraction(spark):
     shared = " ".join(passage(1, 12))
     html = [None, "", "<html><body><nav>Menu</nav><div class='ad'>Buy</div><article><h1>A&amp;B</h1>"
