@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from incident_analytics import schema
 from incident_analytics.functions import codes
 from incident_analytics.operators.encode import code_expressions
+from incident_analytics.operators.features import feature_vector
+from incident_analytics.operators.stored import stored_forest
 
 TRAIN, TEST = "train", "test"
 # Label metadata telling the forest there are two classes, so it need not scan the labels.
@@ -37,10 +39,14 @@ class Task:
     name: str
     label: Callable[[], Column]
     features: tuple[str, ...]
+    #: The code column that is 1 exactly where the label is.
+    label_code: str
 
 
-INJURY = Task("injury", lambda: codes.injury_label("personal_injury"), schema.BASE_FEATURES)
-GENDER = Task("gender", lambda: codes.gender_label("gender"), schema.GENDER_FEATURES)
+INJURY = Task("injury", lambda: codes.injury_label("personal_injury"), schema.BASE_FEATURES,
+              "personal_injury")
+GENDER = Task("gender", lambda: codes.gender_label("gender"), schema.GENDER_FEATURES,
+              "gender_code")
 
 
 def examples(records: DataFrame, task: Task,
@@ -78,6 +84,26 @@ def forest(task_seed: int = schema.FOREST_SEED, trees: int = schema.FOREST_TREES
         featureSubsetStrategy="auto", seed=task_seed)
 
 
+def fit_encoded(encoded: DataFrame, task: Task) -> RandomForestClassificationModel:
+    """A forest trained on every row of ``encoded``, without a test side.
+
+    The forest makes several passes, so the caller caches the code columns.
+    """
+    label = (F.col(task.label_code) == 1).cast("double")
+    return forest().fit(encoded.select(label.alias("label", metadata=_BINARY_LABEL),
+                                       feature_vector(task.features).alias("_vector")))
+
+
+def predict(encoded: DataFrame, model: RandomForestClassificationModel, task: Task,
+            out: str) -> DataFrame:
+    """``encoded`` with the trained forest's prediction in column ``out``."""
+    # Without the other output columns, a row passes through the trees once.
+    scorer = (model.copy().setFeaturesCol("_vector").setPredictionCol(out)
+              .setRawPredictionCol("").setProbabilityCol(""))
+    return scorer.transform(
+        encoded.withColumn("_vector", feature_vector(task.features))).drop("_vector")
+
+
 @dataclass
 class ForestResult:
     """A trained forest and its scored rows (training and test)."""
@@ -132,8 +158,10 @@ class ForestResult:
         return counts.select(*cols)
 
 
-def _prepare(examples_df: DataFrame, keep: Sequence[str], split_keys: Sequence[str],
-             train_fraction: float, seed: int) -> DataFrame:
+def prepare(examples_df: DataFrame, keep: Sequence[str], split_keys: Sequence[str],
+            train_fraction: float = schema.TRAIN_FRACTION,
+            seed: int = schema.FOREST_SEED) -> DataFrame:
+    """``keep`` columns, the label and vector that a forest trains on, and ``split``."""
     return examples_df.select(
         *keep, F.col("label").alias("label", metadata=_BINARY_LABEL),
         array_to_vector("features").alias("_vector"),
@@ -154,7 +182,7 @@ def forest_report(examples_df: DataFrame,
     The compact prepared examples (label, vector, side) are cached for the forest's passes
     and the scoring pass, the one-row report is computed, and the cache is released.
     """
-    prepared = _prepare(examples_df, (), split_keys, train_fraction, seed) \
+    prepared = prepare(examples_df, (), split_keys, train_fraction, seed) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         training = prepared.where(F.col("split") == F.lit(TRAIN)).select("label", "_vector")
@@ -171,17 +199,21 @@ def train_and_test(examples_df: DataFrame,
                    split_keys: Sequence[str] = ("stop_id",),
                    keep: Sequence[str] | None = None,
                    train_fraction: float = schema.TRAIN_FRACTION,
-                   seed: int = schema.FOREST_SEED) -> ForestResult:
+                   seed: int = schema.FOREST_SEED, model_path: str | None = None) -> ForestResult:
     """Split ``examples_df`` by key hash, train the forest on the training side and score
-    every row."""
+    every row.
+
+    With ``model_path``, the forest is stored there, and one already there is used untrained.
+    """
     keep = _keep_columns(examples_df, keep)
-    prepared = _prepare(examples_df, keep, split_keys, train_fraction, seed)
+    prepared = prepare(examples_df, keep, split_keys, train_fraction, seed)
     training = prepared.where(F.col("split") == F.lit(TRAIN)).select("label", "_vector")
     # The forest makes several passes (statistics, split candidates, bagging): cache the
     # compact training rows for the fit only, so the source is read once for training.
     training = training.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = forest(seed).fit(training)
+        model = stored_forest(examples_df.sparkSession, model_path,
+                              lambda: forest(seed).fit(training))
     finally:
         training.unpersist()
     scored = model.transform(prepared).select(*keep, "label", "prediction", "split")

@@ -30,15 +30,18 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: ``rows``, ``null_rows``, ``blank_rows`` (empty or only spaces) and
     ``distinct_values`` (distinct non-NULL values, compared exactly).
 
-    Values are first counted per column and SHA-256 digest, so no text is shuffled; the
-    per-column figures are sums over those counts. Every column gets a row, even for an empty
-    table.
+    Values are first counted per column and hash, so no text is shuffled; the per-column figures
+    are sums over those counts. Two 64-bit hashes with different seeds stand for a value. Every
+    column gets a row, even for an empty table.
     """
     spark = df.sparkSession
+    value = F.col("value")
     counted = (_pairs(df, columns)
-               .select("column", F.sha2("value", 256).alias("digest"),
-                       (F.trim("value") == F.lit("")).alias("blank"))
-               .groupBy("column", "digest", "blank").agg(F.count(F.lit(1)).alias("n")))
+               .select("column", F.when(value.isNotNull(), F.xxhash64(value)).alias("digest"),
+                       F.xxhash64(F.lit(1), value).alias("second"),
+                       (F.trim(value) == F.lit("")).alias("blank"))
+               .groupBy("column", "digest", "second", "blank")
+               .agg(F.count(F.lit(1)).alias("n")))
     # One row per requested column: its size is fixed by the column list, so it is broadcast.
     names = F.broadcast(spark.createDataFrame([(c,) for c in columns], "column string"))
     digest = F.col("digest")

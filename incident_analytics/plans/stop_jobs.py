@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from incident_analytics import schema
 from incident_analytics.functions import codes
 from incident_analytics.operators import classify, cluster, dictionary, encode, features, profile
+from incident_analytics.operators.stored import stored_clustering
 from incident_analytics.session import work_path
 from incident_analytics.sources.tables import read_state_probes, read_stops, write_table
 
@@ -299,34 +300,39 @@ def stop_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- Clustering ------------------------------------------------------------------------------
 
-def _clustered(spark: SparkSession, folder: str, *extra: str):
+# The jobs below fit their model on the stop rows. Given a ``model_path``, they store it there the
+# first time, and use the one already there untrained from then on.
+
+def _clustered(spark: SparkSession, folder: str, model_path: str | None, *extra: str):
     rows = _stops(spark, folder, *KEY, *schema.RECORD_FIELDS, *extra)
     encoded = encode.encode(rows, keep=(*KEY, *extra))
-    return encoded, cluster.fit_kmeans(encoded, schema.BASE_FEATURES)
+    return encoded, stored_clustering(
+        spark, model_path, lambda: cluster.fit_kmeans(encoded, schema.BASE_FEATURES))
 
 
-def kmeans_centers(spark: SparkSession, folder: str) -> DataFrame:
+def kmeans_centers(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Centres of two k-means clusters over the BASE codes of all stop rows."""
-    encoded, fitted = _clustered(spark, folder)
+    encoded, fitted = _clustered(spark, folder, model_path)
     return cluster.centers_table(encoded, fitted)
 
 
-def kmeans_assign(spark: SparkSession, folder: str) -> DataFrame:
+def kmeans_assign(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Every stop row with its BASE feature array and its nearer k-means centre."""
-    encoded, fitted = _clustered(spark, folder)
+    encoded, fitted = _clustered(spark, folder, model_path)
     return encoded.select(*KEY, features.feature_array(schema.BASE_FEATURES).alias("features"),
                           cluster.nearest_center(fitted).alias("cluster"))
 
 
-def cluster_report(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_report(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Race, gender, vehicle type, make and model of every stop row, with its cluster."""
-    encoded, fitted = _clustered(spark, folder, *schema.REPORT_COLUMNS)
+    encoded, fitted = _clustered(spark, folder, model_path, *schema.REPORT_COLUMNS)
     return cluster.assign(encoded, fitted, keep=(*KEY, *schema.REPORT_COLUMNS))
 
 
-def cluster_members(spark: SparkSession, folder: str, cluster_id: int = 1) -> DataFrame:
+def cluster_members(spark: SparkSession, folder: str, cluster_id: int = 1,
+                    model_path: str | None = None) -> DataFrame:
     """Report rows of one cluster (cluster 1 by default)."""
-    return cluster.cluster_members(cluster_report(spark, folder), cluster_id)
+    return cluster.cluster_members(cluster_report(spark, folder, model_path), cluster_id)
 
 
 def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,15 +342,16 @@ def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return cluster.fit_and_size(encode.encode(rows))[1]
 
 
-def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_profile(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Stop rows per cluster, attribute and value of race, gender, vehicle type, make, model."""
-    return cluster.cluster_profile(cluster_report(spark, folder))
+    return cluster.cluster_profile(cluster_report(spark, folder, model_path))
 
 
-def cluster_flag_rates(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_flag_rates(spark: SparkSession, folder: str,
+                       model_path: str | None = None) -> DataFrame:
     """Per cluster and Yes/No flag: rows, rows flagged Yes, unknown rows and the Yes share,
     to compare clusters on outcomes such as injury, accident or alcohol."""
-    encoded, fitted = _clustered(spark, folder)
+    encoded, fitted = _clustered(spark, folder, model_path)
     assigned = encoded.select(*schema.FLAG_COLUMNS,
                               cluster.nearest_center(fitted).alias("cluster"))
     return cluster.flag_rates(assigned)
@@ -357,8 +364,10 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return classify.train_test_split(_stops(spark, folder, *KEY))
 
 
-def _forest(spark: SparkSession, folder: str, task: classify.Task) -> classify.ForestResult:
-    return classify.train_and_test(_examples(spark, folder, task), ("stop_id",), KEY)
+def _forest(spark: SparkSession, folder: str, task: classify.Task,
+            model_path: str | None = None) -> classify.ForestResult:
+    return classify.train_and_test(_examples(spark, folder, task), ("stop_id",), KEY,
+                                   model_path=model_path)
 
 
 def injury_forest(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,14 +380,16 @@ def gender_forest(spark: SparkSession, folder: str) -> DataFrame:
     return classify.forest_report(_examples(spark, folder, classify.GENDER))
 
 
-def injury_predictions(spark: SparkSession, folder: str) -> DataFrame:
+def injury_predictions(spark: SparkSession, folder: str,
+                       model_path: str | None = None) -> DataFrame:
     """Label and predicted injury of every test row."""
-    return _forest(spark, folder, classify.INJURY).predictions()
+    return _forest(spark, folder, classify.INJURY, model_path).predictions()
 
 
-def gender_predictions(spark: SparkSession, folder: str) -> DataFrame:
+def gender_predictions(spark: SparkSession, folder: str,
+                       model_path: str | None = None) -> DataFrame:
     """Label and predicted gender, as names, of every test row."""
-    return _forest(spark, folder, classify.GENDER).named_predictions()
+    return _forest(spark, folder, classify.GENDER, model_path).named_predictions()
 
 
 def forest_trees(spark: SparkSession, folder: str) -> DataFrame:

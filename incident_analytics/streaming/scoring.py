@@ -2,9 +2,10 @@
 beforehand on the stop table.
 
 The centres are fitted once, stored as a small table (an append-only attempt, see
-``sources.attempts``) and reloaded on every start, so a restart scores with the same centres. Scoring is a stateless projection with the centres as literals;
-the Parquet file sink commits each micro-batch's files through its own log, so a restarted
-stream neither loses nor repeats rows.
+``operators.stored``) and reloaded on every start, so a restart scores with the same centres.
+Scoring is a stateless projection with the centres as literals. The Parquet file sink commits
+each micro-batch's files through its own log, so a restarted stream neither loses nor repeats
+rows.
 """
 
 from __future__ import annotations
@@ -16,41 +17,15 @@ from pyspark.sql.types import StructType
 
 from incident_analytics import schema
 from incident_analytics.operators import cluster, encode
-from incident_analytics.sources.attempts import read_committed, write_attempt
+from incident_analytics.operators.stored import stored_clustering
 from incident_analytics.streaming.counts import stop_row_stream
 
 
-def save_centers(spark: SparkSession, fitted: cluster.Clustering, path: str) -> None:
-    """Store the centres as a table ``(cluster, position, feature, value, order_feature)``."""
-    rows = [(i, p, name, value, fitted.order_feature)
-            for i, center in enumerate(fitted.centers)
-            for p, (name, value) in enumerate(zip(fitted.features, center))]
-    write_attempt(spark.createDataFrame(
-        rows, "cluster int, position int, feature string, value double, order_feature string"),
-        path)
-
-
-def load_centers(spark: SparkSession, path: str) -> cluster.Clustering | None:
-    """Centres stored by ``save_centers``, or None when there are none yet."""
-    stored = read_committed(spark, path)
-    rows = stored.orderBy("cluster", "position").collect() if stored is not None else []
-    if not rows:
-        return None
-    k = max(r["cluster"] for r in rows) + 1
-    features = tuple(r["feature"] for r in rows if r["cluster"] == 0)
-    centers = tuple(tuple(r["value"] for r in rows if r["cluster"] == i) for i in range(k))
-    return cluster.Clustering(features, centers, rows[0]["order_feature"], 0, float("nan"))
-
-
 def fitted_centers(spark: SparkSession, stops: DataFrame, path: str,
                    features=schema.BASE_FEATURES) -> cluster.Clustering:
     """The stored centres, fitting and storing them first when there are none."""
-    stored = load_centers(spark, path)
-    if stored is not None:
-        return stored
-    fitted = cluster.fit_kmeans(encode.encode(stops), features)
-    save_centers(spark, fitted, path)
-    return fitted
+    return stored_clustering(spark, path,
+                             lambda: cluster.fit_kmeans(encode.encode(stops), features))
 
 
 def score_rows(rows: DataFrame, fitted: cluster.Clustering,

@@ -50,7 +50,7 @@ def duckdb_types(folder: str, sql: str) -> list[str]:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return [SPARK_TYPE.get(str(t), str(t)) for t in con.sql(sql).types]
+    return [SPARK_TYPE.get(str(t), str(t).lower()) for t in con.sql(sql).types]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
