@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_analytics.llm import (decontamination, extraction, licenses, near_duplicates,
-                                    packing, quality_model, quality_rules, token_files, toxicity,
-                                    url_filter)
+                                    packing, quality_model, quality_rules, token_files, top_k,
+                                    toxicity, url_filter)
 from incident_analytics.session import work_path
 from incident_analytics.sources import read_table
 
@@ -153,3 +153,28 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(base, F.col("spans.label"))), ",").alias("labels"),
         "score", "spans")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all vectors."""
+    vectors = read_table(spark, folder, "embeddings", ["vec_id", "embedding"])
+    found = top_k.top_scores(vectors, vectors.where("vec_id % 100 = 0"), "vec_id", "embedding")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+#: The same matches in plain SQL over a table named embeddings.
+NEAREST_VECTORS_SQL = """
+WITH usable AS (
+  SELECT vec_id, list_transform(embedding, lambda x: CAST(floor(1024 * x::DOUBLE) AS BIGINT)) AS v
+  FROM embeddings
+  WHERE embedding IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+),
+pairs AS (
+  SELECT q.vec_id AS query_id, c.vec_id,
+         CAST(list_sum(list_transform(list_zip(q.v, c.v), lambda p: p[1] * p[2])) AS BIGINT) AS score
+  FROM usable q JOIN usable c ON q.vec_id % 100 = 0 AND c.vec_id <> q.vec_id
+)
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)
+                      AS INTEGER) AS rank, vec_id, score
+FROM pairs QUALIFY rank <= 10
+"""
