@@ -99,17 +99,16 @@ def affected(grams: list[tuple[int, str]]) -> int:
                for place in range(len(grams) + 1))
 
 
-def lookup_grams(word: str, frequent: frozenset[str]) -> set[str]:
-    """A word's rarest grams, one of which every word that is one edit away also looks up.
+def lookup_grams(word: str, frequent: frozenset[str]) -> list[tuple[int, str]]:
+    """A word's rarest grams with their places. Near words look up one of them together.
 
-    Near words share all grams but the affected ones. Two sets that share that many members also
-    share one among the first ``affected + 1`` of each, in any order that is the same for all words:
-    here by hash, with frequent grams last. Words must be longer than the longest gram.
+    At most ``affected`` of the grams are lost by an edit, so the first one that both words keep is
+    among the first ``affected + 1`` of each, in any order that is the same for all words: here by
+    hash, with frequent grams last. Words must be longer than the longest gram.
     """
     grams = word_grams(word, frequent)
-    chosen = sorted((gram for _, gram in grams),
-                    key=lambda gram: (gram in frequent, crc32(gram.encode()), gram))
-    return set(chosen[:affected(grams) + 1])
+    return sorted(grams, key=lambda found: (found[1] in frequent, crc32(found[1].encode()),
+                                            found[1], found[0]))[:affected(grams) + 1]
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -122,19 +121,25 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = [list(lookup_grams(word, frequent)) for word in batch.column(0).to_pylist()]
-            rows = pa.array([place for place, found in enumerate(grams) for _ in found], pa.int64())
+            grams = [lookup_grams(word, frequent) for word in batch.column(0).to_pylist()]
+            rows = pa.array([row for row, found in enumerate(grams) for _ in found], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [*(column.take(rows) for column in batch.columns),
-                 pa.array([gram for found in grams for gram in found], pa.string())],
-                ["word", "n", "gram"])
-
-    index = write_table(words.select("word", "n").mapInArrow(
-        run, "word string, n bigint, gram string"), work_path(words.sparkSession, "gram-index"))
-    other = index.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "gram")
+                 pa.array([place for found in grams for place, _ in found], pa.int32()),
+                 pa.array([gram for found in grams for _, gram in found], pa.string())],
+                ["word", "n", "size", "place", "gram"])
+
+    index = write_table(words.select("word", "n", F.length("word").alias("size")).mapInArrow(
+        run, "word string, n bigint, size int, place int, gram string"), work_path(
+        words.sparkSession, "gram-index"))
+    other = index.select(F.col("word").alias("near"), F.col("n").alias("near_n"),
+                         F.col("size").alias("near_size"), F.col("place").alias("near_place"), "gram")
+    # A gram before the edit keeps its distance from the start of the word, one after it that from
+    # the end. Comparing numbers first leaves few words to compare.
+    longer, moved = (F.col(c) - F.col(f"near_{c}") for c in ("size", "place"))
     found = index.join(other, "gram").where(
-        (F.col("word") < F.col("near"))
-        & (F.abs(F.length("word") - F.length("near")) <= 1)
+        longer.isin(0, 1) & ((moved == 0) | (moved == longer))
+        & ((longer == 1) | (F.col("word") < F.col("near")))
         & (F.levenshtein("word", "near", 1) == 1))
     pairs = found.select("word", "n", "near", "near_n").distinct()
     return pairs.select(F.inline(F.array(
