@@ -4,22 +4,23 @@ Two texts link when the Jaccard similarity of their shingle sets reaches the thr
 sets share a shingle among their first ``n - ceil(t * n) + 1`` ones in any common order. The
 order puts shingles that many documents hold last, so shared passages don't make candidates.
 
-Texts with equal sets are one node, and nodes with the same prefix and size are one group.
-Only shingles that two groups share, or a group of several nodes holds, go on. Instead of all
-pairs behind a shingle, each round compares its nodes with a few pivots: nodes that are already
-in one component need no further comparison. What stays apart after these rounds is compared in
-full, so no link between components is lost.
+Texts with equal sets are one node, and nodes with the same prefix and size are one group. Only
+groups are joined on their shingles. Pairs of groups that pass the size and position filters are
+expanded to their nodes, and those are compared in full. Instead of all pairs behind a shingle,
+each round first compares its groups with a few pivots: nodes that are already in one component
+need no further comparison. What stays apart after these rounds is compared in full, so no link
+between components is lost.
 """
 
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incident_analytics.llm.components import connected_components
@@ -30,15 +31,11 @@ from incident_analytics.sources import write_table
 SHINGLE_WORDS = 5
 THRESHOLD = 75  # per cent
 PIVOT_ROUNDS = 2
-#: Nodes of a shingle that each round compares with all others.
+#: Groups of a shingle that each round compares with all others.
 PIVOTS = 16
-#: Shingles that the order puts last at most; which ones are chosen never changes the result.
-COMMON_SHINGLES = 1_000_000
-#: Documents that hold a shingle from which it counts as common.
-COMMON_FROM = 4
-#: Times that shingles are counted before their order is fixed, and prefixes' lengths counted.
-COUNT_PASSES = 2
-COUNT_REACH = 2
+#: Counters that shingles share for their order, as a power of two, and how many make a row.
+COUNTER_BITS = 22
+COUNTER_ROW = 1 << 12
 #: Bits of the filter that drops shingles and texts without a partner early.
 FILTER_BITS = 26
 
@@ -56,7 +53,7 @@ def shingle_set(text: bytes) -> np.ndarray:
     words = space_words(text)
     if not words:
         return np.zeros(0, np.int64)
-    hashes = _mixed(np.fromiter(map(zlib.crc32, words), np.uint64, len(words)))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     if len(words) < SHINGLE_WORDS:
         whole = (hashes * _FACTORS[:len(words)]).sum(keepdims=True) + np.uint64(len(words))
         return _mixed(whole).view(np.int64)
@@ -66,65 +63,64 @@ def shingle_set(text: bytes) -> np.ndarray:
     return np.unique(_mixed(total).view(np.int64))
 
 
-def set_id(shingles: np.ndarray) -> int:
-    """A 64-bit name of a shingle set."""
-    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little",
+def _name(*parts: bytes) -> int:
+    """A 64-bit name of some bytes."""
+    return int.from_bytes(hashlib.blake2b(b"".join(parts), digest_size=8).digest(), "little",
                           signed=True)
 
 
-def _common_shingles(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that many documents hold near the front of their order, and their counts.
+def _text_name(text: bytes) -> int:
+    """A 64-bit name of a text, much quicker to get than its shingles."""
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
-    Common shingles leave the prefixes to others, which can be common too. So twice a prefix is
-    counted, and again in the order that the first counts give.
-    """
-    frame = docs.select(docs[f"`{text}`"].alias("text"))
-    common = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for _ in range(COUNT_PASSES):
-        known = docs.sparkSession.sparkContext.broadcast(common)
-
-        def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = [_prefix(shingle_set(x), *known.value, COUNT_REACH)
-                         for x in column_bytes(batch.column(0))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([known.value[0][:0], *found]))], ["shingle"])
-
-        rows = (frame.mapInArrow(prefixes, "shingle bigint").groupBy("shingle").count()
-                .where(F.col("count") >= COMMON_FROM).orderBy(F.desc("count"), "shingle")
-                .limit(COMMON_SHINGLES).toArrow())
-        common = _most_counted(*(np.concatenate([old, rows.column(i).to_numpy()])
-                                 for i, old in enumerate(common)))
-    return common
-
-
-def _most_counted(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each shingle with its highest count, in order; at most ``COMMON_SHINGLES`` of them."""
-    order = np.lexsort((-counts, shingles))
-    shingles, counts = shingles[order], counts[order]
-    first = np.append(True, shingles[1:] != shingles[:-1])[:len(shingles)]
-    shingles, counts = shingles[first], counts[first]
-    kept = np.sort(np.lexsort((shingles, -counts))[:COMMON_SHINGLES])
-    return shingles[kept], counts[kept]
-
-
-def _prefix(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray,
-            reach: int = 1) -> np.ndarray:
-    """The first shingles in the common order: rare ones by hash, then common ones by count.
-
-    They are as many as linked sets need, ``reach`` times.
+
+def _shingle_levels(docs: DataFrame, text: str) -> np.ndarray:
+    """For each counter, how often its shingles stand in documents, on a logarithmic scale.
+
+    All shingles of all documents are counted, each in the counter of its lowest bits. Tasks send
+    whole rows of counters, so what they shuffle doesn't grow with the number of shingles.
     """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            found = [_counter(shingle_set(x)) for x in column_bytes(batch.column(0))]
+            total += np.bincount(np.concatenate([np.zeros(0, np.int64), *found]),
+                                 minlength=len(total))
+        rows = total.reshape(-1, COUNTER_ROW)
+        used = np.flatnonzero(rows.any(axis=1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used), pa.array([rows[i].astype(np.min_scalar_type(rows[i].max())).tobytes()
+                                       for i in used], pa.binary())], ["part", "counts"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                values = np.frombuffer(counts, f"u{len(counts) // COUNTER_ROW}")
+                sums[part] = sums.get(part, 0) + values.astype(np.int64)
+        levels = [(np.log2(1 + x) * 512).astype(np.uint16).tobytes() for x in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()),
+                                          pa.array(levels, pa.binary())], ["part", "levels"])
+
+    found = (docs.select(docs[f"`{text}`"].alias("text"))
+             .mapInArrow(count, "part bigint, counts binary").repartition("part")
+             .mapInArrow(merge, "part bigint, levels binary").toArrow())
+    levels = np.zeros(1 << COUNTER_BITS, np.uint16)
+    for part, row in zip(*(c.to_pylist() for c in found.columns)):
+        levels[part * COUNTER_ROW:(part + 1) * COUNTER_ROW] = np.frombuffer(row, np.uint16)
+    return levels
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return shingles & ((1 << COUNTER_BITS) - 1)
+
+
+def _prefix(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The first shingles in the common order, by level and then by hash: as many as linked sets
+    need to share one."""
     n = len(shingles)
-    length = reach * (n - -(-THRESHOLD * n // 100) + 1) if n else 0
-    if not len(common) or not n:
-        return shingles[:length]
-    at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-    known = common[at] == shingles
-    rare = shingles[~known]
-    if len(rare) >= length:
-        return rare[:length]
-    rest, often = shingles[known], counts[at[known]]
-    return np.concatenate([rare, rest[np.lexsort((rest, often))]])[:length]
+    length = n - -(-THRESHOLD * n // 100) + 1 if n else 0
+    return shingles[np.argsort(levels[_counter(shingles)], kind="stable")[:length]]
 
 
 def _filter_words(keys: DataFrame, key: str) -> np.ndarray:
@@ -142,16 +138,28 @@ def _in_filter(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (words[bit >> 6] >> (bit & 63)) & 1 == 1
 
 
-def _shared_prefixes(nodes: DataFrame) -> DataFrame:
-    """Rows (``shingle``, ``node``, ``size``, ``place``) of shingles that can link two nodes.
+def _groups(named: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes (``node``, ``group``, ``size``, ``origin``, ``row``), ``origin`` naming a text that
+    has the node's set, and the prefixes of all groups (``group``, ``size``, ``prefix``)."""
+    spark = named.sparkSession
+    nodes = write_table(
+        named.where("size > 0").groupBy("node").agg(
+            F.min(F.struct("row", "group", "size", "origin")).alias("first"))
+        .select("node", "first.*"), work_path(spark, "nodes"))
+    rows = nodes.groupBy("group").agg(F.min("row").alias("row")).select("row")
+    return nodes, named.select("row", "group", "size", "prefix").join(rows, "row", "left_semi")
+
+
+def _shared_prefixes(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows (``shingle``, ``group``, ``size``, ``place``) of shingles that can link two nodes.
 
-    Shingles of one document alone are dropped by a bit filter; a few may slip through it.
+    Shingles of one group alone are dropped by a bit filter; a few may slip through it. A group
+    of several nodes has a row of its own, with the group in the shingle's place.
     """
     spark = nodes.sparkSession
-    shared = (nodes.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count()
+    shared = (groups.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count()
               .where("count > 1").select("shingle"))
     words = spark.sparkContext.broadcast(_filter_words(shared, "shingle"))
-    frame = nodes.select("node", "size", "prefix")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,32 +171,32 @@ def _shared_prefixes(nodes: DataFrame) -> DataFrame:
             found = np.flatnonzero(_in_filter(words.value, shingles))
             rows = pa.array(owner[found])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(shingles[found]), batch.column("node").take(rows),
+                [pa.array(shingles[found]), batch.column("group").take(rows),
                  batch.column("size").take(rows), pa.array(place[found].astype(np.int64))],
-                ["shingle", "node", "size", "place"])
+                ["shingle", "group", "size", "place"])
 
-    return write_table(
-        frame.mapInArrow(keep, "shingle bigint, node bigint, size bigint, place bigint"),
-        work_path(spark, "prefixes"))
+    schema = "shingle bigint, group bigint, size bigint, place bigint"
+    inner = nodes.groupBy("group").agg(F.count("*").alias("n"), F.min("size").alias("size")).where(
+        "n > 1").select(F.col("group").alias("shingle"), "group", "size",
+                        F.lit(0).cast("bigint").alias("place"))
+    return write_table(groups.select("group", "size", "prefix").mapInArrow(keep, schema)
+                       .unionByName(inner), work_path(spark, "prefixes"))
 
 
-def _node_sets(docs: DataFrame, text: str, pairs: DataFrame) -> DataFrame:
+def _node_sets(docs: DataFrame, text: str, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The whole shingle sets of the nodes in ``pairs``, as ``node`` and ``shingles``."""
     spark = docs.sparkSession
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    words = spark.sparkContext.broadcast(_filter_words(nodes, "node"))
+    wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
+    words = spark.sparkContext.broadcast(_filter_words(wanted, "origin"))
     frame = docs.select(docs[f"`{text}`"].alias("text"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {}
-            for value in column_bytes(batch.column(0)):
-                shingles = shingle_set(value)
-                name = set_id(shingles)
-                if _in_filter(words.value, np.int64(name)):
-                    found[name] = shingles.tobytes()
+            texts = {_text_name(value): value for value in column_bytes(batch.column(0))}
+            near = _in_filter(words.value, np.fromiter(texts, np.int64, len(texts)))
+            found = [shingle_set(value).tobytes() for value, hit in zip(texts.values(), near) if hit]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())],
+                [pa.array([_name(x) for x in found], pa.int64()), pa.array(found, pa.binary())],
                 ["node", "shingles"])
 
     return (frame.mapInArrow(collect, "node bigint, shingles binary")
@@ -216,19 +224,6 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                        work_path(pairs.sparkSession, "links"))
 
 
-def _unresolved(prefixes: DataFrame, links: DataFrame | None) -> DataFrame:
-    """Prefix rows with their node's component, of shingles that several components hold."""
-    if links is None:
-        rows = prefixes.withColumn("component", F.col("node"))
-    else:
-        labels = connected_components(links)
-        rows = (prefixes.join(labels, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
-    apart = (rows.groupBy("shingle").agg(F.min("component").alias("p"), F.max("component").alias("q"))
-             .where("p != q").select("shingle"))
-    return write_table(rows.join(apart, "shingle"), work_path(prefixes.sparkSession, "apart"))
-
-
 def _can_link(one: str, two: str):
     """Size and position filters for two prefix rows whose shingle is their first common one."""
     return F.expr(f"""
@@ -237,70 +232,114 @@ def _can_link(one: str, two: str):
             >= {THRESHOLD} * ({one}.size + {two}.size)""")
 
 
-def _links(prefixes: DataFrame, docs: DataFrame, text: str) -> DataFrame | None:
+def _unresolved(prefixes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Prefix rows of shingles that several components hold, with the smallest and largest
+    component among their group's nodes, ``low`` and ``high``."""
+    spans = nodes.groupBy("group").agg(F.min("component").alias("low"),
+                                       F.max("component").alias("high"))
+    rows = prefixes.join(spans, "group")
+    apart = (rows.groupBy("shingle").agg(F.min("low").alias("p"), F.max("high").alias("q"))
+             .where("p != q").select("shingle"))
+    return write_table(rows.join(apart, "shingle"), work_path(prefixes.sparkSession, "apart"))
+
+
+def _group_pairs(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """Pairs of groups (``a``, ``b``) that can hold linked nodes of different components."""
+    inside = (F.col("x.group") == F.col("y.group")) & (F.col("shingle") == F.col("x.group"))
+    return (rows.alias("x").join(other.alias("y"), "shingle")
+            .where(F.least("x.low", "y.low") != F.greatest("x.high", "y.high"))
+            .where(inside | ((F.col("x.group") != F.col("y.group")) & _can_link("x", "y")))
+            .select(F.least("x.group", "y.group").alias("a"),
+                    F.greatest("x.group", "y.group").alias("b")).distinct())
+
+
+def _node_pairs(groups: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """The pairs of nodes (``a``, ``b``) of different components behind pairs of groups."""
+    one, two = (side.select(F.col("group").alias(key), F.col("node").alias(f"node_{key}"),
+                            F.col("component").alias(f"component_{key}"))
+                for side, key in ((left, "a"), (right, "b")))
+    return (groups.join(one, "a").join(two, "b").where("component_a != component_b")
+            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")))
+
+
+def _links(prefixes: DataFrame, nodes: DataFrame, docs: DataFrame, text: str) -> DataFrame | None:
     """Links that connect all nodes which any chain of links connects."""
     spark, links, tried = prefixes.sparkSession, None, None
     for turn in range(PIVOT_ROUNDS + 1):
-        rows = _unresolved(prefixes, links)
+        if links is None:
+            placed = nodes.withColumn("component", F.col("node"))
+        else:
+            placed = (nodes.join(connected_components(links), "node", "left")
+                      .withColumn("component", F.coalesce("component", "node")))
+        rows = _unresolved(prefixes, placed)
         if rows.isEmpty():
             break
         if turn < PIVOT_ROUNDS:
-            chance = F.xxhash64("node", F.lit(turn))
+            chance = F.xxhash64("group", F.lit(turn))
             other = rows.groupBy("shingle", F.pmod(chance, F.lit(PIVOTS)).alias("slot")).agg(
-                F.min_by(F.struct("node", "component", "size", "place"), chance).alias("p")
+                F.min_by(F.struct("group", "size", "place", "low", "high"), chance).alias("p")
             ).select("shingle", "p.*")
+            groups = write_table(_group_pairs(rows, other), work_path(spark, "group-pairs"))
+            first = placed.groupBy("group").agg(F.min_by(
+                F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("p")
+            ).select("group", "p.*")
+            pairs = _node_pairs(groups, placed, first).unionByName(
+                _node_pairs(groups, first, placed))
         else:
-            other = rows
-        pairs = (rows.alias("x").join(other.alias("y"), "shingle")
-                 .where(F.col("x.component") != F.col("y.component"))
-                 .where(_can_link("x", "y"))
-                 .select(F.least("x.node", "y.node").alias("a"),
-                         F.greatest("x.node", "y.node").alias("b")).distinct())
+            pairs = _node_pairs(_group_pairs(rows, rows), placed, placed)
+        pairs = pairs.distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = write_table(pairs, work_path(spark, "pairs"))
         tried = pairs if tried is None else tried.unionByName(pairs)
-        sets = write_table(_node_sets(docs, text, pairs), work_path(spark, "sets"))
+        sets = write_table(_node_sets(docs, text, nodes, pairs), work_path(spark, "sets"))
         found = _linked(pairs, sets)
         links = found if links is None else links.unionByName(found)
     return links
 
 
-def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                          keep: list[str] | None = None) -> DataFrame:
-    """Label every document with its group of near duplicates.
-
-    Returns one row per document: ``record`` (the ``keep`` columns, which must hold ``key``),
-    ``n_shingles`` and ``component_id``, the smallest key in reach of its links. Words stand
-    between white space, A-Z in lower case. A text with fewer than five words has one
-    shingle, its whole sequence. Null and empty texts have none, link with nothing and keep
-    their own key. Repeated rows and repeated keys are labelled like other copies.
-    """
+def _components(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
+    """Every document's ``record``, ``row`` number, set ``size`` and ``component``."""
     spark = docs.sparkSession
-    common = spark.sparkContext.broadcast(_common_shingles(docs, text))
+    levels = spark.sparkContext.broadcast(_shingle_levels(docs, text))
 
     def compute(texts: list[bytes]) -> pa.StructArray:
         sets = [shingle_set(x) for x in texts]
-        prefixes = [_prefix(x, *common.value) for x in sets]
+        prefixes = [_prefix(x, levels.value) for x in sets]
         return struct_array(
             size=pa.array([len(x) for x in sets], pa.int64()),
-            node=pa.array([set_id(x) for x in sets], pa.int64()),
+            node=pa.array([_name(x.tobytes()) for x in sets], pa.int64()),
+            group=pa.array([_name(p.tobytes(), b"%d" % len(x)) for p, x in zip(prefixes, sets)],
+                           pa.int64()),
+            origin=pa.array([_text_name(x) for x in texts], pa.int64()),
             prefix=pa.array(prefixes, pa.list_(pa.int64())))
 
     named = write_table(
-        annotate(docs, text, compute,
-                 "struct<size:bigint,node:bigint,prefix:array<bigint>>",
-                 [key] if keep is None else keep)
-        .select("record", "result.*"), work_path(spark, "shingles"))
-    full = named.where("size > 0")
-    prefixes = _shared_prefixes(full)
-    links = _links(prefixes, docs, text)
-    rows = named.select("record", "size", "node", F.col(f"record.`{key}`").alias("_key"))
+        annotate(docs, text, compute, "struct<size:bigint,node:bigint,group:bigint,origin:bigint,"
+                 "prefix:array<bigint>>", keep)
+        .select("record", "result.*").withColumn("row", F.monotonically_increasing_id()),
+        work_path(spark, "shingles"))
+    nodes, groups = _groups(named)
+    links = _links(_shared_prefixes(nodes, groups), nodes, docs, text)
+    rows = named.select("record", "row", "size", "node")
     if links is None:
-        rows = rows.withColumn("component", F.col("node"))
-    else:
-        rows = (rows.join(connected_components(links), "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
+        return rows.withColumnRenamed("node", "component")
+    return (rows.join(connected_components(links), "node", "left")
+            .withColumn("component", F.coalesce("component", "node")).drop("node"))
+
+
+def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                          keep: list[str] | None = None) -> DataFrame:
+    """Label every document with its group of near duplicates.
+
+    Returns one row per document: ``record`` (the ``keep`` columns, which must hold ``key``),
+    ``n_shingles`` and ``component_id``, the smallest key in reach of its links. Words stand
+    between white space, A-Z in lower case. A text with fewer than five words has one
+    shingle, its whole sequence. Null and empty texts have none, link with nothing and keep
+    their own key. Repeated rows and repeated keys are labelled like other copies.
+    """
+    rows = _components(docs, text, [key] if keep is None else keep).withColumn(
+        "_key", F.col(f"record.`{key}`"))
     least = rows.where("size > 0").groupBy("component").agg(F.min("_key").alias("least"))
     return rows.join(least, "component", "left").select(
         "record", F.col("size").alias("n_shingles"),
@@ -309,10 +348,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with one left of each group of near duplicates: the one with its smallest
-    key. Where rows share that key, one of them stays; texts without words all stay."""
-    found = near_duplicate_groups(docs, key, text, list(docs.columns))
-    first = found.where((F.col("n_shingles") == 0) | F.col(f"record.`{key}`").eqNullSafe(
-        F.col("component_id")))
-    order = Window.partitionBy("component_id", F.when(
-        F.col("n_shingles") == 0, F.monotonically_increasing_id())).orderBy(F.xxhash64("record"))
-    return first.withColumn("_n", F.row_number().over(order)).where("_n = 1").select("record.*")
+    key. Where rows share that key, one of them stays; texts without words all stay, and a null
+    key comes after all others."""
+    rows = _components(docs, text, list(docs.columns))
+    value = F.col(f"record.`{key}`")
+    first = (rows.where("size > 0").groupBy("component")
+             .agg(F.min(F.struct(value.isNull(), value, "row")).alias("first")).select("first.row"))
+    kept = rows.where("size = 0").select("row").unionByName(first)
+    return rows.join(kept, "row", "left_semi").select("record.*")

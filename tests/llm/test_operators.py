@@ -160,6 +160,39 @@ def test_near_duplicates_match_brute_force(spark):
     assert left.count() == len({w[1] for w in wanted})
 
 
+def test_copies_form_one_group(spark):
+    # "plumless" and "buckeroo" have the same CRC-32.
+    base = passage(2, 300)
+    texts = ["a b c d plumless", "a b c d buckeroo"] + [" ".join(base)] * 30
+    for i in range(60):
+        words = list(base)
+        for at in random.Random(i).sample(range(300), 1 + i % 14):
+            words[at] = f"new{i % 20}"
+        texts += [" ".join(words)] * (1 + i % 3)
+    rows = list(enumerate(texts))
+    wanted = brute_groups(rows)
+    found = near_duplicates.near_duplicate_groups(table(spark, texts)).collect()
+    assert {r["record"]["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {
+        i: wanted[i] for i, _ in rows}
+    left = near_duplicates.one_of_each_group(table(spark, texts))
+    assert sorted(r["doc_id"] for r in left.collect()) == sorted({w[1] for w in wanted})
+
+
+def test_nodes_with_one_prefix_are_compared(spark, monkeypatch):
+    levels = np.zeros(1 << near_duplicates.COUNTER_BITS, np.uint16)
+    monkeypatch.setattr(near_duplicates, "_shingle_levels", lambda docs, text: levels)
+    order = lambda text: near_duplicates.shingle_set(text.encode())
+    base = passage(3, 200)
+    texts, prefixes = [], set()
+    for i in range(200):
+        text = " ".join(base[:i] + [f"other{i}"] + base[i + 1:])
+        texts.append(text)
+        prefixes.add(near_duplicates._prefix(order(text), levels).tobytes())
+    assert len(prefixes) < len(texts)
+    found = near_duplicates.near_duplicate_groups(table(spark, texts)).collect()
+    assert {r["component_id"] for r in found} == {0}
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(1, 12)] + [(20, 21), (21, 20), (5, 5)]
     found = components.connected_components(spark.createDataFrame(chain, "a bigint, b bigint"))
