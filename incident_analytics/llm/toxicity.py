@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from incident_analytics.llm.texts import annotate, plain_words, struct_array
 SAMPLE = 10_000
 NEIGHBOURS = 15
 #: Share of the examples from which a word that they have gets a dense column.
-COMMON = 0.02
+COMMON = 0.05
 #: Texts that are compared with the dense columns at once.
 BATCH = 64
 #: Rounding error that single-precision scores stay below.
@@ -34,34 +35,42 @@ ROUNDING = 1e-5
 PRIOR_VOTES = 0.1
 
 
+def _word_counts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words as 64-bit hashes, and how often each stands in the text."""
+    counts = Counter(words)
+    return (np.fromiter(map(xxhash.xxh3_64_intdigest, counts), np.uint64, len(counts)).view(np.int64),
+            np.fromiter(counts.values(), np.int32, len(counts)))
+
+
+def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of several runs of an array, one run after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 class ExampleIndex:
     """Labelled unit vectors; ``class_weights`` are the votes of a clean and a toxic example.
 
-    Only the vectors are sent to tasks. Each process arranges them at its first search.
+    ``words`` are the sorted hashes of all terms. Example ``i`` has the ``terms`` (positions in
+    ``words``) and ``values`` from ``ends[i]`` to ``ends[i + 1]``. Only these arrays are sent to
+    tasks. Each process arranges them at its first search.
     """
 
-    def __init__(self, vocabulary: dict[bytes, float], vectors: Iterable[dict[int, float]],
-                 labels: list[int], keys: list, prior: float,
+    def __init__(self, words: np.ndarray, weights: np.ndarray, ends: np.ndarray, terms: np.ndarray,
+                 values: np.ndarray, labels: list[int], keys: list, prior: float,
                  class_weights: tuple[float, float] = (1.0, 1.0)):
-        self.weights = np.array(list(vocabulary.values()))
-        self.ids = {term: i for i, term in enumerate(vocabulary)}
-        self.prior = prior
-        self.labels, self.keys = list(labels), list(keys)
-        self.class_weights = class_weights
-        parts = [(np.fromiter(v, np.int32, len(v)), np.fromiter(v.values(), np.float32, len(v)))
-                 for v in vectors]
-        self.ends = np.cumsum([0] + [len(t) for t, _ in parts])
-        self.terms = np.concatenate([t for t, _ in parts] or [np.zeros(0, np.int32)])
-        self.values = np.concatenate([v for _, v in parts] or [np.zeros(0, np.float32)])
+        self.words, self.weights = words, weights
+        self.ends, self.terms, self.values = ends, terms, values.astype(np.float32)
+        self.labels, self.keys = labels, keys
+        self.prior, self.class_weights = prior, class_weights
         self.arranged = False
 
     def _arrange(self) -> None:
         """Dense columns of common terms, postings of the others."""
         size = len(self.labels)
         owner = np.repeat(np.arange(size, dtype=np.int32), np.diff(self.ends))
-        count = np.bincount(self.terms, minlength=len(self.ids))
+        count = np.bincount(self.terms, minlength=len(self.words))
         common = np.flatnonzero(count > COMMON * size)
-        self.column = np.full(len(self.ids), -1, np.int32)
+        self.column = np.full(len(self.words), -1, np.int32)
         self.column[common] = np.arange(len(common))
         dense = self.column[self.terms] >= 0
         self.dense = np.zeros((len(common), size), np.float32)
@@ -70,30 +79,32 @@ class ExampleIndex:
         order = order[np.argsort(self.terms[order], kind="stable")]
         self.owner, self.posted = owner[order], self.values[order]
         self.starts = np.append(0, np.cumsum(np.where(self.column < 0, count, 0)))
-        self.own = np.zeros(len(self.ids))  # the vector being compared; zero between searches
+        self.own = np.zeros(len(self.words))  # the vector being compared; zero between searches
         self.arranged = True
 
-    def vector(self, text: bytes) -> dict[int, float]:
-        """The unit vector of a text over the vocabulary; empty without its terms."""
-        found = [(self.ids[word], count) for word, count in Counter(plain_words(text)).items()
-                 if word in self.ids]
-        terms = np.array([t for t, _ in found], np.int64)
-        weights = (1 + np.log([n for _, n in found])) * self.weights[terms]
+    def vector(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Terms and weights of a text's unit vector; empty without a term of the examples."""
+        words, counts = _word_counts(plain_words(text))
+        terms = np.searchsorted(self.words, words)
+        known = terms < len(self.words)
+        known[known] = self.words[terms[known]] == words[known]
+        terms = terms[known]
+        weights = (1 + np.log(counts[known])) * self.weights[terms]
         norm = float(np.sqrt(weights @ weights))
-        return dict(zip(terms.tolist(), (weights / norm).tolist())) if norm else {}
+        return (terms, weights / norm) if norm else (terms[:0], weights[:0])
 
-    def nearest(self, vector: dict[int, float], k: int) -> list[tuple[float, int]]:
+    def nearest(self, vector: tuple[np.ndarray, np.ndarray], k: int) -> list[tuple[float, int]]:
         """The ``k`` most similar examples with any similarity, as (cosine, example)."""
         return self.search([vector], k)[0]
 
-    def search(self, vectors: list[dict[int, float]], k: int) -> list[list[tuple[float, int]]]:
+    def search(self, vectors: list[tuple[np.ndarray, np.ndarray]],
+               k: int) -> list[list[tuple[float, int]]]:
         """The nearest examples of each vector."""
         if not self.arranged:
             self._arrange()
         out = []
         for at in range(0, len(vectors), BATCH):
-            batch = [(np.fromiter(v, np.int64, len(v)), np.fromiter(v.values(), float, len(v)))
-                     for v in vectors[at:at + BATCH]]
+            batch = vectors[at:at + BATCH]
             wanted = np.zeros((len(batch), len(self.dense)), np.float32)
             for row, (terms, weights) in zip(wanted, batch):
                 column = self.column[terms]
@@ -106,7 +117,7 @@ class ExampleIndex:
               k: int) -> list[tuple[float, int]]:
         """Add the postings to the dense scores; the best examples by their exact cosines."""
         first, size = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
-        place = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+        place = _places(first, size)
         scores = scores + np.bincount(self.owner[place], self.posted[place] * np.repeat(
             weights, size), minlength=len(scores))
         least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
@@ -128,12 +139,6 @@ class ExampleIndex:
                 [self.keys[i] for _, i in near])
 
 
-def unit(vector: dict[int, float]) -> dict[int, float]:
-    """The vector at length one."""
-    norm = float(np.sqrt(sum(w * w for w in vector.values())))
-    return {t: float(w) / norm for t, w in vector.items()} if norm else {}
-
-
 def _origin(words: list[bytes]) -> int:
     """A number that near copies of a text mostly share: the smallest hash of its word pairs."""
     return min((zlib.crc32(b" ".join(p)) for p in zip(words, words[1:])), default=0)
@@ -175,35 +180,42 @@ def fit_examples(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
 
     def words(texts: list[bytes]) -> pa.StructArray:
         split = [plain_words(x) for x in texts]
-        counts = [Counter(x) for x in split]
+        counts = [_word_counts(x) for x in split]
         return struct_array(
             origin=pa.array([_origin(x) for x in split], pa.int64()),
-            terms=pa.array([list(c) for c in counts], pa.list_(pa.binary())),
-            counts=pa.array([list(c.values()) for c in counts], pa.list_(pa.int32())))
+            words=pa.array([c[0] for c in counts], pa.list_(pa.int64())),
+            counts=pa.array([c[1] for c in counts], pa.list_(pa.int32())))
 
     found = annotate(sample, "text", words,
-                     "struct<origin:bigint,terms:array<binary>,counts:array<int>>",
+                     "struct<origin:bigint,words:array<bigint>,counts:array<int>>",
                      ["key", "label"]).select(F.col("record.key").cast("string").alias("name"),
                                               "record.*", "result.*").toArrow()
-    found = found.sort_by([("key", "ascending"), ("label", "ascending")]).combine_chunks()
-    encoded = pa.concat_arrays([x.flatten() for x in found["terms"].chunks] or [
-        pa.array([], pa.binary())]).dictionary_encode()
-    terms = encoded.indices.to_numpy()
-    counts = np.concatenate([x.flatten().to_numpy() for x in found["counts"].chunks] or [
-        np.zeros(0, np.int32)])
-    lengths = np.array([len(x) for x in found["terms"]], np.int64)
-    classes = found["label"].to_numpy().astype(np.int64)
-    weights = _term_weights(terms, np.repeat(np.arange(len(lengths)), lengths), classes,
-                            found["origin"].to_numpy(), len(encoded.dictionary))
-    values, ends = (1 + np.log(counts)) * weights[terms], np.append(0, np.cumsum(lengths))
-    vectors = (unit(dict(zip(terms[a:b].tolist(), values[a:b].tolist())))
-               for a, b in zip(ends, ends[1:]))
-    return ExampleIndex(dict(zip(encoded.dictionary.to_pylist(), weights.tolist())), vectors,
-                        classes.tolist(), found["name"].to_pylist(),
-                        (totals[1] + 1) / (sum(totals) + 2),
+    order = pc.sort_indices(found.select(["key", "label"]), sort_keys=[
+        ("key", "ascending"), ("label", "ascending")]).to_numpy()
+    lengths = pc.list_value_length(found["words"]).to_numpy()
+    words, terms = _numbered(pc.list_flatten(found["words"]))
+    counts = pc.list_flatten(found["counts"]).to_numpy()
+    classes, origins, names = (found[c].to_numpy()[order] for c in ("label", "origin", "name"))
+    del found
+    place = _places((np.cumsum(lengths) - lengths)[order], lengths[order])
+    terms, counts, lengths = terms[place], counts[place], lengths[order]
+    owner = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    weights = _term_weights(terms, owner, classes.astype(np.int64), origins, len(words))
+    values = (1 + np.log(counts)) * weights[terms]
+    norms = np.sqrt(np.bincount(owner, values * values, minlength=len(lengths)))
+    values /= np.where(norms > 0, norms, 1)[owner]
+    return ExampleIndex(words, weights, np.append(0, np.cumsum(lengths)), terms, values,
+                        classes.tolist(), names.tolist(), (totals[1] + 1) / (sum(totals) + 2),
                         tuple(n / max(1, m) * scale for n, m in zip(totals, taken)))
 
 
+def _numbered(words: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words in order, and each word's position among them."""
+    distinct = np.sort(pc.unique(words).to_numpy())
+    return distinct, np.concatenate([np.zeros(0, np.int32)] + [
+        np.searchsorted(distinct, chunk.to_numpy()).astype(np.int32) for chunk in words.chunks])
+
+
 def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text",
                    keep: list[str] | None = None) -> DataFrame:
     """Score every document.

@@ -299,14 +299,18 @@ def test_toxicity_with_more_labels_than_examples(spark, monkeypatch):
 
 
 def test_nearest_examples_are_exact():
-    rng = random.Random(1)
-    vectors = [toxicity.unit({rng.randrange(30): rng.random() for _ in range(4)})
-               for _ in range(300)]
-    index = toxicity.ExampleIndex({str(i).encode(): 1.0 for i in range(30)}, vectors,
+    rng = np.random.default_rng(1)
+    table = rng.random((300, 30)) * (rng.random((300, 30)) < np.linspace(0.005, 0.4, 30))
+    table[np.arange(300), rng.integers(0, 30, 300)] += 0.5
+    table /= np.linalg.norm(table, axis=1, keepdims=True)
+    table[7] = table[8]
+    owner, terms = np.nonzero(table)
+    ends = np.searchsorted(owner, np.arange(301))
+    index = toxicity.ExampleIndex(np.arange(30), np.ones(30), ends, terms, table[owner, terms],
                                   [0] * 300, list(range(300)), 0.5)
-    for query in vectors[:20]:
-        brute = sorted((-sum(w * v.get(t, 0) for t, w in query.items()) for v in vectors))[:5]
-        assert [s for s, _ in index.nearest(query, 5)] == pytest.approx([-x for x in brute])
+    for query in table[:20]:
+        found = index.nearest((np.flatnonzero(query), query[query > 0]), 5)
+        assert [s for s, _ in found] == pytest.approx(np.sort(table @ query)[:-6:-1])
 
 
 def test_url_lists(spark):
