@@ -48,8 +48,8 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def shingle_set(text: bytes) -> np.ndarray:
-    """The distinct shingles of a text as sorted 64-bit hashes."""
+def _shingles(text: bytes) -> np.ndarray:
+    """All shingles of a text in its order, as 64-bit hashes."""
     words = space_words(text)
     if not words:
         return np.zeros(0, np.int64)
@@ -60,7 +60,13 @@ def shingle_set(text: bytes) -> np.ndarray:
     total = np.zeros(len(words) - SHINGLE_WORDS + 1, np.uint64)
     for i, factor in enumerate(_FACTORS):
         total += hashes[i:i + len(total)] * factor
-    return np.unique(_mixed(total).view(np.int64))
+    return _mixed(total).view(np.int64)
+
+
+def shingle_set(text: bytes) -> np.ndarray:
+    """The distinct shingles of a text as sorted 64-bit hashes."""
+    found = np.sort(_shingles(text))
+    return found[np.append(True, found[1:] != found[:-1])] if len(found) else found
 
 
 def _name(*parts: bytes) -> int:
@@ -75,7 +81,7 @@ def _text_name(text: bytes) -> int:
 
 
 def _shingle_levels(docs: DataFrame, text: str) -> np.ndarray:
-    """For each counter, how often its shingles stand in documents, on a logarithmic scale.
+    """For each counter, how often its shingles stand in the texts, on a logarithmic scale.
 
     All shingles of all documents are counted, each in the counter of its lowest bits. Tasks send
     whole rows of counters, so what they shuffle doesn't grow with the number of shingles.
@@ -83,7 +89,7 @@ def _shingle_levels(docs: DataFrame, text: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
-            found = [_counter(shingle_set(x)) for x in column_bytes(batch.column(0))]
+            found = [_counter(_shingles(x)) for x in column_bytes(batch.column(0))]
             total += np.bincount(np.concatenate([np.zeros(0, np.int64), *found]),
                                  minlength=len(total))
         rows = total.reshape(-1, COUNTER_ROW)
@@ -146,7 +152,8 @@ def _groups(named: DataFrame) -> tuple[DataFrame, DataFrame]:
         named.where("size > 0").groupBy("node").agg(
             F.min(F.struct("row", "group", "size", "origin")).alias("first"))
         .select("node", "first.*"), work_path(spark, "nodes"))
-    rows = nodes.groupBy("group").agg(F.min("row").alias("row")).select("row")
+    rows = write_table(nodes.groupBy("group").agg(F.min("row").alias("row")).select("row"),
+                       work_path(spark, "groups"))
     return nodes, named.select("row", "group", "size", "prefix").join(rows, "row", "left_semi")
 
 
@@ -235,8 +242,9 @@ def _can_link(one: str, two: str):
 def _unresolved(prefixes: DataFrame, nodes: DataFrame) -> DataFrame:
     """Prefix rows of shingles that several components hold, with the smallest and largest
     component among their group's nodes, ``low`` and ``high``."""
-    spans = nodes.groupBy("group").agg(F.min("component").alias("low"),
-                                       F.max("component").alias("high"))
+    spans = write_table(nodes.groupBy("group").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")),
+        work_path(prefixes.sparkSession, "spans"))
     rows = prefixes.join(spans, "group")
     apart = (rows.groupBy("shingle").agg(F.min("low").alias("p"), F.max("high").alias("q"))
              .where("p != q").select("shingle"))
