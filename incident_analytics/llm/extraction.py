@@ -31,59 +31,146 @@ RUN_WORDS = 8
 #: Share of a block's words in repeated runs from which it is boilerplate.
 COVERED = 0.5
 
+# A tag's attributes up to its end; quotes count only around values. Nothing is read twice, so
+# tags that never close take linear time. Such a tag reaches to the end of the page.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|))*+"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|button|iframe|svg|title)\b.*?"
-    r"(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.I | re.S)
-_ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_CHROME_ROLE = re.compile(
-    r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|banner|sponsored|promo|cookies?|consent|notice|"
-    r"comments?|sidebar|menu|nav|navigation|navbar|breadcrumbs?|footer|header|related|share|"
-    r"social|newsletter|subscribe|popup|modal|complementary|contentinfo)(?:$|[^a-z])", re.I)
+    rf"|<svg(?=[\s/]){_ATTRIBUTES}(?<=/)>"
+    r"|<(script|style|noscript|template|textarea|select|button|iframe|svg|title)(?=[\s/>]).*?"
+    r"(?:</\1(?=[\s/>])[^>]*+(?:>|\Z)|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|<[!?][^>]*+(?:>|\Z)", re.I | re.S)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++))?+""")
+#: Words in a class, id or role that mark what is not main text, and words that only say where
+#: or how it is laid out. A name such as ``site-footer`` must consist of both kinds alone.
+_CHROME_WORDS = frozenset(
+    "ad ads advert adverts advertisement banner sponsored promo cookie cookies consent notice "
+    "notices comment comments sidebar menu nav navigation navbar breadcrumb breadcrumbs footer "
+    "header related share sharing social newsletter subscribe popup modal complementary "
+    "contentinfo".split())
+_LAYOUT_WORDS = frozenset(
+    "site page main global top bottom left right primary secondary mobile sticky reader user box "
+    "bar block buttons area section container wrapper wrap inner outer widget list item items "
+    "links posts articles stories slot unit".split())
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _BODY = {"article", "main"}
 _CHROME = {"nav", "header", "footer", "aside", "form", "head", "menu", "dialog"}
-_GROUPS = _BODY | _CHROME | {"div", "section", "ul", "ol", "table", "body", "figure"}
-_BLOCKS = _GROUPS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "tr", "td", "th", "pre",
-                     "blockquote", "dl", "dt", "dd", "hr", "figcaption", "address", "html"}
+_BLOCKS = _BODY | _CHROME | _HEADINGS | {
+    "div", "section", "ul", "ol", "table", "body", "figure", "p", "li", "tr", "td", "th", "pre",
+    "blockquote", "dl", "dt", "dd", "hr", "figcaption", "address", "html"}
+_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
+         "source", "track", "wbr"}
+# Elements that end where the next of them starts, with the elements that hold them.
+_LIST = ("ul", "ol", "menu")
+_ITEMS = {"li": (("li",), _LIST), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+          "tr": (("tr",), ("table",)), "td": (("td", "th"), ("table", "tr")),
+          "th": (("td", "th"), ("table", "tr"))}
+
+
+def is_chrome(tag: str, attributes: str) -> bool:
+    """Whether an element is a menu, advert, notice or the like by its name, class, id or role."""
+    if tag in _CHROME:
+        return True
+    if tag in ("html", "body") or "=" not in attributes:
+        return False
+    for name, value in _ATTRIBUTE.findall(attributes):
+        if name.lower() in ("class", "id", "role"):
+            for token in value.strip("\"'").lower().split():
+                words = set(re.split(r"[-_]+", token)) - {""}
+                marks = words & _CHROME_WORDS
+                if tag in _HEADINGS:
+                    marks.discard("header")
+                if marks and words <= _CHROME_WORDS | _LAYOUT_WORDS:
+                    return True
+    return False
+
+
+class _Elements:
+    """The open elements of a page with the zone their text belongs to."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, str]] = []
+        self.places: dict[str, list[int]] = {}
+        self.blocks: list[int] = []
+
+    def zone(self) -> str:
+        return self.stack[-1][1] if self.stack else "open"
+
+    def last(self, tags: tuple[str, ...]) -> int:
+        """Place of the innermost open element of these, or -1."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=-1)
+
+    def open(self, tag: str, zone: str) -> None:
+        self.places.setdefault(tag, []).append(len(self.stack))
+        if tag in _BLOCKS:
+            self.blocks.append(len(self.stack))
+        self.stack.append((tag, zone))
+
+    def close(self, place: int) -> None:
+        """Close the element at this place and all within it."""
+        while len(self.stack) > place:
+            tag = self.stack.pop()[0]
+            self.places[tag].pop()
+            if tag in _BLOCKS:
+                self.blocks.pop()
+
+    def start(self, tag: str) -> None:
+        """Close the elements that end where this one starts."""
+        if tag in _BLOCKS and (at := self.last(("p",))) >= 0:
+            self.close(at)
+        if tag in _ITEMS:
+            same, holders = _ITEMS[tag]
+            if (at := self.last(same)) > self.last(holders):
+                self.close(at)
+
+    def end(self, tag: str) -> None:
+        """Close the element that an end tag refers to; one without such an element is ignored."""
+        at = self.last((tag,))
+        limit = self.last(_ITEMS[tag][1]) if tag in _ITEMS else -1
+        if tag not in _BLOCKS and self.blocks:
+            limit = self.blocks[-1]
+        if at > limit:
+            self.close(at)
 
 
 def page_blocks(page: str) -> tuple[list[str], list[str], list[str], bool]:
     """Blocks of the body, open blocks and boilerplate blocks, and whether there is a body."""
     found: dict[str, list[str]] = {"body": [], "open": [], "chrome": []}
-    stack: list[tuple[str, str]] = []
-    parts: list[str] = []
-    zone, seen, at = "open", False, 0
+    parts: dict[str, list[str]] = {zone: [] for zone in found}
+    elements = _Elements()
+    seen, at = False, 0
 
     def close() -> None:
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            found[zone].append(text)
-        parts.clear()
+        for zone, texts in parts.items():
+            if texts:
+                text = " ".join(html.unescape("".join(texts)).split())
+                if text:
+                    found[zone].append(text)
+                texts.clear()
 
     for token in _TOKEN.finditer(page):
-        parts.append(page[at:token.start()])
+        zone = elements.zone()
+        if at < token.start():
+            parts[zone].append(page[at:token.start()])
         at = token.end()
         tag = (token[3] or "").lower()
         if tag == "br":
-            parts.append(" ")
-        if tag not in _BLOCKS:
-            continue
-        close()
-        if tag not in _GROUPS:
+            parts[zone].append(" ")
+        if tag in _BLOCKS:
+            close()
+        if not tag:
             continue
         if token[2]:
-            if any(name == tag for name, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
-        elif not token[4].endswith("/"):
-            role = _ROLE.findall(token[4])
-            chrome = zone == "chrome" or tag in _CHROME or tag != "body" and any(
-                _CHROME_ROLE.search(x.strip("\"'")) for x in role)
-            seen |= tag in _BODY and not chrome
-            stack.append((tag, "chrome" if chrome else "body" if tag in _BODY else zone))
-        zone = stack[-1][1] if stack else "open"
-    parts.append(page[at:])
+            elements.end(tag)
+            continue
+        elements.start(tag)
+        if tag in _VOID or token[4].endswith("/"):
+            continue
+        zone = elements.zone()
+        chrome = zone == "chrome" or is_chrome(tag, token[4])
+        seen |= tag in _BODY and not chrome
+        elements.open(tag, "chrome" if chrome else "body" if tag in _BODY else zone)
+    parts[elements.zone()].append(page[at:])
     close()
     return found["body"], found["open"], found["chrome"], seen
 
