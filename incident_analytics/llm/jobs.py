@@ -23,8 +23,10 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: URL rules as (key, verdict); the longest one that fits decides.
 URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
              ("net/es/", "block"), ("net/fr/", "block"))
-#: Parts of host names that mark hosts to block where no rule fits.
-SPAM_NAMES = ("spam", "pills", "casino", "viagra", "porn", "payday", "jackpot")
+#: Words that mark a host to block where no rule fits. Only a whole word of the name counts, as
+#: between dots or hyphens.
+SPAM_WORDS = ("spam", "casino", "bets", "jackpot", "payday", "pills", "viagra", "porn", "adult",
+              "ads")
 
 
 def tokenizer_path() -> str:
@@ -89,13 +91,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by its URL: by the longest rule, else by its host's name.
+    """Allow or block every page by its URL: by the longest rule, else by the words of its host's name.
 
     Where no rule fits, a host on the list is blocked with or without a path in the URL.
     """
     pages = read_table(spark, folder, "pages", ["page_id", "url"])
     host = url_filter.url_host(F.col("url"))
-    spam = pages.where(host.rlike("|".join(SPAM_NAMES))).select(
+    spam = pages.where(host.rlike(rf"(\A|[.-])({'|'.join(SPAM_WORDS)})([.-]|\z)")).select(
         F.concat(host, F.lit("/")).alias("key")).distinct()
     lists = {verdict: spark.createDataFrame([(k,) for k, v in URL_RULES if v == verdict],
                                             "key string") for verdict in ("allow", "block")}

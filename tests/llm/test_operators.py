@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from incident_analytics.llm import (components, decontamination, extraction, fm_
                                     quality_rules, range_coder, token_files, tokens, toxicity,
                                     url_filter)
 from incident_analytics.llm.suffix_automaton import SuffixAutomaton
+from incident_analytics.llm.texts import plain_words
 
 WORDS = [f"{a}{b}" for a in "bcdfghklmn" for b in ("an", "or", "ti", "el", "us", "ake")]
 # A column that has the name of a result, to show that names can't clash.
@@ -99,6 +101,14 @@ def test_licences(spark):
     assert found[0]["n_words"] == 0 and len(found) == len(texts)
 
 
+@pytest.mark.parametrize("label", ["mit", "bsd", "isc"])
+def test_a_warranty_alone_names_its_licence(label):
+    matcher = licenses.LicenseMatcher(licenses.TEMPLATES, licenses.PHRASES)
+    words = plain_words(licenses.TEMPLATES[label].split("\n\n")[-1].encode())
+    spans = matcher.find([b"x", *words, b"y"])[1]
+    assert [(s["label"], s["start"], s["stop"]) for s in spans] == [(label, 1, len(words) + 1)]
+
+
 def brute_rules(text):
     words = re.findall("[^\x20\x09-\x0d]+", text or "")
     seen, repeated = {}, set()
@@ -328,13 +338,40 @@ def test_url_lists(spark):
 
 def test_blocked_hosts_without_a_path(spark, scratch):
     urls = ["http://casino.example", "http://casino.example?x=1", "http://casino.example/a",
-            "http://plain.example", "http://casino.com", None]
+            "http://plain.example", "http://casino.com", None, "http://www.free-bets.example/",
+            "http://spamassassin.example/"]
     spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id int, url string").write \
         .parquet(os.path.join(scratch, "pages.parquet"))
     found = {r["page_id"]: (r["path"], r["verdict"])
              for r in jobs.url_verdicts(spark, scratch).collect()}
     assert found == {0: ("", "block"), 1: ("", "block"), 2: ("/a", "block"), 3: ("", "allow"),
-                     4: ("", "block"), 5: ("", "allow")}
+                     4: ("", "block"), 5: ("", "allow"), 6: ("/", "block"), 7: ("/", "allow")}
+
+
+@pytest.mark.parametrize("inside,kept", [
+    ("One<p class='advert'>Buy now</p>Two", ["One", "Two"]),
+    ("One <span class=ad><span>Buy</span> now</span> two", ["One two"]),
+    ("<ul><li class='promo box'>Buy<ul><li>Now</li></ul>it<li>One</ul>", ["One"]),
+    ("<p class=cookie-notice>Agree<p>One<div id='site-footer'>End", ["One"]),
+    ("<div class='share-price'>One</div><div data-id='menu'>Two</div>", ["One", "Two"]),
+    ("<p title='class=menu'>One<h2 class=header>Two</h2>", ["One", "Two"]),
+    ("<style-note>One</style-note><p-card>Two</p-card><svg class=x/> three", ["OneTwo three"]),
+    ("<p title='a > b'>One</p><p title=it's>Two</p></span></td>Three", ["One", "Two", "Three"]),
+    ("<script>a</scripts>b</script >One<b", ["One"]),
+])
+def test_markup_of_a_body(inside, kept):
+    body, _, _, marked = extraction.page_blocks(f"<nav>Menu</nav><article>{inside}")
+    assert marked and body == kept
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a x=\"", "<!", "<p><b>", "<div></span>", "<li><div>"])
+def test_broken_markup_takes_linear_time(piece):
+    def seconds(count):
+        start = time.process_time()
+        extraction.page_blocks(piece * count)
+        return time.process_time() - start
+
+    assert seconds(100_000) < 40 * max(seconds(10_000), 0.01)
 
 
 def test_extraction(spark):
