@@ -20,16 +20,24 @@ _WEST, _SOUTH = -180 * CELLS, -90 * CELLS
 _AHEAD = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
-def grid_line(degrees: str, limit: int) -> Column:
-    """Number of the cell that a coordinate text falls in, counted from 0 degrees.
+def coordinate(degrees: str, limit: int) -> Column:
+    """The exact number in a coordinate text.
 
-    A coordinate on an edge belongs to the cell north or east of it. The text must be a plain
-    decimal number (``-77.2``) other than 0 and at most ``limit`` from 0; else NULL.
+    The text must be a plain decimal number (``-77.2``) other than 0 and at most ``limit`` from 0;
+    else NULL.
     """
     text = F.col(degrees)
     number = F.when(text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), text.try_cast("decimal(38,30)"))
-    valid = (number != 0) & (F.abs(number) <= limit)
-    return F.when(valid, F.floor(number * CELLS).cast("int"))
+    return F.when((number != 0) & (F.abs(number) <= limit), number)
+
+
+def grid_line(degrees: str, limit: int) -> Column:
+    """Number of the cell that a coordinate text falls in, counted from 0 degrees.
+
+    A coordinate on an edge belongs to the cell north or east of it. Texts without a valid
+    ``coordinate`` give NULL.
+    """
+    return F.floor(coordinate(degrees, limit) * CELLS).cast("int")
 
 
 def grid_counts(rows: DataFrame, event: str, order: str, marked: Column,
