@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ NEIGHBOURS = 15
 COMMON = 0.05
 #: Texts that are compared with the dense columns at once.
 BATCH = 64
+#: Examples that are weighted at once.
+BLOCK = 500
 #: Rounding error that single-precision scores stay below.
 ROUNDING = 1e-5
 #: Weight of the prior among the votes.
@@ -59,7 +62,7 @@ class ExampleIndex:
                  values: np.ndarray, labels: list[int], keys: list, prior: float,
                  class_weights: tuple[float, float] = (1.0, 1.0)):
         self.words, self.weights = words, weights
-        self.ends, self.terms, self.values = ends, terms, values.astype(np.float32)
+        self.ends, self.terms, self.values = ends, terms, values.astype(np.float32, copy=False)
         self.labels, self.keys = labels, keys
         self.prior, self.class_weights = prior, class_weights
         self.arranged = False
@@ -144,19 +147,41 @@ def _origin(words: list[bytes]) -> int:
     return min((zlib.crc32(b" ".join(p)) for p in zip(words, words[1:])), default=0)
 
 
-def _term_weights(terms: np.ndarray, owner: np.ndarray, labels: np.ndarray, origins: np.ndarray,
+def _blocks(ends: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Runs of ``BLOCK`` examples: their part of the postings, and each posting's example."""
+    for at in range(0, len(ends) - 1, BLOCK):
+        edges = ends[at:at + BLOCK + 1]
+        yield (slice(edges[0], edges[-1]),
+               np.repeat(np.arange(at, at + len(edges) - 1), np.diff(edges)))
+
+
+def _term_weights(terms: np.ndarray, ends: np.ndarray, labels: np.ndarray, origins: np.ndarray,
                   size: int) -> np.ndarray:
     """IDF times relevance frequency of each term, where near copies of an example count once."""
     first = np.zeros(len(labels), bool)
     first[np.unique(np.stack([labels, origins]), axis=1, return_index=True)[1]] = True
-    counted = first[owner]
-    clean, toxic = (np.bincount(terms[counted & (labels[owner] == k)], minlength=size)
-                    for k in (0, 1))
+    clean, toxic = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    for part, owner in _blocks(ends):
+        for k, seen in enumerate((clean, toxic)):
+            seen += np.bincount(terms[part][(first & (labels == k))[owner]], minlength=size)
     n0, n1 = (max(1, int((first & (labels == k)).sum())) for k in (0, 1))
     idf = np.log((n0 + n1 + 1) / np.maximum(1, clean + toxic))
     return idf * np.log2(2 + toxic / np.maximum(1, clean) * n0 / n1)
 
 
+def _unit_values(terms: np.ndarray, counts: np.ndarray, ends: np.ndarray,
+                 weights: np.ndarray) -> np.ndarray:
+    """The weights of all postings, scaled so that each example is a unit vector."""
+    out = np.zeros(len(terms), np.float32)
+    for part, owner in _blocks(ends):
+        values = (1 + np.log(counts[part])) * weights[terms[part]]
+        if len(values):
+            owner -= owner[0]
+            norms = np.sqrt(np.bincount(owner, values * values))
+            out[part] = values / np.where(norms > 0, norms, 1)[owner]
+    return out
+
+
 def fit_examples(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                  label: str = "toxic") -> ExampleIndex:
     """Weight the words of the examples and index them all.
@@ -188,23 +213,17 @@ def fit_examples(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
 
     found = annotate(sample, "text", words,
                      "struct<origin:bigint,words:array<bigint>,counts:array<int>>",
-                     ["key", "label"]).select(F.col("record.key").cast("string").alias("name"),
-                                              "record.*", "result.*").toArrow()
-    order = pc.sort_indices(found.select(["key", "label"]), sort_keys=[
-        ("key", "ascending"), ("label", "ascending")]).to_numpy()
-    lengths = pc.list_value_length(found["words"]).to_numpy()
-    words, terms = _numbered(pc.list_flatten(found["words"]))
+                     ["key", "label"]).orderBy("record.key", "record.label").select(
+        F.col("record.key").cast("string").alias("name"), "record.label", "result.*").toArrow()
+    ends = np.append(0, np.cumsum(pc.list_value_length(found["words"]).to_numpy()))
+    classes, origins, names = (found[c].to_numpy() for c in ("label", "origin", "name"))
     counts = pc.list_flatten(found["counts"]).to_numpy()
-    classes, origins, names = (found[c].to_numpy()[order] for c in ("label", "origin", "name"))
+    hashes = pc.list_flatten(found["words"])
     del found
-    place = _places((np.cumsum(lengths) - lengths)[order], lengths[order])
-    terms, counts, lengths = terms[place], counts[place], lengths[order]
-    owner = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-    weights = _term_weights(terms, owner, classes.astype(np.int64), origins, len(words))
-    values = (1 + np.log(counts)) * weights[terms]
-    norms = np.sqrt(np.bincount(owner, values * values, minlength=len(lengths)))
-    values /= np.where(norms > 0, norms, 1)[owner]
-    return ExampleIndex(words, weights, np.append(0, np.cumsum(lengths)), terms, values,
+    words, terms = _numbered(hashes)
+    del hashes
+    weights = _term_weights(terms, ends, classes.astype(np.int64), origins, len(words))
+    return ExampleIndex(words, weights, ends, terms, _unit_values(terms, counts, ends, weights),
                         classes.tolist(), names.tolist(), (totals[1] + 1) / (sum(totals) + 2),
                         tuple(n / max(1, m) * scale for n, m in zip(totals, taken)))
 
