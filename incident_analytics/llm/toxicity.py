@@ -50,6 +50,14 @@ def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+def _blocks(ends: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Runs of ``BLOCK`` examples: their part of the postings, and each posting's example."""
+    for at in range(0, len(ends) - 1, BLOCK):
+        edges = ends[at:at + BLOCK + 1]
+        yield (slice(edges[0], edges[-1]),
+               np.repeat(np.arange(at, at + len(edges) - 1), np.diff(edges)))
+
+
 class ExampleIndex:
     """Labelled unit vectors; ``class_weights`` are the votes of a clean and a toxic example.
 
@@ -70,18 +78,26 @@ class ExampleIndex:
     def _arrange(self) -> None:
         """Dense columns of common terms, postings of the others."""
         size = len(self.labels)
-        owner = np.repeat(np.arange(size, dtype=np.int32), np.diff(self.ends))
         count = np.bincount(self.terms, minlength=len(self.words))
         common = np.flatnonzero(count > COMMON * size)
         self.column = np.full(len(self.words), -1, np.int32)
         self.column[common] = np.arange(len(common))
-        dense = self.column[self.terms] >= 0
         self.dense = np.zeros((len(common), size), np.float32)
-        self.dense[self.column[self.terms[dense]], owner[dense]] = self.values[dense]
-        order = np.flatnonzero(~dense)
-        order = order[np.argsort(self.terms[order], kind="stable")]
-        self.owner, self.posted = owner[order], self.values[order]
         self.starts = np.append(0, np.cumsum(np.where(self.column < 0, count, 0)))
+        self.owner = np.empty(self.starts[-1], np.int32)
+        self.posted = np.empty(self.starts[-1], np.float32)
+        free = self.starts[:-1].copy()
+        for part, owner in _blocks(self.ends):
+            terms, values = self.terms[part], self.values[part]
+            column = self.column[terms]
+            dense = column >= 0
+            self.dense[column[dense], owner[dense]] = values[dense]
+            order = np.flatnonzero(~dense)
+            order = order[np.argsort(terms[order], kind="stable")]
+            different, first, sizes = np.unique(terms[order], return_index=True, return_counts=True)
+            place = np.arange(len(order)) + np.repeat(free[different] - first, sizes)
+            self.owner[place], self.posted[place] = owner[order], values[order]
+            free[different] += sizes
         self.own = np.zeros(len(self.words))  # the vector being compared; zero between searches
         self.arranged = True
 
@@ -147,14 +163,6 @@ def _origin(words: list[bytes]) -> int:
     return min((zlib.crc32(b" ".join(p)) for p in zip(words, words[1:])), default=0)
 
 
-def _blocks(ends: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Runs of ``BLOCK`` examples: their part of the postings, and each posting's example."""
-    for at in range(0, len(ends) - 1, BLOCK):
-        edges = ends[at:at + BLOCK + 1]
-        yield (slice(edges[0], edges[-1]),
-               np.repeat(np.arange(at, at + len(edges) - 1), np.diff(edges)))
-
-
 def _term_weights(terms: np.ndarray, ends: np.ndarray, labels: np.ndarray, origins: np.ndarray,
                   size: int) -> np.ndarray:
     """IDF times relevance frequency of each term, where near copies of an example count once."""
@@ -201,7 +209,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     parts = [known.where(F.col("label") == k).orderBy(F.xxhash64("key"), "key").limit(SAMPLE)
              for k in (0, 1)]
     rows = docs.select(docs[f"`{key}`"].alias("key"), docs[f"`{text}`"].alias("text"))
-    sample = rows.join(F.broadcast(parts[0].unionByName(parts[1])), "key")
+    sample = rows.join(F.broadcast(parts[0].unionByName(parts[1])), "key").orderBy("key", "label")
 
     def words(texts: list[bytes]) -> pa.StructArray:
         split = [plain_words(x) for x in texts]
@@ -213,7 +221,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
 
     found = annotate(sample, "text", words,
                      "struct<origin:bigint,words:array<bigint>,counts:array<int>>",
-                     ["key", "label"]).orderBy("record.key", "record.label").select(
+                     ["key", "label"]).select(
         F.col("record.key").cast("string").alias("name"), "record.label", "result.*").toArrow()
     ends = np.append(0, np.cumsum(pc.list_value_length(found["words"]).to_numpy()))
     classes, origins, names = (found[c].to_numpy() for c in ("label", "origin", "name"))
