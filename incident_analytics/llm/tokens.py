@@ -13,20 +13,20 @@ from __future__ import annotations
 import os
 import re
 import string
-import struct
 from collections.abc import Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-#: Pieces remembered by a task; the memory of older pieces is dropped beyond it.
-REMEMBERED = 1_000_000
+#: Pieces that a task remembers before it forgets those that it hasn't met for as many.
+REMEMBERED = 200_000
 #: Texts split at a time.
 GROUP = 256
 
 _LETTERS = string.ascii_letters + "".join(
     char for char in map(chr, range(0xC0, 0x100)) if char.isalpha())
-_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(string.punctuation)}]*)")
+_WORD = re.compile(f"[{_LETTERS}]+")
 
 
 class TokenEncoder:
@@ -41,9 +41,16 @@ class TokenEncoder:
         self.special = [str(token.content) for token in added]
         self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.known: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
         self.endings: dict[str, bytes] = {"": b""}
         self.symbols = {ord(char): self.tokenizer.pre_tokenizer.pre_tokenize_str(char)[0][0]
                         for char in " " + _LETTERS}
+        # The same model without the rules that split a text, for words that are split already.
+        self.words = Tokenizer(self.tokenizer.model)
+        self.words.pre_tokenizer = CharDelimiterSplit("\n")
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token[0] == self.symbols[32]]] = True
 
     @classmethod
     def load(cls, path: str) -> "TokenEncoder":
@@ -56,29 +63,45 @@ class TokenEncoder:
         found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found[0].ids, dtype="<u4")
 
-    def _word(self, word: str) -> bytes:
-        """The ids of a space and a word of Latin letters, which the model merges as one."""
-        found = self.tokenizer.model.tokenize((" " + word).translate(self.symbols))
-        return struct.pack(f"<{len(found)}I", *[token.id for token in found])
-
-    def _learn(self, pieces: list[str]) -> None:
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of a space and each word of Latin letters, which the model merges as one."""
+        for start in range(0, len(words), 5000):
+            lines = "\n".join([" " + word for word in words[start:start + 5000]])
+            found = self.words.encode_batch_fast([lines.translate(self.symbols)],
+                                                 add_special_tokens=False)
+            ids = np.array(found[0].ids, dtype="<u4")
+            data, starts = ids.tobytes(), (4 * np.flatnonzero(self.opens[ids])).tolist()
+            yield from (data[low:high] for low, high in zip(starts, [*starts[1:], len(data)]))
+
+    def _learn(self, pieces: set[str]) -> None:
         """Remember the ids of pieces; None for those that start with white space or are empty.
 
         Other pieces than words with their punctuation are encoded many at a time, with line
         feeds between them, if they hold no white space.
         """
-        others = []
-        for piece in pieces:
-            parts = _WORD.fullmatch(piece)
-            if not parts:
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+            self.endings = {"": b""}
+        known, older = self.known, self.older
+        others, words, ended = [], set(), []
+        for piece in pieces.difference(known):
+            if piece in older:
+                known[piece] = older[piece]
+                continue
+            word = piece.rstrip(string.punctuation)
+            if not (word.isalpha() if word.isascii() else _WORD.fullmatch(word)):
                 others.append(piece)
                 continue
-            word, ending = parts.groups()
-            if word not in self.known:
-                self.known[word] = self._word(word)
+            if len(word) < len(piece):
+                ended.append((piece, word, piece[len(word):]))
+            if word not in known:
+                words.add(word)
+        words = list(words)
+        known.update(zip(words, self._encode_words(words)))
+        for piece, word, ending in ended:
             if ending not in self.endings:
                 self.endings[ending] = self._encode(ending).tobytes()
-            self.known[piece] = self.known[word] + self.endings[ending]
+            known[piece] = known[word] + self.endings[ending]
         pieces = others
         plain = [piece for piece in pieces if piece.split() == [piece]]
         for piece in set(pieces).difference(plain):
@@ -96,15 +119,15 @@ class TokenEncoder:
         for start in range(0, len(texts), GROUP):
             group = texts[start:start + GROUP]
             pieces = [text.split(" ") for text in group]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                self.endings = {"": b""}
-            seen = set().union(*(x[1:] for x in pieces))
-            self._learn([piece for piece in seen if piece not in self.known])
+            self._learn(set().union(*(x[1:] for x in pieces)))
             for text, (first, *rest) in zip(group, pieces):
-                ids = [self.known[piece] for piece in rest]
-                if None in ids or any(token in text for token in self.special):
+                if any(token in text for token in self.special):
+                    yield self._encode(text)
+                    continue
+                try:
+                    ids = b"".join(map(self.known.__getitem__, rest))
+                except TypeError:  # white space on both sides of a space
                     yield self._encode(text)
-                else:
-                    head = self._encode(first).tobytes() if first else b""
-                    yield np.frombuffer(head + b"".join(ids), dtype="<u4")
+                    continue
+                head = self._encode(first).tobytes() if first else b""
+                yield np.frombuffer(head + ids, dtype="<u4")

@@ -29,7 +29,9 @@ NEIGHBOURS = 15
 #: Share of the examples from which a word that they have gets a dense column.
 COMMON = 0.05
 #: Texts that are compared with the dense columns at once.
-BATCH = 64
+BATCH = 256
+#: Texts whose vectors a task holds at once.
+HELD = 2048
 #: Examples that are weighted at once.
 BLOCK = 500
 #: Rounding error that single-precision scores stay below.
@@ -80,6 +82,7 @@ class ExampleIndex:
         size = len(self.labels)
         count = np.bincount(self.terms, minlength=len(self.words))
         common = np.flatnonzero(count > COMMON * size)
+        common = common[np.argsort(-count[common], kind="stable")]
         self.column = np.full(len(self.words), -1, np.int32)
         self.column[common] = np.arange(len(common))
         self.dense = np.zeros((len(common), size), np.float32)
@@ -118,18 +121,25 @@ class ExampleIndex:
 
     def search(self, vectors: list[tuple[np.ndarray, np.ndarray]],
                k: int) -> list[list[tuple[float, int]]]:
-        """The nearest examples of each vector."""
+        """The nearest examples of each vector.
+
+        Texts with the same most common words, such as those of one language, are compared
+        together, and only with the dense columns that one of them has.
+        """
         if not self.arranged:
             self._arrange()
-        out = []
-        for at in range(0, len(vectors), BATCH):
-            batch = vectors[at:at + BATCH]
+        columns = [self.column[terms] for terms, _ in vectors]
+        first = [np.sort(column[column >= 0])[:3].tolist() for column in columns]
+        order = sorted(range(len(vectors)), key=first.__getitem__)
+        out: list[list[tuple[float, int]]] = [[]] * len(vectors)
+        for at in range(0, len(order), BATCH):
+            batch = order[at:at + BATCH]
             wanted = np.zeros((len(batch), len(self.dense)), np.float32)
-            for row, (terms, weights) in zip(wanted, batch):
-                column = self.column[terms]
-                row[column[column >= 0]] = weights[column >= 0]
-            out += [self._best(scores, terms, weights, k)
-                    for scores, (terms, weights) in zip(wanted @ self.dense, batch)]
+            for row, i in zip(wanted, batch):
+                row[columns[i][columns[i] >= 0]] = vectors[i][1][columns[i] >= 0]
+            used = np.flatnonzero(wanted.any(axis=0))
+            for i, scores in zip(batch, wanted[:, used] @ self.dense[used]):
+                out[i] = self._best(scores, *vectors[i], k)
         return out
 
     def _best(self, scores: np.ndarray, terms: np.ndarray, weights: np.ndarray,
@@ -256,8 +266,10 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text",
 
     def compute(texts: list[bytes]) -> pa.StructArray:
         examples = shared.value
-        near = examples.search([examples.vector(x) for x in texts], NEIGHBOURS)
-        found = [examples.score(x) for x in near]
+        found = []
+        for at in range(0, len(texts), HELD):
+            near = examples.search([examples.vector(x) for x in texts[at:at + HELD]], NEIGHBOURS)
+            found += [examples.score(x) for x in near]
         return struct_array(score=pa.array([f[0] for f in found], pa.float64()),
                             evidence=pa.array([f[1] for f in found], pa.list_(pa.string())))
 

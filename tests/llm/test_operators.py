@@ -236,6 +236,18 @@ def test_token_encoder_equals_the_tokenizer():
     assert [ids.tolist() for ids in found] == [x.ids for x in expected]
 
 
+def test_token_encoder_forgets_pieces_and_stays_right(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 300)
+    monkeypatch.setattr(tokens, "GROUP", 2)
+    texts = [" ".join(["again, and", "naïve!", *(f"w{chr(97 + i % 26)}{'xyz'[i % 3] * (i // 9)}"
+                                                 for i in range(n, n + 90))]) for n in range(0, 900, 30)]
+    encoder = tokens.TokenEncoder(jobs.tokenizer_path())
+    plain = Tokenizer.from_file(jobs.tokenizer_path())
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert encoder.older and len(encoder.known) + len(encoder.older) < 1000
+
+
 def test_token_files_round_trip(spark, scratch):
     texts = ODD + ["a  b", " x\n y \n z", "it's <|endoftext|> 12", " ".join(passage(3, 50))]
     path = os.path.join(scratch, "tokens")
@@ -323,6 +335,22 @@ def test_nearest_examples_are_exact():
         assert [s for s, _ in found] == pytest.approx(np.sort(table @ query)[:-6:-1])
 
 
+def test_a_search_holds_few_vectors_at_once(spark, monkeypatch):
+    docs = table(spark, [" ".join(passage(i, 30)) for i in range(40)])
+    index = toxicity.fit_examples(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) toxic"))
+    expected = toxicity.score_toxicity(docs, index).collect()
+
+    def search(self, vectors, k, whole=toxicity.ExampleIndex.search):
+        assert len(vectors) <= 7
+        return whole(self, vectors, k)
+
+    monkeypatch.setattr(toxicity, "HELD", 7)
+    monkeypatch.setattr(toxicity, "BATCH", 3)
+    monkeypatch.setattr(toxicity.ExampleIndex, "search", search)
+    found = toxicity.score_toxicity(docs, index)
+    assert sorted(found.collect()) == sorted(expected)
+
+
 def test_url_lists(spark):
     urls = [None, "no url", "http://A.Example.com/en/x?q=/de/", "https://example.com", "x://com/#a",
             "http://badexample.com/en/", "http://b.net/fr", "http://b.net/fr/"]
