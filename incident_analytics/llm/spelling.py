@@ -111,6 +111,17 @@ def lookup_grams(word: str, frequent: frozenset[str]) -> list[tuple[int, str]]:
                                             found[1], found[0]))[:affected(grams) + 1]
 
 
+def letter_parity(word: str) -> int:
+    """One bit for each letter, set where the word has an odd number of them.
+
+    One edit changes at most two bits. Some rare letters share a bit, which changes nothing in that.
+    """
+    bits = 0
+    for letter in word:
+        bits ^= 1 << ord(letter) % 63
+    return bits
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """Every pair of words that differ by one inserted, deleted or replaced character.
 
@@ -126,19 +137,22 @@ def near_words(words: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*(column.take(rows) for column in batch.columns),
                  pa.array([place for found in grams for place, _ in found], pa.int32()),
-                 pa.array([gram for found in grams for _, gram in found], pa.string())],
-                ["word", "n", "size", "place", "gram"])
+                 pa.array([gram for found in grams for _, gram in found], pa.string()),
+                 pa.array(map(letter_parity, batch.column(0).to_pylist()), pa.int64()).take(rows)],
+                ["word", "n", "size", "place", "gram", "letters"])
 
     index = write_table(words.select("word", "n", F.length("word").alias("size")).mapInArrow(
-        run, "word string, n bigint, size int, place int, gram string"), work_path(
+        run, "word string, n bigint, size int, place int, gram string, letters bigint"), work_path(
         words.sparkSession, "gram-index"))
     other = index.select(F.col("word").alias("near"), F.col("n").alias("near_n"),
-                         F.col("size").alias("near_size"), F.col("place").alias("near_place"), "gram")
+                         F.col("size").alias("near_size"), F.col("place").alias("near_place"),
+                         F.col("letters").alias("near_letters"), "gram")
     # A gram before the edit keeps its distance from the start of the word, one after it that from
     # the end. Comparing numbers first leaves few words to compare.
     longer, moved = (F.col(c) - F.col(f"near_{c}") for c in ("size", "place"))
     found = index.join(other, "gram").where(
         longer.isin(0, 1) & ((moved == 0) | (moved == longer))
+        & (F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2)
         & ((longer == 1) | (F.col("word") < F.col("near")))
         & (F.levenshtein("word", "near", 1) == 1))
     pairs = found.select("word", "n", "near", "near_n").distinct()

@@ -141,6 +141,14 @@ def test_spelling_variants_equal_brute_force(spark):
     assert Counter(map(tuple, got)) == Counter(_variants(texts))
 
 
+def test_one_edit_changes_two_letters_at_most():
+    for word, near in (("station", "stations"), ("station", "ststion"), ("étages", "étage"),
+                       ("naïve", "naive"), ("aaaaa", "aaaa"), ("ÿÿÿÿÿ", "ÿÀÿÿÿ")):
+        changed = spelling.letter_parity(word) ^ spelling.letter_parity(near)
+        assert changed.bit_count() <= 2 and changed < 1 << 63
+    assert (spelling.letter_parity("station") ^ spelling.letter_parity("staple")).bit_count() > 2
+
+
 def test_spelling_variants_of_an_empty_table(spark):
     assert not spelling.spelling_variants(spark.createDataFrame([], "text string")).collect()
 
