@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from incident_analytics import schema
@@ -83,6 +84,31 @@ def test_tuning_chooses_on_training_rows_alone(spark, sf0001, scratch):
         stored.save_forest(spark, model, path)
 
 
+def test_tuning_trains_one_forest_a_fold(spark, sf001, monkeypatch):
+    """Six sizes take one forest a fold and the chosen one, and a cut tree is a shallow tree."""
+    fitted, fit = [], RandomForestClassifier.fit
+
+    def counted(learner, *args):
+        fitted.append((learner.getNumTrees(), learner.getMaxDepth()))
+        return fit(learner, *args)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", counted)
+    examples = stop_jobs.injury_examples(spark, sf001)
+    report, _ = tuning.tune_forest(examples)
+    best = report.where("best").first()
+    assert fitted == [(30, 10)] * 3 + [(best["trees"], best["depth"])]
+
+    rows = classify.prepare(examples, ("stop_id",), ("stop_id",)).withColumn(
+        "fold", tuning.fold_of(["stop_id"])).where("split = 'train'").cache()
+    report, _ = tuning.tune_forest(examples, trees=(1,), depths=(3, 6))
+    measure = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderPR")
+    for row in report.collect():
+        areas = [measure.evaluate(fit(classify.forest(trees=1, max_depth=row["depth"]),
+                                      rows.where(F.col("fold") != k)).transform(
+                                          rows.where(F.col("fold") == k))) for k in range(3)]
+        assert row["area_pr"] == pytest.approx(sum(areas) / 3, abs=1e-9)
+
+
 def test_folds_keep_stops_together(spark, sf0001):
     rows = read_stops(spark, sf0001).select("stop_id", tuning.fold_of(["stop_id"]).alias("fold"))
     assert rows.distinct().count() == rows.select("stop_id").distinct().count()
