@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+#: Rows whose texts and results a task holds at once.
+HELD = 2048
+
 _KEPT = (string.ascii_lowercase + string.digits).encode()
 #: Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 _PLAIN_WORDS = bytes(
@@ -42,7 +45,7 @@ def annotate(docs: DataFrame, text: str, compute: Callable[[list[bytes]], pa.Str
 
     ``record`` is a struct of the ``keep`` columns (all by default), so no column name of
     ``docs`` can clash with a result. ``result`` is the DDL of the struct that ``compute``
-    returns for a batch of texts. Null texts arrive as empty ones; one row comes out per row.
+    returns for some of the texts. Null texts arrive as empty ones; one row comes out per row.
     """
     names = list(docs.columns if keep is None else keep)
     record = F.struct(*[docs[f"`{name}`"] for name in names]).alias("record")
@@ -51,10 +54,12 @@ def annotate(docs: DataFrame, text: str, compute: Callable[[list[bytes]], pa.Str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.column(0)
-            column = rows.field(names.index(text)) if inside else batch.column(1)
-            yield pa.RecordBatch.from_arrays([rows, compute(column_bytes(column))],
-                                             ["record", "result"])
+            for at in range(0, batch.num_rows, HELD):
+                part = batch.slice(at, HELD)
+                rows = part.column(0)
+                column = rows.field(names.index(text)) if inside else part.column(1)
+                yield pa.RecordBatch.from_arrays([rows, compute(column_bytes(column))],
+                                                 ["record", "result"])
 
     schema = frame.select("record").schema.add("result", DataType.fromDDL(result))
     return frame.mapInArrow(run, schema)

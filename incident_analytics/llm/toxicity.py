@@ -30,6 +30,8 @@ NEIGHBOURS = 15
 COMMON = 0.05
 #: Texts that are compared with the dense columns at once.
 BATCH = 256
+#: Examples that they are compared with at once.
+COMPARED = 2048
 #: Texts whose vectors a task holds at once.
 HELD = 2048
 #: Examples that are weighted at once.
@@ -64,34 +66,34 @@ class ExampleIndex:
     """Labelled unit vectors; ``class_weights`` are the votes of a clean and a toxic example.
 
     ``words`` are the sorted hashes of all terms. Example ``i`` has the ``terms`` (positions in
-    ``words``) and ``values`` from ``ends[i]`` to ``ends[i + 1]``. Only these arrays are sent to
-    tasks. Each process arranges them at its first search.
+    ``words``) and ``values`` from ``ends[i]`` to ``ends[i + 1]``. They are arranged by term once,
+    before tasks get the index, and every value is kept in that order alone: each Python process
+    that searches holds an index of its own.
     """
 
     def __init__(self, words: np.ndarray, weights: np.ndarray, ends: np.ndarray, terms: np.ndarray,
                  values: np.ndarray, labels: list[int], keys: list, prior: float,
                  class_weights: tuple[float, float] = (1.0, 1.0)):
         self.words, self.weights = words, weights
-        self.ends, self.terms, self.values = ends, terms, values.astype(np.float32, copy=False)
         self.labels, self.keys = labels, keys
         self.prior, self.class_weights = prior, class_weights
-        self.arranged = False
+        self._arrange(ends, terms, values)
 
-    def _arrange(self) -> None:
+    def _arrange(self, ends: np.ndarray, all_terms: np.ndarray, all_values: np.ndarray) -> None:
         """Dense columns of common terms, postings of the others."""
         size = len(self.labels)
-        count = np.bincount(self.terms, minlength=len(self.words))
+        count = np.bincount(all_terms, minlength=len(self.words))
         common = np.flatnonzero(count > COMMON * size)
         common = common[np.argsort(-count[common], kind="stable")]
         self.column = np.full(len(self.words), -1, np.int32)
         self.column[common] = np.arange(len(common))
         self.dense = np.zeros((len(common), size), np.float32)
         self.starts = np.append(0, np.cumsum(np.where(self.column < 0, count, 0)))
-        self.owner = np.empty(self.starts[-1], np.int32)
+        self.owner = np.empty(self.starts[-1], np.min_scalar_type(size))
         self.posted = np.empty(self.starts[-1], np.float32)
         free = self.starts[:-1].copy()
-        for part, owner in _blocks(self.ends):
-            terms, values = self.terms[part], self.values[part]
+        for part, owner in _blocks(ends):
+            terms, values = all_terms[part], all_values[part]
             column = self.column[terms]
             dense = column >= 0
             self.dense[column[dense], owner[dense]] = values[dense]
@@ -101,8 +103,6 @@ class ExampleIndex:
             place = np.arange(len(order)) + np.repeat(free[different] - first, sizes)
             self.owner[place], self.posted[place] = owner[order], values[order]
             free[different] += sizes
-        self.own = np.zeros(len(self.words))  # the vector being compared; zero between searches
-        self.arranged = True
 
     def vector(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Terms and weights of a text's unit vector; empty without a term of the examples."""
@@ -126,8 +126,6 @@ class ExampleIndex:
         Texts with the same most common words, such as those of one language, are compared
         together, and only with the dense columns that one of them has.
         """
-        if not self.arranged:
-            self._arrange()
         columns = [self.column[terms] for terms, _ in vectors]
         first = [np.sort(column[column >= 0])[:3].tolist() for column in columns]
         order = sorted(range(len(vectors)), key=first.__getitem__)
@@ -138,7 +136,11 @@ class ExampleIndex:
             for row, i in zip(wanted, batch):
                 row[columns[i][columns[i] >= 0]] = vectors[i][1][columns[i] >= 0]
             used = np.flatnonzero(wanted.any(axis=0))
-            for i, scores in zip(batch, wanted[:, used] @ self.dense[used]):
+            wanted = wanted[:, used]
+            common = np.empty((len(batch), len(self.labels)), np.float32)
+            for low in range(0, len(self.labels), COMPARED):  # copies few columns' parts at once
+                common[:, low:low + COMPARED] = wanted @ self.dense[used, low:low + COMPARED]
+            for i, scores in zip(batch, common):
                 out[i] = self._best(scores, *vectors[i], k)
         return out
 
@@ -147,16 +149,15 @@ class ExampleIndex:
         """Add the postings to the dense scores; the best examples by their exact cosines."""
         first, size = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
         place = _places(first, size)
-        scores = scores + np.bincount(self.owner[place], self.posted[place] * np.repeat(
-            weights, size), minlength=len(scores))
+        rare = np.bincount(self.owner[place], self.posted[place] * np.repeat(weights, size),
+                           minlength=len(scores))
+        scores = scores + rare
         least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
         near = np.flatnonzero((scores > 0) & (scores >= least - ROUNDING))
-        self.own[terms] = weights
-        exact = []
-        for i in near.tolist():
-            part = slice(self.ends[i], self.ends[i + 1])
-            exact.append((round(float(self.own[self.terms[part]] @ self.values[part]), 12), i))
-        self.own[terms] = 0
+        column = self.column[terms]
+        common = self.dense[np.ix_(column[column >= 0], near)].astype(np.float64)
+        cosines = np.round(rare[near] + weights[column >= 0] @ common, 12)
+        exact = list(zip(cosines.tolist(), near.tolist()))
         return sorted(exact, key=lambda x: (-x[0], x[1]))[:k]
 
     def score(self, near: list[tuple[float, int]]) -> tuple[float, list]:
@@ -222,12 +223,11 @@ def fit_examples(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     sample = rows.join(F.broadcast(parts[0].unionByName(parts[1])), "key").orderBy("key", "label")
 
     def words(texts: list[bytes]) -> pa.StructArray:
-        split = [plain_words(x) for x in texts]
-        counts = [_word_counts(x) for x in split]
+        found = [(_origin(x), *_word_counts(x)) for x in map(plain_words, texts)]
         return struct_array(
-            origin=pa.array([_origin(x) for x in split], pa.int64()),
-            words=pa.array([c[0] for c in counts], pa.list_(pa.int64())),
-            counts=pa.array([c[1] for c in counts], pa.list_(pa.int32())))
+            origin=pa.array([f[0] for f in found], pa.int64()),
+            words=pa.array([f[1] for f in found], pa.list_(pa.int64())),
+            counts=pa.array([f[2] for f in found], pa.list_(pa.int32())))
 
     found = annotate(sample, "text", words,
                      "struct<origin:bigint,words:array<bigint>,counts:array<int>>",

@@ -11,14 +11,15 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from incident_analytics.llm import (components, decontamination, extraction, fm_index, jobs,
                                     licenses, near_duplicates, packing, quality_model,
-                                    quality_rules, range_coder, token_files, tokens, toxicity,
-                                    url_filter)
+                                    quality_rules, range_coder, texts, token_files, tokens,
+                                    toxicity, url_filter)
 from incident_analytics.llm.suffix_automaton import SuffixAutomaton
 from incident_analytics.llm.texts import plain_words
 
@@ -335,6 +336,31 @@ def test_nearest_examples_are_exact():
         assert [s for s, _ in found] == pytest.approx(np.sort(table @ query)[:-6:-1])
 
 
+def test_annotating_holds_few_texts_at_once(spark, monkeypatch):
+    def lengths(found):
+        assert len(found) <= 7
+        return texts.struct_array(size=pa.array([len(x) for x in found], pa.int64()))
+
+    monkeypatch.setattr(texts, "HELD", 7)
+    docs = table(spark, ["x" * i for i in range(40)] + [None]).coalesce(1)
+    for keep in (None, ["doc_id"]):
+        rows = texts.annotate(docs, "text", lengths, "struct<size:bigint>", keep).select(
+            "record.doc_id", "result.size").collect()
+        assert sorted(map(tuple, rows)) == [(i, i) for i in range(40)] + [(40, 0)]
+
+
+def test_an_index_holds_each_value_once():
+    rng = np.random.default_rng(2)
+    owner, terms = np.nonzero(rng.random((2000, 1000)) < 0.04)
+    values = rng.random(len(terms)).astype(np.float32)
+    index = toxicity.ExampleIndex(
+        np.arange(1000), np.ones(1000), np.searchsorted(owner, np.arange(2001)),
+        terms.astype(np.int32), values, [0] * 2000, list(range(2000)), 0.5)
+    index.nearest((terms[:5], np.full(5, 0.4)), 3)
+    held = sum(x.nbytes for x in vars(index).values() if isinstance(x, np.ndarray))
+    assert held < 8 * len(terms)
+
+
 def test_a_search_holds_few_vectors_at_once(spark, monkeypatch):
     docs = table(spark, [" ".join(passage(i, 30)) for i in range(40)])
     index = toxicity.fit_examples(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) toxic"))
