@@ -186,8 +186,10 @@ def _shared_prefixes(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     inner = nodes.groupBy("group").agg(F.count("*").alias("n"), F.min("size").alias("size")).where(
         "n > 1").select(F.col("group").alias("shingle"), "group", "size",
                         F.lit(0).cast("bigint").alias("place"))
-    return write_table(groups.select("group", "size", "prefix").mapInArrow(keep, schema)
-                       .unionByName(inner), work_path(spark, "prefixes"))
+    found = write_table(groups.select("group", "size", "prefix").mapInArrow(keep, schema)
+                        .unionByName(inner), work_path(spark, "prefixes"))
+    words.destroy()
+    return found
 
 
 def _node_sets(docs: DataFrame, text: str, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -206,8 +208,10 @@ def _node_sets(docs: DataFrame, text: str, nodes: DataFrame, pairs: DataFrame) -
                 [pa.array([_name(x) for x in found], pa.int64()), pa.array(found, pa.binary())],
                 ["node", "shingles"])
 
-    return (frame.mapInArrow(collect, "node bigint, shingles binary")
-            .dropDuplicates(["node"]))
+    sets = write_table(frame.mapInArrow(collect, "node bigint, shingles binary")
+                       .dropDuplicates(["node"]), work_path(spark, "sets"))
+    words.destroy()
+    return sets
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -270,18 +274,20 @@ def _node_pairs(groups: DataFrame, left: DataFrame, right: DataFrame) -> DataFra
             .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")))
 
 
-def _links(prefixes: DataFrame, nodes: DataFrame, docs: DataFrame, text: str) -> DataFrame | None:
-    """Links that connect all nodes which any chain of links connects."""
-    spark, links, tried = prefixes.sparkSession, None, None
+def _linked_nodes(prefixes: DataFrame, nodes: DataFrame, docs: DataFrame,
+                  text: str) -> DataFrame | None:
+    """The ``component`` of every ``node`` that has links; None if there are no links.
+
+    A round that finds links joins them to the components so far. After one without links, the
+    next round goes on with the same rows.
+    """
+    spark, linked, tried, rows = prefixes.sparkSession, None, None, None
+    placed = nodes.withColumn("component", F.col("node"))
     for turn in range(PIVOT_ROUNDS + 1):
-        if links is None:
-            placed = nodes.withColumn("component", F.col("node"))
-        else:
-            placed = (nodes.join(connected_components(links), "node", "left")
-                      .withColumn("component", F.coalesce("component", "node")))
-        rows = _unresolved(prefixes, placed)
-        if rows.isEmpty():
-            break
+        if rows is None:
+            rows = _unresolved(prefixes, placed)
+            if rows.isEmpty():
+                break
         if turn < PIVOT_ROUNDS:
             chance = F.xxhash64("group", F.lit(turn))
             other = rows.groupBy("shingle", F.pmod(chance, F.lit(PIVOTS)).alias("slot")).agg(
@@ -300,10 +306,18 @@ def _links(prefixes: DataFrame, nodes: DataFrame, docs: DataFrame, text: str) ->
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = write_table(pairs, work_path(spark, "pairs"))
         tried = pairs if tried is None else tried.unionByName(pairs)
-        sets = write_table(_node_sets(docs, text, nodes, pairs), work_path(spark, "sets"))
-        found = _linked(pairs, sets)
-        links = found if links is None else links.unionByName(found)
-    return links
+        if pairs.isEmpty():
+            continue
+        links = _linked(pairs, _node_sets(docs, text, nodes, pairs))
+        if links.isEmpty():
+            continue
+        if linked is not None:
+            links = links.unionByName(linked.select(F.col("node").alias("a"),
+                                                    F.col("component").alias("b")))
+        linked, rows = connected_components(links), None
+        placed = (nodes.join(linked, "node", "left")
+                  .withColumn("component", F.coalesce("component", "node")))
+    return linked
 
 
 def _components(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
@@ -327,12 +341,13 @@ def _components(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
                  "prefix:array<bigint>>", keep)
         .select("record", "result.*").withColumn("row", F.monotonically_increasing_id()),
         work_path(spark, "shingles"))
+    levels.destroy()
     nodes, groups = _groups(named)
-    links = _links(_shared_prefixes(nodes, groups), nodes, docs, text)
+    linked = _linked_nodes(_shared_prefixes(nodes, groups), nodes, docs, text)
     rows = named.select("record", "row", "size", "node")
-    if links is None:
+    if linked is None:
         return rows.withColumnRenamed("node", "component")
-    return (rows.join(connected_components(links), "node", "left")
+    return (rows.join(linked, "node", "left")
             .withColumn("component", F.coalesce("component", "node")).drop("node"))
 
 
@@ -346,8 +361,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     shingle, its whole sequence. Null and empty texts have none, link with nothing and keep
     their own key. Repeated rows and repeated keys are labelled like other copies.
     """
-    rows = _components(docs, text, [key] if keep is None else keep).withColumn(
-        "_key", F.col(f"record.`{key}`"))
+    rows = _components(docs, text, [key] if keep is None else keep)
+    rows = rows.withColumn("_key", F.col(f"record.`{key}`"))
     least = rows.where("size > 0").groupBy("component").agg(F.min("_key").alias("least"))
     return rows.join(least, "component", "left").select(
         "record", F.col("size").alias("n_shingles"),

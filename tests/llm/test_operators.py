@@ -204,6 +204,17 @@ def test_nodes_with_one_prefix_are_compared(spark, monkeypatch):
     assert {r["component_id"] for r in found} == {0}
 
 
+def test_links_of_one_round_are_joined_once(spark, monkeypatch):
+    joined = []
+    monkeypatch.setattr(near_duplicates, "connected_components", lambda links: (
+        joined.append(links), components.connected_components(links))[1])
+    base = passage(6, 100)
+    texts = [" ".join(base), " ".join(base + ["more"]), " ".join(passage(7, 100))]
+    found = near_duplicates.near_duplicate_groups(table(spark, texts)).collect()
+    assert {r["record"]["doc_id"]: r["component_id"] for r in found} == {0: 0, 1: 0, 2: 2}
+    assert len(joined) == 1
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(1, 12)] + [(20, 21), (21, 20), (5, 5)]
     found = components.connected_components(spark.createDataFrame(chain, "a bigint, b bigint"))
