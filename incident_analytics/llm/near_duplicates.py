@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from incident_analytics.llm.components import connected_components
 from incident_analytics.llm.texts import annotate, column_bytes, space_words, struct_array
-from incident_analytics.session import work_path
+from incident_analytics.session import small_batches, work_path
 from incident_analytics.sources import write_table
 
 SHINGLE_WORDS = 5
@@ -225,7 +225,7 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 both.sort(kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= THRESHOLD * (len(both) - common))
-            kept = batch.filter(pa.array(keep, pa.bool_()))
+            kept = batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
             yield pa.RecordBatch.from_arrays([kept.column(0), kept.column(1)], ["a", "b"])
 
     joined = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
@@ -361,7 +361,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     shingle, its whole sequence. Null and empty texts have none, link with nothing and keep
     their own key. Repeated rows and repeated keys are labelled like other copies.
     """
-    rows = _components(docs, text, [key] if keep is None else keep)
+    with small_batches(docs.sparkSession):
+        rows = _components(docs, text, [key] if keep is None else keep)
     rows = rows.withColumn("_key", F.col(f"record.`{key}`"))
     least = rows.where("size > 0").groupBy("component").agg(F.min("_key").alias("least"))
     return rows.join(least, "component", "left").select(
@@ -373,7 +374,8 @@ def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """The documents with one left of each group of near duplicates: the one with its smallest
     key. Where rows share that key, one of them stays; texts without words all stay, and a null
     key comes after all others."""
-    rows = _components(docs, text, list(docs.columns))
+    with small_batches(docs.sparkSession):
+        rows = _components(docs, text, list(docs.columns))
     value = F.col(f"record.`{key}`")
     first = (rows.where("size > 0").groupBy("component")
              .agg(F.min(F.struct(value.isNull(), value, "row")).alias("first")).select("first.row"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incident_analytics.llm.tokens import TokenEncoder
-from incident_analytics.session import work_path
+from incident_analytics.session import small_batches, work_path
 from incident_analytics.sources import write_table
 
 #: Tokens and pieces that one group holds at most on average.
@@ -145,6 +145,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     and empty texts are one piece with the end id alone. Repeated rows are packed one by one.
     """
     pieces = document_pieces(docs, tokenizer, capacity, end_id, text, keep)
-    pieces = write_table(pieces.withColumn("piece_key", F.monotonically_increasing_id()),
-                         work_path(docs.sparkSession, "pieces"))
+    with small_batches(docs.sparkSession):
+        pieces = write_table(pieces.withColumn("piece_key", F.monotonically_increasing_id()),
+                             work_path(docs.sparkSession, "pieces"))
     return pieces.join(pack(pieces, capacity), "piece_key").drop("piece_key")

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incident_analytics.llm.texts import annotate, plain_words, struct_array
+from incident_analytics.session import small_batches, work_path
+from incident_analytics.sources import write_table
 
 #: Labelled documents of each class that a model learns from at most.
 SAMPLE = 10_000
@@ -280,4 +282,6 @@ def clean_documents(docs: DataFrame, index: ExampleIndex, threshold: float = 0.3
                     text: str = "text") -> DataFrame:
     """The documents that score below the threshold, with their own columns."""
     scored = score_toxicity(docs, index, text)
-    return scored.where(F.col("result.score") < threshold).select("record.*")
+    clean = scored.where(F.col("result.score") < threshold).select("record.*")
+    with small_batches(docs.sparkSession):
+        return write_table(clean, work_path(docs.sparkSession, "clean"))

@@ -204,6 +204,24 @@ def test_nodes_with_one_prefix_are_compared(spark, monkeypatch):
     assert {r["component_id"] for r in found} == {0}
 
 
+def test_tasks_hold_few_long_rows(spark, monkeypatch):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual, seen = spark.conf.get(name), []
+    for module in (near_duplicates, toxicity, packing):
+        write = module.write_table
+        monkeypatch.setattr(module, "write_table", lambda df, path, write=write: (
+            seen.append((path.split("/")[-1].split("-")[0], int(spark.conf.get(name)))),
+            write(df, path))[1])
+    docs = table(spark, [" ".join(passage(4, 50))] * 2 + [" ".join(passage(5, 50))])
+    labels = spark.createDataFrame([(0, 1), (2, 0)], "doc_id bigint, toxic int")
+    near_duplicates.one_of_each_group(docs)
+    toxicity.clean_documents(docs, toxicity.fit_examples(docs, labels))
+    packing.pack_documents(docs, jobs.tokenizer_path())
+    rows = dict(seen)
+    assert max(rows[x] for x in ("shingles", "prefixes", "clean", "pieces")) <= 2048
+    assert spark.conf.get(name) == usual
+
+
 def test_links_of_one_round_are_joined_once(spark, monkeypatch):
     joined = []
     monkeypatch.setattr(near_duplicates, "connected_components", lambda links: (
