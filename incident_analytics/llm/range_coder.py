@@ -7,7 +7,8 @@ bits follow. Event frequencies adapt after each id; the mean of two frequency ta
 the last event and by which predictions exist, drives the arithmetic coding.
 
 Every block starts with a fresh model and can be decoded by itself. NumPy advances all blocks
-of a group by one id at a time, so Python's cost is shared by the blocks.
+of a group by one id at a time, so Python's cost is shared by the blocks. All tables hold the
+blocks side by side: at each id most blocks need the same few entries, which then lie together.
 """
 
 from __future__ import annotations
@@ -22,14 +23,17 @@ TOTAL_BITS = 13
 TOTAL = 1 << TOTAL_BITS
 RATE = 4
 HASH_BITS = 10
+#: Ids below this are counted in a table, without sorting them.
+COUNTED = 1 << 20
 
 
 class _Model:
     """The adaptive state of ``width`` blocks."""
 
     def __init__(self, width: int, classes: int):
-        self.events = classes + 2
+        self.events, self.width = classes + 2, width
         self.lanes = np.arange(width)
+        self.columns = self.lanes * (self.events + 1)
         steps = np.arange(self.events + 1)
         flat = (steps * TOTAL // self.events).astype(np.int16)
         self.by_event = np.tile(flat, (width * self.events, 1))
@@ -45,18 +49,18 @@ class _Model:
         """For the first ``n`` blocks: both predictions and the mixed cumulative frequencies."""
         lanes, mask = self.lanes[:n], (1 << HASH_BITS) - 1
         last, earlier = self.previous[0][:n], self.previous[1][:n]
-        base = lanes << HASH_BITS
-        self.slots = base + ((last * 40503 + earlier * 30011 + 7) & mask), base + (last & mask)
-        second, first = self.after[0][self.slots[0]], self.after[1][self.slots[1]]
-        self.rows = (lanes * self.events + self.event[:n],
-                     lanes * 4 + (second >= 0) + 2 * (second == first))
+        self.slots = tuple((slot & mask) * self.width + lanes for slot in (
+            last * 40503 + earlier * 30011 + 7, last))
+        second, first = (after.take(slot) for after, slot in zip(self.after, self.slots))
+        guess = (second >= 0) + 2 * (second == first)
+        self.rows = self.event[:n] * self.width + lanes, guess * self.width + lanes
         self.tables = (self.by_event.take(self.rows[0], axis=0),
                        self.by_guess.take(self.rows[1], axis=0))
         return second, first, (self.tables[0] + self.tables[1]) >> 1
 
     def interval(self, table: np.ndarray, event: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of each block's event in its cumulative frequencies."""
-        at = self.lanes[:len(event)] * (self.events + 1) + event
+        at = self.columns[:len(event)] + event
         start = table.take(at).astype(np.int64)
         return start, table.take(at + 1) - start
 
@@ -64,7 +68,7 @@ class _Model:
         target = self.targets.take(event, axis=0)
         for table, rows, old in zip((self.by_event, self.by_guess), self.rows, self.tables):
             new = old + ((target - old) >> RATE)
-            table.view(self.row)[rows, 0] = new.view(self.row)[:, 0]
+            table.view(self.row)[:, 0][rows] = new.view(self.row)[:, 0]
         for after, slot in zip(self.after, self.slots):
             after[slot] = rank
         self.previous[1][:n] = self.previous[0][:n]
@@ -77,32 +81,34 @@ class _Writer:
 
     def __init__(self, width: int, most: int):
         self.low, self.range = np.zeros(width, np.int64), np.full(width, 1 << 32, np.int64)
-        self.words, self.used = np.zeros((width, most), np.uint16), np.zeros(width, np.int64)
+        self.words, self.used = np.zeros((most, width), np.uint16), np.zeros(width, np.int64)
+        self.lanes = np.arange(width)
 
     def put(self, lanes, start: np.ndarray, size: np.ndarray, bits: np.ndarray | int) -> None:
         step = self.range[lanes] >> bits
         low, span = self.low[lanes] + step * start, step * size
         carry = low >> 32
         if carry.any():
-            owners = np.arange(len(self.low))[lanes][carry > 0]
+            owners = self.lanes[lanes][carry > 0]
             at = self.used[owners] - 1
             while len(owners):
-                self.words[owners, at] += 1
-                over = self.words[owners, at] == 0
+                self.words[at, owners] += 1
+                over = self.words[at, owners] == 0
                 owners, at = owners[over], at[over] - 1
             low &= 0xFFFFFFFF
         self.low[lanes], self.range[lanes] = low, span
-        self._shift(np.arange(len(self.low))[lanes][span < 1 << 16])
+        self._shift(self.lanes[lanes][span < 1 << 16])
 
     def _shift(self, lanes: np.ndarray) -> None:
-        self.words[lanes, self.used[lanes]] = self.low[lanes] >> 16
-        self.used[lanes] += 1
-        self.low[lanes] = (self.low[lanes] & 0xFFFF) << 16
+        low, used = self.low[lanes], self.used[lanes]
+        self.words[used, lanes] = low >> 16
+        self.used[lanes] = used + 1
+        self.low[lanes] = (low & 0xFFFF) << 16
         self.range[lanes] <<= 16
 
     def finish(self) -> None:
         for _ in range(2):
-            self._shift(np.arange(len(self.low)))
+            self._shift(self.lanes)
 
 
 @dataclass
@@ -125,16 +131,21 @@ def _checksums(ids: np.ndarray, block: int) -> bytes:
 def encode(ids: np.ndarray, block: int) -> CodedGroup:
     """Code 32-bit ids in blocks of ``block`` ids each."""
     ids = np.ascontiguousarray(ids, dtype="<u4")
-    distinct, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    if ids.max(initial=0) < COUNTED:
+        places, counts = ids, np.bincount(ids)
+        distinct = np.arange(len(counts), dtype="<u4")
+    else:
+        distinct, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
     order = np.argsort(-counts, kind="stable")
     rank_of = np.empty(len(order), np.int64)
     rank_of[order] = np.arange(len(order))
+    order = order[:np.count_nonzero(counts)]
     width = -(-len(ids) // block)
     ranks = np.zeros(width * block, np.int64)
-    ranks[:len(ids)] = rank_of[inverse]
+    ranks[:len(ids)] = rank_of.take(places)
     ranks = np.ascontiguousarray(ranks.reshape(width, block).T)
-    classes = len(distinct).bit_length()
-    lengths = np.frexp(np.arange(1, len(distinct) + 1))[1] - 1
+    classes = len(order).bit_length()
+    lengths = np.frexp(np.arange(1, len(order) + 1))[1] - 1
     model, writer = _Model(width, classes), _Writer(width, 3 * block + 4)
     for step in range(min(block, len(ids))):
         n = width if step < len(ids) - (width - 1) * block else width - 1
@@ -153,7 +164,8 @@ def encode(ids: np.ndarray, block: int) -> CodedGroup:
         writer.put(literal, rest, np.int64(1), bits)
         model.update(n, event, rank)
     writer.finish()
-    payload = b"".join(w[:u].tobytes() for w, u in zip(writer.words, writer.used))
+    words = np.ascontiguousarray(writer.words[:writer.used.max(initial=0)].T)
+    payload = b"".join(w[:u].tobytes() for w, u in zip(words, writer.used))
     return CodedGroup(len(ids), block, distinct[order].astype("<u4").tobytes(),
                       writer.used.astype("<u4").tobytes(), _checksums(ids, block), payload)
 
@@ -164,6 +176,7 @@ class _Reader:
     def __init__(self, sizes: np.ndarray, payload: bytes):
         self.words = np.append(np.frombuffer(payload, "<u2").astype(np.int64), [0, 0, 0])
         self.at = np.cumsum(sizes) - sizes
+        self.lanes = np.arange(len(sizes))
         self.range = np.full(len(sizes), 1 << 32, np.int64)
         self.code = (self.words[self.at] << 16) | self.words[self.at + 1]
         self.at += 2
@@ -176,10 +189,11 @@ class _Reader:
         self.code[lanes] -= self.step * start
         span = self.step * size
         self.range[lanes] = span
-        low = np.arange(len(self.at))[lanes][span < 1 << 16]
-        self.code[low] = (self.code[low] << 16) | self.words[self.at[low]]
+        low = self.lanes[lanes][span < 1 << 16]
+        at = self.at[low]
+        self.code[low] = (self.code[low] << 16) | self.words.take(at)
         self.range[low] <<= 16
-        self.at[low] += 1
+        self.at[low] = at + 1
 
 
 def decode(group: CodedGroup) -> np.ndarray:
@@ -193,7 +207,8 @@ def decode(group: CodedGroup) -> np.ndarray:
         n = width if step < group.count - (width - 1) * block else width - 1
         second, first, table = model.predict(n)
         at = reader.position(slice(0, n), TOTAL_BITS)
-        event = (np.ascontiguousarray(table.T)[1:] <= at.astype(np.int16)).sum(axis=0)
+        passed = np.ascontiguousarray(table.T)[1:] <= at.astype(np.int16)
+        event = passed.view(np.int8).sum(axis=0, dtype=np.int8).astype(np.int64)
         reader.take(slice(0, n), *model.interval(table, event))
         rank = np.where(event == 0, second, first).astype(np.int64)
         rank[event == 2] = 0
